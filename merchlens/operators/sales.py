@@ -193,3 +193,31 @@ SELECT COALESCE(SUM(revenue), 0.0) AS revenue,
        (SELECT product_name FROM best) AS best_seller
 FROM lines
 """
+
+
+UPLOAD_REQUIRED = ("order_id", "customer_id", "product_id", "quantity", "order_date", "country", "price")
+
+
+def conform_sales_upload(upload: DataFrame) -> DataFrame:
+    """Bring an uploaded storefront table to the sales-line shape.
+
+    Required columns are checked before anything runs and missing ones are named.
+    Optional columns: a missing ``category`` becomes 'uncategorised' on every row (a
+    present one is kept as is); ``product_label`` is ``product_name`` when present, else
+    the product id as text. ``order_date`` text is parsed as a date (NULL if unreadable)
+    and revenue = quantity x price.
+    """
+    from merchlens.functions.columns import require_columns
+    require_columns(upload, UPLOAD_REQUIRED, "sales upload")
+    cols = upload.columns
+    category = F.col("category") if "category" in cols else F.lit("uncategorised")
+    label = (F.col("product_name") if "product_name" in cols
+             else F.col("product_id").cast("string"))
+    return upload.select(
+        F.col("order_id").cast("long").alias("order_id"), F.col("customer_id").cast("long").alias("customer_id"),
+        F.col("product_id").cast("long").alias("product_id"), label.alias("product_label"),
+        category.alias("category"), F.col("quantity").cast("long").alias("quantity"),
+        F.col("price").cast("double").alias("price"),
+        (F.col("quantity") * F.col("price")).cast("double").alias("revenue"),
+        F.trim(F.col("order_date").cast("string")).try_cast("date").alias("order_date"),
+        F.col("country"))
