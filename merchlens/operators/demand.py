@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 
 from merchlens.functions.columns import abs_pct_error, round_half_even
 from merchlens.operators.windows import series_positions
+from merchlens.functions.shipping import ship_with_udfs
+
+# Code run by Python workers ships with the UDFs that use it.
+ship_with_udfs(__name__)
 
 HOLDOUT = 7
 SAFETY_FACTOR = 1.2

@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from merchlens.sources.sinks import CSV_OPTIONS
+from merchlens.functions.shipping import ship_with_udfs
+
+# Code run by Python workers ships with the UDFs that use it.
+ship_with_udfs(__name__)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None,
