@@ -39,6 +39,17 @@ def abs_pct_error(actual: Column, predicted: Column) -> Column:
     return F.abs(actual - predicted) / F.greatest(F.abs(actual), F.lit(FLOAT64_EPS))
 
 
+# Money is summed as DECIMAL(38, 8): the total is then exact, so it does not depend on the
+# order in which partitions are combined, and it is converted to DOUBLE once at the end.
+MONEY_DECIMAL = "decimal(18,8)"
+
+
+def exact_money_sum(quantity: Column, price: Column) -> Column:
+    """Sum of quantity x price computed exactly in decimals, returned as DOUBLE."""
+    line = quantity.cast("decimal(18,0)") * price.cast(MONEY_DECIMAL)
+    return F.sum(line).cast("double")
+
+
 def require_columns(df: DataFrame, columns, what: str = "input") -> None:
     """Fail before any job runs when a required column is missing, naming it."""
     missing = [c for c in columns if c not in df.columns]

@@ -25,8 +25,10 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
 def listing_endpoints(listings: DataFrame) -> DataFrame:
     """First and last tracked row of every listing, values as recorded (NULLs kept)."""
     d = distinct_listings(listings)
-    first = F.min_by(F.struct("date", "price", "reviews"), "date")
-    last = F.max_by(F.struct("date", "name", "bsr", "price", "reviews", "rating"), "date")
+    # Dates are unique per listing; the full row breaks ties if a feed ever repeats a date.
+    order = F.struct("date", "bsr", "reviews", "price", "rating", "name")
+    first = F.min_by(F.struct("date", "price", "reviews"), order)
+    last = F.max_by(F.struct("date", "name", "bsr", "price", "reviews", "rating"), order)
     return (d.groupBy("asin").agg(first.alias("f"), last.alias("l"))
             .select("asin", F.col("f.date").alias("first_date"), F.col("f.price").alias("first_price"),
                     F.col("f.reviews").alias("first_reviews"), F.col("l.date").alias("last_date"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchlens.functions.columns import percent, round_half_even
+from merchlens.functions.columns import exact_money_sum, percent, round_half_even
 from merchlens.functions.dates import parse_datetime_strict, parse_datetime_text
 from merchlens.operators.windows import quantile_bins, rank_score
 
@@ -47,7 +47,7 @@ def rfm_features(parsed: DataFrame) -> DataFrame:
                     .groupBy("customer_id")
                     .agg(F.max("invoice_ts").alias("last_purchase"),
                          F.count_distinct("invoice_no").alias("frequency"),
-                         F.sum(F.col("quantity") * F.col("unit_price")).alias("monetary")))
+                         exact_money_sum(F.col("quantity"), F.col("unit_price")).alias("monetary")))
     return (per_customer.crossJoin(F.broadcast(snapshot))
             .select("customer_id", "last_purchase",
                     F.expr("timestampdiff(DAY, last_purchase, snapshot)").cast("long").alias("recency"),
@@ -196,7 +196,7 @@ snap AS (SELECT MAX(invoice_ts) + INTERVAL 1 DAY AS s FROM p)
 SELECT customer_id, MAX(invoice_ts) AS last_purchase,
        CAST(floor((epoch((SELECT s FROM snap)) - epoch(MAX(invoice_ts))) / 86400) AS BIGINT) AS recency,
        COUNT(DISTINCT invoice_no) AS frequency,
-       SUM(quantity * unit_price) AS monetary
+       CAST(SUM(CAST(quantity AS DECIMAL(18,0)) * CAST(unit_price AS DECIMAL(18,8))) AS DOUBLE) AS monetary
 FROM p WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 

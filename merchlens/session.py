@@ -11,7 +11,8 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", app_name: str = "merchlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the operators assume: UTC session zone and AQE on.
 
     On a cluster, pass the real shuffle partition count (roughly input bytes / 128 MB)
@@ -26,6 +27,9 @@ def build_session(master: str = "local[*]", app_name: str = "merchlens",
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode: the whole heap).
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from merchlens.functions.columns import MONEY_DECIMAL
 from merchlens.operators.rfm import parse_invoice_dates
 from merchlens.sources.schemas import INVOICES
 from merchlens.sources.stored import committed_versions, read_stored, version_path
 
-STATE_SCHEMA = "customer_id BIGINT, last_purchase TIMESTAMP_NTZ, frequency BIGINT, monetary DOUBLE"
+STATE_SCHEMA = "customer_id BIGINT, last_purchase TIMESTAMP_NTZ, frequency BIGINT, monetary DECIMAL(38,8)"
 SNAPSHOT_SCHEMA = "latest TIMESTAMP_NTZ"
 PAIRS_SCHEMA = "customer_id BIGINT, invoice_no STRING, batch_id BIGINT"
 
@@ -56,7 +57,8 @@ def _process(spark: SparkSession, state_dir: str):
 
         partial = (known.groupBy("customer_id")
                    .agg(F.max("invoice_ts").alias("last_purchase"),
-                        F.sum(F.col("quantity") * F.col("unit_price")).alias("monetary"))
+                        F.sum(F.col("quantity").cast("decimal(18,0)") * F.col("unit_price").cast(MONEY_DECIMAL))
+                        .cast("decimal(38,8)").alias("monetary"))
                    .join(new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency")),
                          "customer_id", "left")
                    .select("customer_id", "last_purchase",
@@ -65,7 +67,7 @@ def _process(spark: SparkSession, state_dir: str):
         merged = (old.unionByName(partial).groupBy("customer_id")
                   .agg(F.max("last_purchase").alias("last_purchase"),
                        F.sum("frequency").cast("long").alias("frequency"),
-                       F.sum("monetary").alias("monetary")))
+                       F.sum("monetary").cast("decimal(38,8)").alias("monetary")))
 
         old_snap = read_stored(spark, snapshot_path, SNAPSHOT_SCHEMA, before=version)
         snap = old_snap.unionByName(lines.select(F.col("invoice_ts").alias("latest"))).agg(
@@ -98,7 +100,7 @@ def read_features(spark: SparkSession, state_dir: str) -> DataFrame:
     return (state.crossJoin(F.broadcast(snap))
             .select("customer_id", "last_purchase",
                     F.expr("timestampdiff(DAY, last_purchase, snapshot)").cast("long").alias("recency"),
-                    "frequency", "monetary"))
+                    "frequency", F.col("monetary").cast("double").alias("monetary")))
 
 
 def features_from_stream(spark: SparkSession, source_dir: str, state_dir: str,
