@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from merchlens.functions.columns import exact_money_sum, percent, round_half_even
 from merchlens.functions.dates import parse_datetime_strict, parse_datetime_text
-from merchlens.operators.windows import quantile_bins, rank_score
+from merchlens.operators.windows import bin_score, quantile_edges, rank_score
+from merchlens.session import materialize
 
 SEGMENTS = ("Champions", "Loyal", "Hibernating", "At Risk", "New", "Potential")
 
@@ -61,17 +62,23 @@ def rfm_scores(features: DataFrame, approx_accuracy: int | None = None) -> DataF
     score of the ordinal rank of frequency with ties broken by customer id, so equal
     frequencies can score differently. Repeated exact edges fail the job. With
     ``approx_accuracy`` the R and M edges are approximate and repeated edges are allowed.
+
+    The per-customer table is materialised once (a checkpoint in the shared folder);
+    both edge computations and the frequency rank read that copy, and the edges reach
+    the scoring step as one broadcast row.
     """
-    scored = features.where(F.col("recency").isNotNull())
+    base = materialize(features.where(F.col("recency").isNotNull()))
     dup = "allow" if approx_accuracy else "raise"
     # Recency is whole days, so its distinct values are bounded by the calendar span.
-    scored = quantile_bins(scored, "recency", "r_score", reverse=True, duplicates=dup,
-                           bounded_domain=True, approx_accuracy=approx_accuracy)
-    scored = quantile_bins(scored, "monetary", "m_score", duplicates=dup,
-                           approx_accuracy=approx_accuracy)
-    scored = rank_score(scored, ["frequency", "customer_id"], "f_score")
-    return scored.withColumn("rfm_cell", F.concat(F.col("r_score").cast("string"),
-                                                  F.col("f_score").cast("string")))
+    r_edges = quantile_edges(base, "recency", 5, bounded_domain=True, approx_accuracy=approx_accuracy)
+    m_edges = quantile_edges(base, "monetary", 5, approx_accuracy=approx_accuracy)
+    edges = r_edges.select(F.col("edges").alias("_re")).crossJoin(m_edges.select(F.col("edges").alias("_me")))
+    ranked = rank_score(base, ["frequency", "customer_id"], "f_score")
+    return (ranked.crossJoin(F.broadcast(edges))
+            .withColumn("r_score", bin_score(F.col("recency"), F.col("_re"), 5, True, dup, "recency"))
+            .withColumn("m_score", bin_score(F.col("monetary"), F.col("_me"), 5, False, dup, "monetary"))
+            .drop("_re", "_me")
+            .withColumn("rfm_cell", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"))))
 
 
 def segment_label(r, f, m):

@@ -104,30 +104,42 @@ def edges_strictly_increasing(edges: Column, n_edges: int) -> Column:
     return cond
 
 
-def quantile_bins(df: DataFrame, col: str, out_col: str, q: int = 5, reverse: bool = False,
-                  duplicates: str = "raise", bounded_domain: bool = False,
-                  approx_accuracy: int | None = None) -> DataFrame:
-    """Attach the q-quantile bin (1..q) of ``col``; ``reverse`` gives q + 1 - bin.
+def quantile_edges(df: DataFrame, col: str, q: int = 5, bounded_domain: bool = False,
+                   approx_accuracy: int | None = None) -> DataFrame:
+    """One row with ``edges``: the q-quantile edges of ``col`` (min, inner edges, max)."""
+    probs = [i / q for i in range(q + 1)]
+    if approx_accuracy:
+        return df.agg(F.percentile_approx(F.col(col).cast("double"), F.array(*[F.lit(p) for p in probs]),
+                                          approx_accuracy).alias("edges"))
+    return exact_quantiles(df, col, probs, bounded_domain=bounded_domain)
+
+
+def bin_score(value: Column, edges: Column, q: int = 5, reverse: bool = False,
+              duplicates: str = "raise", name: str = "value") -> Column:
+    """The q-quantile bin of ``value`` for one row of ``edges``; ``reverse`` gives q + 1 - bin.
 
     ``duplicates="raise"`` fails the job when two edges are equal, as quantile cutting
-    does; ``"allow"`` keeps going and some bins stay empty. With ``approx_accuracy``, the
-    edges come from ``percentile_approx`` (rank error about 1/accuracy of n) instead of
-    the exact order statistics.
+    does; ``"allow"`` keeps going and some bins stay empty.
     """
-    probs = [i / q for i in range(q + 1)]
-    if approx_accuracy:
-        edges = df.agg(F.percentile_approx(F.col(col).cast("double"),
-                                           F.array(*[F.lit(p) for p in probs]),
-                                           approx_accuracy).alias("edges"))
-    else:
-        edges = exact_quantiles(df, col, probs, bounded_domain=bounded_domain)
-    e = F.col("_edges")
-    score = bin_by_edges(F.col(col).cast("double"), e, q + 1)
+    score = bin_by_edges(value.cast("double"), edges, q + 1)
     if reverse:
         score = (F.lit(q + 1) - score).cast("int")
     if duplicates == "raise":
-        score = F.when(edges_strictly_increasing(e, q + 1), score).otherwise(
-            F.raise_error(F.lit(f"quantile edges of {col} repeat; bins are not unique")).cast("int"))
+        score = F.when(edges_strictly_increasing(edges, q + 1), score).otherwise(
+            F.raise_error(F.lit(f"quantile edges of {name} repeat; bins are not unique")).cast("int"))
+    return score
+
+
+def quantile_bins(df: DataFrame, col: str, out_col: str, q: int = 5, reverse: bool = False,
+                  duplicates: str = "raise", bounded_domain: bool = False,
+                  approx_accuracy: int | None = None) -> DataFrame:
+    """Attach the q-quantile bin (1..q) of ``col``; see ``quantile_edges`` and ``bin_score``.
+
+    With ``approx_accuracy``, the edges come from ``percentile_approx`` (rank error about
+    1/accuracy of n) instead of the exact order statistics.
+    """
+    edges = quantile_edges(df, col, q, bounded_domain, approx_accuracy)
+    score = bin_score(F.col(col), F.col("_edges"), q, reverse, duplicates, col)
     return (df.crossJoin(F.broadcast(edges.select(F.col("edges").alias("_edges"))))
             .withColumn(out_col, score).drop("_edges"))
 

@@ -61,3 +61,15 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, name: str) -> str:
     """Default output folder of a job or stored table: ``<shared dir>/merchlens/<name>``."""
     return f"{shared_dir(spark)}/merchlens/{name}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Used where one intermediate table feeds several branches of a plan (edges, ranks and
+    scores all read the per-customer table, say): the branches then read the small
+    checkpoint instead of each re-running the aggregation over the raw data, and the
+    lineage is cut, so a lost executor does not force recomputation from the source.
+    """
+    shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
+    return df.checkpoint(eager=True)
