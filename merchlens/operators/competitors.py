@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchlens.functions.columns import percent, round_half_even
@@ -22,19 +22,25 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
     return listings.select(*LISTING_COLUMNS).distinct()
 
 
-def listing_endpoints(listings: DataFrame) -> DataFrame:
-    """First and last tracked row of every listing, values as recorded (NULLs kept)."""
+def listing_endpoints(listings: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """First and last tracked row of every listing, values as recorded (NULLs kept).
+
+    ``extra`` maps output names to aggregates over the listing's distinct rows, computed
+    in the same pass.
+    """
+    extra = extra or {}
     d = distinct_listings(listings)
     # Dates are unique per listing; the full row breaks ties if a feed ever repeats a date.
     order = F.struct("date", "bsr", "reviews", "price", "rating", "name")
     first = F.min_by(F.struct("date", "price", "reviews"), order)
     last = F.max_by(F.struct("date", "name", "bsr", "price", "reviews", "rating"), order)
-    return (d.groupBy("asin").agg(first.alias("f"), last.alias("l"))
+    return (d.groupBy("asin").agg(first.alias("f"), last.alias("l"),
+                                  *[agg.alias(name) for name, agg in extra.items()])
             .select("asin", F.col("f.date").alias("first_date"), F.col("f.price").alias("first_price"),
                     F.col("f.reviews").alias("first_reviews"), F.col("l.date").alias("last_date"),
                     F.col("l.name").alias("last_name"), F.col("l.bsr").alias("last_bsr"),
                     F.col("l.price").alias("last_price"), F.col("l.reviews").alias("last_reviews"),
-                    F.col("l.rating").alias("last_rating")))
+                    F.col("l.rating").alias("last_rating"), *extra))
 
 
 def _change_pct(first, last):
@@ -57,6 +63,7 @@ def market_share(listings: DataFrame, endpoints: DataFrame | None = None,
 
     ``as_of="own"`` uses each listing's own last date (shares need not add to 100 when
     listings stop early); ``"global"`` uses the table's last date for every listing.
+    Returns asin, last_date and share_pct first, then the endpoint columns it used.
     """
     d = distinct_listings(listings)
     ends = endpoints if endpoints is not None else listing_endpoints(listings)
@@ -69,17 +76,16 @@ def market_share(listings: DataFrame, endpoints: DataFrame | None = None,
     else:
         raise ValueError("as_of must be 'own' or 'global'")
     share = round_half_even(percent(F.lit(1.0) / F.col("last_bsr"), F.col("_denom")), 1)
-    return joined.select("asin", "last_date", share.alias("share_pct"))
+    return joined.select(*ends.columns, share.alias("share_pct")).select(
+        "asin", "last_date", "share_pct", *[c for c in ends.columns if c not in ("asin", "last_date")])
 
 
 def competitor_summary(listings: DataFrame) -> DataFrame:
     """Per listing: latest name, rank, price, reviews; growth; mean rating (2 dp); share."""
-    d = distinct_listings(listings)
-    ends = listing_endpoints(listings)
-    rating = d.groupBy("asin").agg(round_half_even(F.avg("rating"), 2).alias("mean_rating"))
-    return (ends.join(listing_growth(ends), "asin")
-            .join(rating, "asin")
-            .join(market_share(listings, ends).drop("last_date"), "asin")
+    ends = listing_endpoints(listings, {"mean_rating": round_half_even(F.avg("rating"), 2)})
+    growth = [_change_pct("first_price", "last_price").alias("price_change_pct"),
+              _change_pct("first_reviews", "last_reviews").alias("review_growth_pct")]
+    return (market_share(listings, ends.select("*", *growth))
             .select("asin", F.col("last_name").alias("name"), F.col("last_bsr").alias("bsr"),
                     F.col("last_price").alias("price"), "price_change_pct",
                     F.col("last_reviews").alias("reviews"), "review_growth_pct", "mean_rating",

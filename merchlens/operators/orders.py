@@ -97,12 +97,6 @@ def order_detail(headers: DataFrame, lines: DataFrame, catalog: DataFrame,
                     "price", "freight", (F.col("price") + F.col("freight")).alias("total")))
 
 
-def _one_time_pct(detail: DataFrame) -> DataFrame:
-    per_customer = detail.groupBy("customer_id").agg(F.count_distinct("order_id").alias("n"))
-    return per_customer.agg(
-        percent(F.count_if(F.col("n") == 1), F.count(F.lit(1))).alias("one_time_pct"))
-
-
 def order_kpis(detail: DataFrame) -> DataFrame:
     """Dashboard figures over item rows.
 
@@ -110,21 +104,26 @@ def order_kpis(detail: DataFrame) -> DataFrame:
     customers with exactly one order of any status; the share of item rows cancelled.
     An upload without ``status`` counts every row as delivered and none as cancelled;
     one without ``total`` uses price + freight.
+
+    One aggregation per customer feeds every figure (an order id belongs to one
+    customer), so the detail join runs once and a hot customer is reduced map-side.
     """
     has_status = "status" in detail.columns
     delivered = (F.col("status") == DELIVERED) if has_status else F.lit(True)
     canceled = (F.col("status") == CANCELED) if has_status else F.lit(False)
     total = F.col("total") if "total" in detail.columns else F.col("price") + F.col("freight")
-    rows = F.count(F.lit(1))
-    cancelled_pct = percent(F.count_if(canceled), rows)
-    if not has_status:
-        cancelled_pct = F.lit(0.0)
-    figures = detail.agg(
-        F.coalesce(F.sum(F.when(delivered, total)), F.lit(0.0)).alias("delivered_revenue"),
+    per_customer = detail.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"),
         F.count_distinct(F.when(delivered, F.col("order_id"))).alias("delivered_orders"),
+        F.sum(F.when(delivered, total)).alias("delivered_revenue"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(canceled).alias("canceled_rows"))
+    cancelled_pct = percent(F.sum("canceled_rows"), F.sum("rows")) if has_status else F.lit(0.0)
+    return per_customer.agg(
+        F.coalesce(F.sum("delivered_revenue"), F.lit(0.0)).alias("delivered_revenue"),
+        F.coalesce(F.sum("delivered_orders"), F.lit(0)).cast("long").alias("delivered_orders"),
+        percent(F.count_if(F.col("orders") == 1), F.count(F.lit(1))).alias("one_time_pct"),
         cancelled_pct.alias("cancelled_item_pct"))
-    return figures.crossJoin(_one_time_pct(detail)).select(
-        "delivered_revenue", "delivered_orders", "one_time_pct", "cancelled_item_pct")
 
 
 def order_upload_kpis(upload: DataFrame) -> DataFrame:

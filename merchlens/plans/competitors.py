@@ -23,11 +23,11 @@ def listing_growth(spark, base_dir):
 
 
 def market_share(spark, base_dir):
-    return ops.market_share(_l(spark, base_dir), as_of="own")
+    return ops.market_share(_l(spark, base_dir), as_of="own").select("asin", "last_date", "share_pct")
 
 
 def market_share_global(spark, base_dir):
-    return ops.market_share(_l(spark, base_dir), as_of="global")
+    return ops.market_share(_l(spark, base_dir), as_of="global").select("asin", "last_date", "share_pct")
 
 
 def competitor_summary(spark, base_dir):

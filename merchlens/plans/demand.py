@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlens.operators import demand as ops
-from merchlens.session import output_dir
+from merchlens.session import materialize, output_dir
 from merchlens.sources.sinks import write_csv, write_text_lines
 from merchlens.sources.tables import read_table
 
@@ -14,7 +14,9 @@ PLAN_COLUMNS = ["product_id", "mape", "inventory", "expected_demand", "reorder",
 
 
 def load_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.seasonal_features(read_table(spark, base_dir, "product_days"))
+    """Seasonal features, materialised once: the fit, the fitted values, the forecast and
+    the series lengths all read this copy instead of re-running the per-product sort."""
+    return materialize(ops.seasonal_features(read_table(spark, base_dir, "product_days")))
 
 
 def _fit(spark, base_dir):
@@ -23,7 +25,7 @@ def _fit(spark, base_dir):
 
 
 def seasonal_features(spark, base_dir):
-    return load_features(spark, base_dir)
+    return ops.seasonal_features(read_table(spark, base_dir, "product_days"))
 
 
 def demand_fit(spark, base_dir):
@@ -48,7 +50,7 @@ def demand_forecast(spark, base_dir):
 def build_reorder_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reorder plan with the unrounded ``expected`` kept for ranking."""
     days = read_table(spark, base_dir, "product_days")
-    features = ops.seasonal_features(days)
+    features = materialize(ops.seasonal_features(days))
     model = ops.fit_demand(features)
     return ops.reorder_plan(ops.demand_forecast(features, model), ops.latest_inventory(days),
                             ops.demand_mape(ops.demand_fitted(features, model)))
