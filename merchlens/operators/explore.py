@@ -217,3 +217,19 @@ ORDER BY invoice_no ASC NULLS FIRST, customer_id ASC NULLS FIRST, invoice_date A
          quantity ASC NULLS FIRST, unit_price ASC NULLS FIRST, country ASC NULLS FIRST
 LIMIT 500
 """
+
+
+def scatter_points(df: DataFrame, x: str, y: str, color: str | None = None, size: str | None = None,
+                   key: Sequence[str] | None = None, limit: int | None = None) -> DataFrame:
+    """Unaggregated points for scatter, bubble and detail charts.
+
+    With ``limit`` (a chart's point cap) the kept points are a repeatable choice: rows are
+    ordered by a hash of ``key`` (default: all selected columns) and the first ``limit``
+    kept, as a top-k without a full sort.
+    """
+    cols = [c for c in [*(key or []), x, y, color, size] if c]
+    pts = df.select(*dict.fromkeys(cols))
+    if limit is None:
+        return pts
+    h = F.xxhash64(*[F.col(c) for c in (key or cols)])
+    return pts.orderBy(h, *cols).limit(limit)

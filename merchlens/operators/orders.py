@@ -103,7 +103,7 @@ def order_kpis(detail: DataFrame) -> DataFrame:
     Delivered revenue (sum of ``total``) and distinct delivered orders; the share of
     customers with exactly one order of any status; the share of item rows cancelled.
     An upload without ``status`` counts every row as delivered and none as cancelled;
-    one without ``total`` uses price + freight.
+    one without ``total`` uses price + freight, an absent freight column counting as 0.
 
     One aggregation per customer feeds every figure (an order id belongs to one
     customer), so the detail join runs once and a hot customer is reduced map-side.
@@ -111,7 +111,8 @@ def order_kpis(detail: DataFrame) -> DataFrame:
     has_status = "status" in detail.columns
     delivered = (F.col("status") == DELIVERED) if has_status else F.lit(True)
     canceled = (F.col("status") == CANCELED) if has_status else F.lit(False)
-    total = F.col("total") if "total" in detail.columns else F.col("price") + F.col("freight")
+    freight = F.col("freight") if "freight" in detail.columns else F.lit(0.0)
+    total = F.col("total") if "total" in detail.columns else F.col("price") + freight
     per_customer = detail.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct(F.when(delivered, F.col("order_id"))).alias("delivered_orders"),

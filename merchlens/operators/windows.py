@@ -205,3 +205,29 @@ def time_split(df: DataFrame, keys: Sequence[str], order: str, train_fraction: f
     return (df.withColumn(index_col, idx)
             .withColumn("split", F.when(F.col(index_col) < F.floor(m * F.lit(train_fraction)), "train")
                         .otherwise("test")))
+
+
+def series_endpoints(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The whole first and last row of each series (``first`` and ``last`` structs), NULLs kept.
+
+    An aggregate of ``min_by``/``max_by`` over a struct of the row, reduced map-side; no
+    sorted window over the series is needed.
+    """
+    row = F.struct(*[c for c in df.columns if c not in keys])
+    return df.groupBy(*keys).agg(F.min_by(row, F.col(order)).alias("first"),
+                                 F.max_by(row, F.col(order)).alias("last"))
+
+
+def share_of_total(df: DataFrame, group: str | Sequence[str], value: str, digits: int | None = 1,
+                   out_col: str = "share_pct") -> DataFrame:
+    """Sum of ``value`` per group and its percentage of the grand total (the data of a pie).
+
+    The grand total is a one-row aggregate, attached by broadcast. NULL when the total is 0.
+    """
+    groups = [group] if isinstance(group, str) else list(group)
+    per = df.groupBy(*groups).agg(F.sum(value).alias(value))
+    total = per.agg(F.sum(value).alias("_total"))
+    share = F.try_divide(F.lit(100.0) * F.col(value), F.when(F.col("_total") != 0, F.col("_total")))
+    if digits is not None:
+        share = F.bround(share, digits)
+    return per.crossJoin(F.broadcast(total)).withColumn(out_col, share).drop("_total")

@@ -426,3 +426,28 @@ def test_view_names_are_sanitised(spark):
     names = register_tables(spark, {"orders 2024.csv": spark.range(3)})
     assert names == ["orders_2024_csv"] and spark.table("orders_2024_csv").count() == 3
 
+
+
+def test_generic_preparation_steps(spark):
+    from merchlens.operators.prepare import distinct_values, filter_equals, filter_members, line_amounts
+    df = spark.createDataFrame([(1, "a", 2.0, None), (2, "b", 3.0, 1.0), (3, None, 4.0, 0.5)],
+                               "id bigint, cat string, price double, freight double")
+    assert [r.amount for r in line_amounts(df).orderBy("id").collect()] == [None, 4.0, 4.5]
+    assert [r.amount for r in line_amounts(df.drop("freight")).orderBy("id").collect()] == [2.0, 3.0, 4.0]
+    assert filter_equals(df, "cat", "a").count() == 1 and filter_equals(df, "cat").count() == 3
+    assert filter_members(df, "id", []).count() == 3 and filter_members(df, "id", [1, 3]).count() == 2
+    assert filter_members(df, "cat", spark.createDataFrame([("b",)], "v string")).count() == 1
+    assert [r.cat for r in distinct_values(df, "cat", 1).collect()] == ["a"]
+
+
+def test_endpoints_share_and_scatter(spark):
+    from merchlens.operators.explore import scatter_points
+    from merchlens.operators.windows import series_endpoints, share_of_total
+    df = spark.createDataFrame([("x", 1, None), ("x", 2, 5.0), ("y", 1, 3.0)], "k string, t bigint, v double")
+    ends = {r.k: r for r in series_endpoints(df, ["k"], "t").collect()}
+    assert ends["x"].first.v is None and ends["x"].last.v == 5.0
+    shares = {r.k: r.share_pct for r in share_of_total(df, "k", "v").collect()}
+    assert shares == {"x": 62.5, "y": 37.5}
+    a = [tuple(r) for r in scatter_points(df, "t", "v", key=["k", "t"], limit=2).collect()]
+    b = [tuple(r) for r in scatter_points(df.repartition(3), "t", "v", key=["k", "t"], limit=2).collect()]
+    assert a == b and len(a) == 2
