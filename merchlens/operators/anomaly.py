@@ -75,7 +75,8 @@ def iqr_anomalies(current: DataFrame, k: float = 1.5) -> DataFrame:
             .select("shop_id", "date", "revenue", "lower", "upper").orderBy("shop_id", "date"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# The same results stated in SQL (DuckDB dialect) over views named after the tables;
+# the tests compare the two.
 KPI_RESTATEMENT_MERGE_SQL = """
 SELECT shop_id, date, revenue, orders, traffic, loaded_at FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY shop_id, date ORDER BY loaded_at DESC) AS rn

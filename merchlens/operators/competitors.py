@@ -130,7 +130,8 @@ def price_war_signals(listings: DataFrame, cut: float = 0.05) -> DataFrame:
             .orderBy("asin", "date"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# The same results stated in SQL (DuckDB dialect) over views named after the tables;
+# the tests compare the two.
 _D = "(SELECT DISTINCT date, asin, name, bsr, price, reviews, rating FROM listings)"
 
 LISTING_ENDPOINTS_SQL = f"""

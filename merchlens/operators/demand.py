@@ -232,7 +232,8 @@ def reorder_priority(plan: DataFrame, key: str = "product_id") -> DataFrame:
                          "reorder_qty").orderBy("priority")
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# The same results stated in SQL (DuckDB dialect) over views named after the tables;
+# the tests compare the two.
 SEASONAL_FEATURES_SQL = """
 SELECT product_id, date, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY date) - 1 AS t,
        sin(2 * pi() * dayofyear(date) / 365) AS sin_doy,

@@ -151,7 +151,8 @@ def table_preview(df: DataFrame, n: int = 500) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_first(c) for c in df.columns]).limit(n)
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# The same results stated in SQL (DuckDB dialect) over views named after the tables;
+# the tests compare the two.
 def _profile_sql(table: str, columns: Sequence[tuple[str, str]]) -> str:
     parts = []
     for i, (name, typ) in enumerate(columns):

@@ -166,7 +166,8 @@ def peak_months(monthly: DataFrame, n: int = 3) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "month", "revenue", "orders")
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# The same results stated in SQL (DuckDB dialect) over views named after the tables;
+# the tests compare the two.
 _DELIVERED_ITEMS = """
 (SELECT h.order_id, h.customer_id, h.order_date, h.delivery_date, l.product_id, l.price, l.freight
  FROM order_headers h JOIN order_lines l ON h.order_id = l.order_id

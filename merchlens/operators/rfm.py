@@ -186,7 +186,8 @@ def approx_monthly_buyers(parsed: DataFrame, relative_sd: float = 0.01,
             .orderBy("month"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# The same results stated in SQL (DuckDB dialect) over views named after the tables;
+# the tests compare the two.
 INVOICE_DATE_PARSE_SQL = r"""
 SELECT invoice_no, customer_id, invoice_date,
        CASE WHEN regexp_matches(trim(invoice_date), '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')

@@ -117,7 +117,8 @@ def sales_kpis_by_selection(lines: DataFrame, n: int = 6) -> DataFrame:
         "selection", "revenue", "orders", "customers", "revenue_per_order")
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# The same results stated in SQL (DuckDB dialect) over views named after the tables;
+# the tests compare the two.
 SALES_LINES_SQL = """
 SELECT o.order_id, o.customer_id, o.product_id, c.name AS product_name, c.category,
        o.quantity, c.price, o.quantity * c.price AS revenue, o.order_date, o.country

@@ -1,4 +1,4 @@
-"""Every table-level query against its reference SQL in DuckDB, on the smallest tables."""
+"""Every table-level query against its SQL statement run in DuckDB, on the smallest tables."""
 
 from __future__ import annotations
 
@@ -126,7 +126,7 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, small_dir, name):
+def test_query_matches_its_sql(spark, small_dir, name):
     fn, sql = CASES[name]
     got = fn(spark, small_dir).toPandas()
     want = duck_over(small_dir).execute(sql).df()
