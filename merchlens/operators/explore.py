@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from merchlens.functions.columns import percent, round_half_even
+from merchlens.operators.windows import grouped_quantiles
 
 STATISTICS = ("sum", "mean", "count", "median", "min", "max")
 
@@ -42,8 +43,8 @@ def profile_table(df: DataFrame) -> DataFrame:
 
 def _statistic(y: str, stat: str):
     c = F.col(y)
-    return {"sum": F.sum(c), "mean": F.avg(c), "count": F.count(c), "median": F.median(c),
-            "min": F.min(c), "max": F.max(c)}[stat]
+    return {"sum": F.sum(c), "mean": F.avg(c), "count": F.count(c), "min": F.min(c),
+            "max": F.max(c)}[stat]
 
 
 def group_aggregate(df: DataFrame, x: str, y: str, stat: str = "sum", color: str | None = None) -> DataFrame:
@@ -55,10 +56,15 @@ def group_aggregate(df: DataFrame, x: str, y: str, stat: str = "sum", color: str
     kept = df
     for k in keys:
         kept = kept.where(F.col(k).isNotNull())
+    if stat == "median":
+        # Exact median without holding a whole group in one task.
+        med = grouped_quantiles(kept, keys, y, (0.5,)).select(*keys, F.col("quantiles")[0].alias("value"))
+        groups = kept.select(*keys).distinct()  # groups whose values are all NULL keep a NULL median
+        return groups.join(med, keys, "left").orderBy(*keys)
     value = _statistic(y, stat)
     if stat == "count":
         value = value.cast("long")
-    elif stat in ("sum", "mean", "median"):
+    elif stat in ("sum", "mean"):
         value = value.cast("double")
     return kept.groupBy(*keys).agg(value.alias("value")).orderBy(*keys)
 
@@ -98,19 +104,18 @@ def box_stats(df: DataFrame, x: str, y: str, color: str | None = None) -> DataFr
     """Per group: n, interpolated quartiles, whiskers at the furthest values inside 1.5 IQR
     of the box, and the count of values beyond the whiskers.
 
-    Quartile buffers hold one entry per distinct value of a group. The per-group fences
-    are joined back to the rows (broadcast when the group table is small, which adaptive
-    execution decides at run time), then one more aggregation finds the whiskers.
+    Quartiles come from ``grouped_quantiles`` (exact, and no group is held in one task).
+    The per-group fences are joined back to the rows (broadcast when the group table is
+    small, which adaptive execution decides at run time; a hot group's partition is split
+    otherwise), then one more aggregation finds the whiskers.
     """
     keys = [x] + ([color] if color else [])
     kept = df.where(F.col(y).isNotNull())
     for k in keys:
         kept = kept.where(F.col(k).isNotNull())
-    q = kept.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(y).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    q = grouped_quantiles(kept, keys, y, (0.25, 0.5, 0.75)).select(
+        *keys, "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
+        F.col("quantiles")[2].alias("q3"))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     v = F.col(y).cast("double")

@@ -231,3 +231,36 @@ def share_of_total(df: DataFrame, group: str | Sequence[str], value: str, digits
     if digits is not None:
         share = F.bround(share, digits)
     return per.crossJoin(F.broadcast(total)).withColumn(out_col, share).drop("_total")
+
+
+def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group: keys, ``n`` and ``quantiles``.
+
+    No group is ever held in one task, however large: the rows are ranked globally by
+    (group, value) with ``ordinal_rank`` (range partitioning splits a hot group across
+    tasks), each group's first rank and size come from a partial aggregate, and only the
+    two order statistics around each quantile are fetched, by joining on the globally
+    unique rank, so that join is evenly spread too. NULL values are ignored.
+    """
+    keys = list(keys)
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    ranked = ordinal_rank(values, [*keys, "_v"], "_r")
+    groups = ranked.groupBy(*keys).agg(F.min("_r").alias("_start"), F.count(F.lit(1)).alias("n"))
+    wanted = []
+    for i, p in enumerate(probs):
+        h = (F.col("n") - 1) * F.lit(float(p))
+        lo = F.col("_start") + F.floor(h)
+        hi = F.least(lo + 1, F.col("_start") + F.col("n") - 1)
+        t = h - F.floor(h)
+        wanted += [F.struct(F.lit(i).alias("i"), F.lit("a").alias("side"), lo.alias("_r"), t.alias("t")),
+                   F.struct(F.lit(i).alias("i"), F.lit("b").alias("side"), hi.alias("_r"), t.alias("t"))]
+    needed = groups.select(*keys, "n", F.explode(F.array(*wanted)).alias("w")).select(
+        *keys, "n", "w.i", "w.side", F.col("w._r").cast("long").alias("_r"), "w.t")
+    picked = needed.join(ranked.select("_r", "_v"), "_r")
+    per_prob = (picked.groupBy(*keys, "n", "i")
+                .agg(F.max(F.when(F.col("side") == "a", F.col("_v"))).alias("a"),
+                     F.max(F.when(F.col("side") == "b", F.col("_v"))).alias("b"), F.first("t").alias("t"))
+                .withColumn("q", _lerp(F.col("a"), F.col("b"), F.col("t"))))
+    return (per_prob.groupBy(*keys, "n")
+            .agg(F.array_sort(F.collect_list(F.struct("i", "q"))).alias("_qs"))
+            .select(*keys, "n", F.transform("_qs", lambda s: s["q"]).alias("quantiles")))

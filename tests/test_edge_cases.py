@@ -451,3 +451,18 @@ def test_endpoints_share_and_scatter(spark):
     a = [tuple(r) for r in scatter_points(df, "t", "v", key=["k", "t"], limit=2).collect()]
     b = [tuple(r) for r in scatter_points(df.repartition(3), "t", "v", key=["k", "t"], limit=2).collect()]
     assert a == b and len(a) == 2
+
+
+def test_grouped_quantiles_match_pandas_with_a_hot_group(spark):
+    from merchlens.operators.windows import grouped_quantiles
+    rng = np.random.default_rng(9)
+    # One group holds most rows, as a hot key would.
+    rows = [("hot", float(v)) for v in rng.normal(100, 20, 3000)] + \
+           [(g, float(v)) for g in ("a", "b") for v in rng.normal(10, 2, 25)] + [("c", 5.0), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(9)
+    got = {r.g: (r.n, r.quantiles) for r in grouped_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75)).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna()
+    for g, part in pdf.groupby("g"):
+        want = part["v"].quantile([0.25, 0.5, 0.75]).tolist()
+        assert got[g][0] == len(part)
+        assert np.allclose(got[g][1], want, rtol=1e-12, atol=1e-12), g
