@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from merchlens.operators import sales as ops
 from merchlens.session import output_dir
-from merchlens.sources.sinks import write_csv, write_parquet
+from merchlens.sources.sinks import export_csv, write_parquet
 from merchlens.sources.tables import read_table
 
 
@@ -63,12 +63,11 @@ def sales_dashboard_job(spark: SparkSession, base_dir: str, out_dir: str | None
     out = out_dir or output_dir(spark, "sales_dashboard")
     write_parquet(load_sales_lines(spark, base_dir), f"{out}/sales_lines")
     lines = spark.read.parquet(f"{out}/sales_lines")
-    for name, table in {
+    export_csv({
         "monthly": ops.sales_monthly(lines),
         "by_category": ops.sales_by_category(lines),
         "by_country": ops.sales_by_country(lines),
         "top_products": ops.top_products(lines),
         "top_countries": ops.top_countries(lines),
-    }.items():
-        write_csv(table, f"{out}/{name}")
+    }, out)
     return ops.sales_kpis(lines).crossJoin(ops.best_seller(lines))

@@ -31,13 +31,25 @@ def read_csv_folder(spark: SparkSession, path: str, schema: str | None = None) -
     return reader.csv(path)
 
 
-def export_csv(tables: dict[str, DataFrame], directory: str) -> dict[str, str]:
+def run_concurrently(writes, parallelism: int = 4) -> None:
+    """Run independent write actions as concurrent Spark jobs (each is distributed itself).
+
+    Small outputs then share the cluster instead of queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    writes = list(writes)
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(writes))) as pool:
+        for _ in pool.map(lambda w: w(), writes):
+            pass
+
+
+def export_csv(tables: dict[str, DataFrame], directory: str, parallelism: int = 4) -> dict[str, str]:
     """Write each named table to ``<directory>/<name>`` as CSV; returns the folders written."""
-    written = {}
-    for name, df in tables.items():
-        path = f"{directory.rstrip('/')}/{name}"
-        write_csv(df, path)
-        written[name] = path
+    written = {name: f"{directory.rstrip('/')}/{name}" for name in tables}
+    run_concurrently([(lambda df=df, path=written[name]: write_csv(df, path))
+                      for name, df in tables.items()], parallelism)
     return written
 
 
