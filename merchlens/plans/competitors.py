@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from merchlens.operators import competitors as ops
 from merchlens.session import output_dir
-from merchlens.sources.sinks import write_csv
+from merchlens.sources.sinks import export_csv, read_csv_folder
 from merchlens.sources.tables import read_table
 
 
@@ -51,9 +51,8 @@ def competitor_report_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     default listing selection as CSV under ``out_dir``; returns the summary as written."""
     out = out_dir or output_dir(spark, "competitor_report")
     listings = _l(spark, base_dir)
-    write_csv(ops.competitor_summary(listings), f"{out}/summary")
-    write_csv(ops.listing_trends(listings).select("asin", "date", "bsr", "price"), f"{out}/trends")
-    from merchlens.sources.sinks import read_csv_folder
+    export_csv({"summary": ops.competitor_summary(listings),
+                "trends": ops.listing_trends(listings).select("asin", "date", "bsr", "price")}, out)
     return read_csv_folder(spark, f"{out}/summary",
                            "asin STRING, name STRING, bsr BIGINT, price DOUBLE, price_change_pct DOUBLE, "
                            "reviews BIGINT, review_growth_pct DOUBLE, mean_rating DOUBLE, share_pct DOUBLE"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from merchlens.operators import rfm as ops
 from merchlens.session import output_dir
-from merchlens.sources.sinks import write_csv, write_parquet
+from merchlens.sources.sinks import run_concurrently, write_csv, write_parquet
 from merchlens.sources.tables import read_table
 
 
@@ -78,8 +78,10 @@ def rfm_segmentation_job(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out = out_dir or output_dir(spark, "rfm_segmentation")
     parsed = load_parsed_invoices(spark, base_dir)
-    write_csv(ops.unparseable_dates(parsed), f"{out}/date_quality")
+    # The customer table is written first: repeated quantile edges fail that write, so an
+    # unscorable input publishes nothing. The two small outputs then run together.
     write_parquet(ops.rfm_segments(ops.rfm_scores(ops.rfm_features(parsed))), f"{out}/customers")
     customers = spark.read.parquet(f"{out}/customers")
-    write_csv(ops.segment_summary(customers), f"{out}/segment_summary")
+    run_concurrently([lambda: write_csv(ops.unparseable_dates(parsed), f"{out}/date_quality"),
+                      lambda: write_csv(ops.segment_summary(customers), f"{out}/segment_summary")])
     return customers

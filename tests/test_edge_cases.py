@@ -466,3 +466,17 @@ def test_grouped_quantiles_match_pandas_with_a_hot_group(spark):
         want = part["v"].quantile([0.25, 0.5, 0.75]).tolist()
         assert got[g][0] == len(part)
         assert np.allclose(got[g][1], want, rtol=1e-12, atol=1e-12), g
+
+
+def test_rfm_job_writes_nothing_when_edges_repeat(spark, scratch):
+    import os
+    from merchlens.plans.rfm import rfm_segmentation_job
+    from merchlens.sources.schemas import INVOICES
+    # Made-up invoices where every customer spends the same: monetary edges repeat.
+    rows = [(str(i), i, f"2024-01-{1 + i % 9:02d} 10:00:00", 1, 5.0, "DE") for i in range(1, 30)]
+    folder = f"{scratch}/tables"
+    spark.createDataFrame(rows, INVOICES).write.parquet(f"{folder}/invoices.parquet")
+    with pytest.raises(Exception):
+        rfm_segmentation_job(spark, folder, out_dir=f"{scratch}/out")
+    written = [f for f in os.listdir(f"{scratch}/out")] if os.path.exists(f"{scratch}/out") else []
+    assert not any(os.path.exists(f"{scratch}/out/{d}/_SUCCESS") for d in written)
