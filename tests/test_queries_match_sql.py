@@ -131,3 +131,33 @@ def test_query_matches_its_sql(spark, small_dir, name):
     got = fn(spark, small_dir).toPandas()
     want = duck_over(small_dir).execute(sql).df()
     assert_same_rows(got, want)
+
+
+def test_approximate_buyers_within_tolerance(spark, data_root):
+    import os
+    folder = os.path.join(data_root, "sf0.01")
+    got = {r.month: (r.buyers, r.lines) for r in rfm_plans.approx_monthly_buyers(spark, folder).collect()}
+    sql = ("SELECT strftime(invoice_ts, '%Y-%m') AS month, COUNT(DISTINCT customer_id) AS buyers, "
+           "COUNT(*) AS lines FROM (" + rfm.INVOICE_DATE_PARSE_SQL + ") "
+           "WHERE customer_id IS NOT NULL AND invoice_ts IS NOT NULL GROUP BY 1")
+    want = {m: (b, n) for m, b, n in duck_over(folder).execute(sql).fetchall()}
+    assert set(got) == set(want)
+    for month, (buyers, lines) in want.items():
+        assert got[month][1] == lines
+        if buyers < 100:
+            assert got[month][0] == buyers
+        else:
+            assert abs(got[month][0] - buyers) <= 0.05 * buyers
+
+
+def test_approximate_scores_stay_within_one_bin(spark, data_root):
+    import os
+    folder = os.path.join(data_root, "sf0.01")
+    exact = {r.customer_id: r for r in rfm_plans.rfm_scores(spark, folder).collect()}
+    approx = {r.customer_id: r for r in rfm_plans.rfm_scores_approx(spark, folder).collect()}
+    assert set(exact) == set(approx)
+    for cid, e in exact.items():
+        a = approx[cid]
+        assert a.f_score == e.f_score
+        assert abs(a.r_score - e.r_score) <= 1 and abs(a.m_score - e.m_score) <= 1
+        assert a.rfm_cell == f"{a.r_score}{a.f_score}"
