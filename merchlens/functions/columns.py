@@ -55,12 +55,3 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{what} lacks required column(s): {', '.join(missing)}")
-
-
-def one_row_join(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row result (a global aggregate) to every row.
-
-    The right side is a global aggregate, so it has exactly one row by construction and
-    broadcasting it is always safe.
-    """
-    return df.crossJoin(F.broadcast(scalars))

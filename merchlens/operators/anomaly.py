@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchlens.functions.columns import round_half_even
-from merchlens.operators.windows import grouped_quantiles
 from merchlens.operators.windows import rolling_stats as _rolling
 from merchlens.sources.stored import latest_by_key
 
@@ -63,10 +62,12 @@ def anomaly_kpis(scored: DataFrame) -> DataFrame:
 def iqr_anomalies(current: DataFrame, k: float = 1.5) -> DataFrame:
     """Shop-days outside q1 - k IQR .. q3 + k IQR of the shop's whole revenue history.
 
-    Quartiles are exact and interpolated (``grouped_quantiles``), computed without holding
-    a shop's history in one task.
+    Quartiles are exact and interpolated. The current table has one row per shop and day,
+    so a shop's group is bounded by the calendar and Spark's exact ``percentile`` (one
+    buffer entry per value) is safe here; unbounded groups use ``grouped_quantiles``.
     """
-    q = grouped_quantiles(current, ["shop_id"], "revenue", (0.25, 0.75)).withColumnRenamed("quantiles", "_q")
+    q = current.groupBy("shop_id").agg(
+        F.percentile("revenue", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
     fences = q.select("shop_id",
                       (F.col("_q")[0] - k * (F.col("_q")[1] - F.col("_q")[0])).alias("lower"),
                       (F.col("_q")[1] + k * (F.col("_q")[1] - F.col("_q")[0])).alias("upper"))

@@ -80,9 +80,6 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
                                    for i in range(len(probs))]).alias("edges"))
 
 
-QUINTILE_PROBS = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
-
-
 def bin_by_edges(value: Column, edges: Column, n_edges: int) -> Column:
     """Bin 1..n_edges-1 of ``value`` for ascending ``edges``: right-closed, minimum in bin 1.
 

@@ -168,6 +168,7 @@ def test_segment_rules_first_match_wins(spark):
     got = [r.s for r in scores.select(rfm.segment_label("r_score", "f_score", "m_score").alias("s"))
            .collect()]
     assert got == ["Champions", "Loyal", "Hibernating", "At Risk", "New", "Potential"]
+    assert set(got) == set(rfm.SEGMENTS)
 
 
 def test_grid_segments_cover_all_cells(spark):
@@ -423,8 +424,11 @@ def test_view_names_are_sanitised(spark):
     from merchlens.sources.catalog import register_tables, view_name
     assert view_name("my file (1).csv") == "my_file_1_csv" and view_name("!!!") == "data"
     assert len(view_name("x" * 100)) == 63
+    from merchlens.sources.catalog import list_tables, run_sql, scan_table
     names = register_tables(spark, {"orders 2024.csv": spark.range(3)})
-    assert names == ["orders_2024_csv"] and spark.table("orders_2024_csv").count() == 3
+    assert names == ["orders_2024_csv"] and "orders_2024_csv" in list_tables(spark)
+    assert [r.id for r in scan_table(spark, "orders_2024_csv", limit=2, order_by=["id"]).collect()] == [0, 1]
+    assert run_sql(spark, "SELECT SUM(id) AS s FROM orders_2024_csv").first().s == 3
 
 
 
