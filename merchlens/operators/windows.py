@@ -233,31 +233,45 @@ def share_of_total(df: DataFrame, group: str | Sequence[str], value: str, digits
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group: keys, ``n`` and ``quantiles``.
 
-    No group is ever held in one task, however large: the rows are ranked globally by
-    (group, value) with ``ordinal_rank`` (range partitioning splits a hot group across
-    tasks), each group's first rank and size come from a partial aggregate, and only the
-    two order statistics around each quantile are fetched, by joining on the globally
-    unique rank, so that join is evenly spread too. NULL values are ignored.
+    No group is ever held in one task, however large, and repeated values are not
+    shuffled one by one:
+
+    1. identical (group, value) pairs collapse into counts map-side (partial aggregation);
+    2. the distinct pairs are range-sorted by (group, value), so a hot group spans many
+       tasks, and each pair gets the global interval of ranks it covers from a running
+       count inside its sorted partition plus the counts of all earlier partitions (one
+       row per partition, broadcast);
+    3. per group, the two order statistics around each quantile are the values whose
+       intervals cover the needed ranks.
+
+    NULL values are ignored.
     """
     keys = list(keys)
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = ordinal_rank(values, [*keys, "_v"], "_r")
-    groups = ranked.groupBy(*keys).agg(F.min("_r").alias("_start"), F.count(F.lit(1)).alias("n"))
-    wanted = []
+    pairs = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    tagged = (pairs.orderBy(*keys, "_v")
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
+              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)))
+    totals = tagged.groupBy("_part").agg(F.sum("_w").alias("_pw"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_pw").over(before), F.lit(0)).alias("_off"))
+    running = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    cum = (tagged.join(F.broadcast(offsets), "_part")
+           .withColumn("_hi", F.col("_off") + F.sum("_w").over(running))    # last rank covered
+           .withColumn("_lo", F.col("_hi") - F.col("_w") + 1))               # first rank covered
+    groups = cum.groupBy(*keys).agg(F.min("_lo").alias("_start"), F.sum("_w").alias("n"))
+    def covers(rank: Column) -> Column:
+        return (F.col("_lo") <= rank) & (rank <= F.col("_hi"))
+
+    aggs = []
     for i, p in enumerate(probs):
         h = (F.col("n") - 1) * F.lit(float(p))
         lo = F.col("_start") + F.floor(h)
         hi = F.least(lo + 1, F.col("_start") + F.col("n") - 1)
-        t = h - F.floor(h)
-        wanted += [F.struct(F.lit(i).alias("i"), F.lit("a").alias("side"), lo.alias("_r"), t.alias("t")),
-                   F.struct(F.lit(i).alias("i"), F.lit("b").alias("side"), hi.alias("_r"), t.alias("t"))]
-    needed = groups.select(*keys, "n", F.explode(F.array(*wanted)).alias("w")).select(
-        *keys, "n", "w.i", "w.side", F.col("w._r").cast("long").alias("_r"), "w.t")
-    picked = needed.join(ranked.select("_r", "_v"), "_r")
-    per_prob = (picked.groupBy(*keys, "n", "i")
-                .agg(F.max(F.when(F.col("side") == "a", F.col("_v"))).alias("a"),
-                     F.max(F.when(F.col("side") == "b", F.col("_v"))).alias("b"), F.first("t").alias("t"))
-                .withColumn("q", _lerp(F.col("a"), F.col("b"), F.col("t"))))
-    return (per_prob.groupBy(*keys, "n")
-            .agg(F.array_sort(F.collect_list(F.struct("i", "q"))).alias("_qs"))
-            .select(*keys, "n", F.transform("_qs", lambda s: s["q"]).alias("quantiles")))
+        aggs += [F.max(F.when(covers(lo), F.col("_v"))).alias(f"a{i}"),
+                 F.max(F.when(covers(hi), F.col("_v"))).alias(f"b{i}"),
+                 F.first(h - F.floor(h)).alias(f"t{i}")]
+    picked = cum.join(groups, keys).groupBy(*keys, "n").agg(*aggs)
+    return picked.select(*keys, "n", F.array(*[_lerp(F.col(f"a{i}"), F.col(f"b{i}"), F.col(f"t{i}"))
+                                               for i in range(len(probs))]).alias("quantiles"))

@@ -113,7 +113,9 @@ def _norm(v):
 def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame):
     assert list(got.columns) == list(want.columns)
     assert len(got) == len(want)
-    key = lambda r: tuple((0, "") if x is None else (1, str(x)) for x in r)
+    def key(row):
+        return tuple((0, "") if x is None else (1, str(x)) for x in row)
+
     a = sorted((tuple(_norm(v) for v in r) for r in got.itertuples(index=False)), key=key)
     b = sorted((tuple(_norm(v) for v in r) for r in want.itertuples(index=False)), key=key)
     for x, y in zip(a, b):
