@@ -33,30 +33,37 @@ def settle_restatements(spark: SparkSession, base_dir: str, store: str | None =
 
 
 def load_current(spark, base_dir):
+    """The current KPI table (latest load per shop and day), computed without storing it."""
     return ops.kpi_restatement_merge(read_table(spark, base_dir, "kpi_daily"))
 
 
 def kpi_restatement_merge(spark, base_dir):
+    """The stored current KPI table after upserting the latest load of each shop-day."""
     return settle_restatements(spark, base_dir)
 
 
 def rolling_stats(spark, base_dir):
+    """Trailing 30-row mean and deviation of each shop's daily revenue."""
     return ops.rolling_stats(load_current(spark, base_dir))
 
 
 def zscore_anomalies(spark, base_dir):
+    """Rolling z-score of each shop's revenue and the days beyond three deviations."""
     return ops.zscore_anomalies(load_current(spark, base_dir))
 
 
 def anomaly_days(spark, base_dir):
+    """The flagged shop-days with revenue and signed z-score."""
     return ops.anomaly_days(ops.zscore_anomalies(load_current(spark, base_dir)))
 
 
 def anomaly_kpis(spark, base_dir):
+    """Per shop: days monitored, days flagged, mean and peak revenue."""
     return ops.anomaly_kpis(ops.zscore_anomalies(load_current(spark, base_dir)))
 
 
 def iqr_anomalies(spark, base_dir):
+    """Shop-days outside the 1.5 IQR fences of the shop's history."""
     return ops.iqr_anomalies(load_current(spark, base_dir))
 
 

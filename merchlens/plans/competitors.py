@@ -15,34 +15,42 @@ def _l(spark, base_dir):
 
 
 def listing_endpoints(spark, base_dir):
+    """First and last tracked row of every listing."""
     return ops.listing_endpoints(_l(spark, base_dir))
 
 
 def listing_growth(spark, base_dir):
+    """Price and review change from each listing's first to last day."""
     return ops.listing_growth(ops.listing_endpoints(_l(spark, base_dir)))
 
 
 def market_share(spark, base_dir):
+    """Inverse-rank share of each listing among listings on its last day."""
     return ops.market_share(_l(spark, base_dir), as_of="own").select("asin", "last_date", "share_pct")
 
 
 def market_share_global(spark, base_dir):
+    """Inverse-rank share of each listing against the table's last date."""
     return ops.market_share(_l(spark, base_dir), as_of="global").select("asin", "last_date", "share_pct")
 
 
 def competitor_summary(spark, base_dir):
+    """Latest position, growth, mean rating and share per listing, best rank first."""
     return ops.competitor_summary(_l(spark, base_dir))
 
 
 def competitor_kpis(spark, base_dir):
+    """Headline competitor figures: leader, best rating, mean share."""
     return ops.competitor_kpis(ops.competitor_summary(_l(spark, base_dir)))
 
 
 def listing_trends(spark, base_dir):
+    """Rank, price, rating and review history of the first five listings."""
     return ops.listing_trends(_l(spark, base_dir))
 
 
 def price_war_signals(spark, base_dir):
+    """Days on which a listing cut its price by more than 5%."""
     return ops.price_war_signals(_l(spark, base_dir))
 
 

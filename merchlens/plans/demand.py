@@ -25,24 +25,29 @@ def _fit(spark, base_dir):
 
 
 def seasonal_features(spark, base_dir):
+    """Per product-day regression inputs: series position and annual wave."""
     return ops.seasonal_features(read_table(spark, base_dir, "product_days"))
 
 
 def demand_fit(spark, base_dir):
+    """Per product seasonal least-squares fit on all but the last 7 days."""
     return _fit(spark, base_dir)[1]
 
 
 def demand_fitted(spark, base_dir):
+    """Actual and fitted demand for training and held-out days."""
     features, model = _fit(spark, base_dir)
     return ops.demand_fitted(features, model)
 
 
 def demand_mape(spark, base_dir):
+    """Per product holdout error of the seasonal fit."""
     features, model = _fit(spark, base_dir)
     return ops.demand_mape(ops.demand_fitted(features, model))
 
 
 def demand_forecast(spark, base_dir):
+    """Seven-day demand forecast per product from the holdout fit."""
     features, model = _fit(spark, base_dir)
     return ops.demand_forecast(features, model)
 
@@ -57,18 +62,22 @@ def build_reorder_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reorder_plan(spark, base_dir):
+    """Per product reorder decision and quantity."""
     return build_reorder_plan(spark, base_dir).select(*PLAN_COLUMNS)
 
 
 def reorder_kpis(spark, base_dir):
+    """Headline replenishment figures."""
     return ops.reorder_kpis(build_reorder_plan(spark, base_dir))
 
 
 def reorder_priority(spark, base_dir):
+    """Products to reorder ranked by shortfall."""
     return ops.reorder_priority(build_reorder_plan(spark, base_dir))
 
 
 def reorder_report_text(spark, base_dir):
+    """The numbered lines of the plain-text reorder report."""
     return ops.reorder_report_lines(build_reorder_plan(spark, base_dir)).orderBy("line_no")
 
 

@@ -15,44 +15,54 @@ def _t(spark, base_dir, *names):
 
 
 def delivered_monthly(spark, base_dir):
+    """Delivered revenue with freight and distinct delivered orders per month."""
     return ops.delivered_monthly(*_t(spark, base_dir, "order_headers", "order_lines"))
 
 
 def delivered_by_category(spark, base_dir):
+    """Delivered revenue with and without freight per catalog category."""
     return ops.delivered_by_category(
         *_t(spark, base_dir, "order_headers", "order_lines", "product_catalog"))
 
 
 def delivered_by_state(spark, base_dir):
+    """Delivered revenue, orders and mean delivery days per customer state."""
     return ops.delivered_by_state(*_t(spark, base_dir, "order_headers", "order_lines", "shoppers"))
 
 
 def retention(spark, base_dir):
+    """Customers with a delivered order and how many of them ordered again."""
     return ops.retention(read_table(spark, base_dir, "order_headers"))
 
 
 def repeat_customers(spark, base_dir):
+    """Customers with more than one delivered order, most orders first."""
     return ops.repeat_customers(read_table(spark, base_dir, "order_headers"))
 
 
 def cancellation_monthly(spark, base_dir):
+    """Cancelled orders, all orders and the cancellation rate per month."""
     return ops.cancellation_monthly(read_table(spark, base_dir, "order_headers"))
 
 
 def load_order_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The item-level order detail joined from the four fulfilment tables."""
     return ops.order_detail(*_t(spark, base_dir, "order_headers", "order_lines",
                                 "product_catalog", "shoppers"))
 
 
 def order_detail(spark, base_dir):
+    """Flat item-level order table with customer state and product category."""
     return load_order_detail(spark, base_dir)
 
 
 def order_kpis(spark, base_dir):
+    """Delivered revenue and orders, one-time-buyer share, cancelled item share."""
     return ops.order_kpis(load_order_detail(spark, base_dir))
 
 
 def purchase_frequency(spark, base_dir):
+    """How many customers placed each number of orders."""
     return ops.purchase_frequency(load_order_detail(spark, base_dir))
 
 
@@ -70,11 +80,13 @@ def _report_tables(spark, base_dir) -> dict[str, DataFrame]:
 
 
 def bi_insights(spark, base_dir):
+    """One row of headline BI insights from the reporting tables."""
     t = _report_tables(spark, base_dir)
     return ops.bi_insights(t["monthly_revenue"], t["state_sales"], t["retention"], t["cancellation"])
 
 
 def peak_months(spark, base_dir):
+    """The three months with the highest delivered revenue."""
     return ops.peak_months(delivered_monthly(spark, base_dir), n=3)
 
 

@@ -11,60 +11,74 @@ from merchlens.sources.tables import read_table
 
 
 def load_parsed_invoices(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Invoice lines with ``invoice_ts`` read from their date text."""
     return ops.parse_invoice_dates(read_table(spark, base_dir, "invoices"), strict=strict)
 
 
 def load_features(spark, base_dir):
+    """Per-customer RFM features."""
     return ops.rfm_features(load_parsed_invoices(spark, base_dir))
 
 
 def load_segments(spark, base_dir):
+    """Scored and labelled customers."""
     return ops.rfm_segments(ops.rfm_scores(load_features(spark, base_dir)))
 
 
 def invoice_date_parse(spark, base_dir):
+    """Invoice lines with their date text read as timestamps (unreadable text NULL)."""
     return load_parsed_invoices(spark, base_dir)
 
 
 def rfm_features(spark, base_dir):
+    """Per customer: days since last purchase, distinct invoices, total spend."""
     return load_features(spark, base_dir)
 
 
 def rfm_scores(spark, base_dir):
+    """Quintile scores for recency, frequency and spend, and the R-F cell."""
     return ops.rfm_scores(load_features(spark, base_dir)).select(
         "customer_id", "r_score", "f_score", "m_score", "rfm_cell")
 
 
 def rfm_scores_approx(spark, base_dir):
+    """RFM scores with approximate recency and spend edges, for very large inputs."""
     return ops.rfm_scores(load_features(spark, base_dir), approx_accuracy=10000).select(
         "customer_id", "r_score", "f_score", "m_score", "rfm_cell")
 
 
 def rfm_segments(spark, base_dir):
+    """Scored customers labelled with one of six value segments."""
     return load_segments(spark, base_dir)
 
 
 def rfm_grid_segments(spark, base_dir):
+    """Segment labels from the recency-frequency grid alone."""
     return ops.rfm_grid_segments(ops.rfm_scores(load_features(spark, base_dir)))
 
 
 def segment_summary(spark, base_dir):
+    """Customers, revenue and revenue share per RFM segment."""
     return ops.segment_summary(load_segments(spark, base_dir))
 
 
 def segment_kpis(spark, base_dir):
+    """Headline RFM figures from the segment summary."""
     return ops.segment_kpis(ops.segment_summary(load_segments(spark, base_dir)))
 
 
 def segment_profile(spark, base_dir):
+    """Mean recency, frequency and spend per RFM segment."""
     return ops.segment_profile(load_segments(spark, base_dir))
 
 
 def segment_scatter(spark, base_dir):
+    """Recency, spend and frequency points of the Champions segment."""
     return ops.segment_scatter(load_segments(spark, base_dir), "Champions")
 
 
 def approx_monthly_buyers(spark, base_dir):
+    """Approximate distinct buyers (exact when few) and exact lines per month."""
     return ops.approx_monthly_buyers(load_parsed_invoices(spark, base_dir))
 
 

@@ -11,43 +11,53 @@ from merchlens.sources.tables import read_table
 
 
 def load_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The storefront orders joined to the catalog, with line revenue."""
     return ops.sales_lines(read_table(spark, base_dir, "web_orders"),
                            read_table(spark, base_dir, "product_catalog"))
 
 
 def sales_lines(spark, base_dir):
+    """Order rows with catalog name, category, list price and line revenue."""
     return load_sales_lines(spark, base_dir)
 
 
 def sales_kpis(spark, base_dir):
+    """Headline revenue, distinct orders and customers, revenue per order."""
     return ops.sales_kpis(load_sales_lines(spark, base_dir))
 
 
 def sales_monthly(spark, base_dir):
+    """Revenue and distinct orders per calendar month."""
     return ops.sales_monthly(load_sales_lines(spark, base_dir))
 
 
 def sales_by_category(spark, base_dir):
+    """Revenue per catalog category, largest first."""
     return ops.sales_by_category(load_sales_lines(spark, base_dir))
 
 
 def sales_by_country(spark, base_dir):
+    """Revenue and distinct customers per order country, largest first."""
     return ops.sales_by_country(load_sales_lines(spark, base_dir))
 
 
 def top_products(spark, base_dir):
+    """The ten product names with the highest revenue, with units sold."""
     return ops.top_products(load_sales_lines(spark, base_dir), n=10)
 
 
 def top_countries(spark, base_dir):
+    """The ten order countries with the highest revenue."""
     return ops.top_countries(load_sales_lines(spark, base_dir), n=10)
 
 
 def top_customers(spark, base_dir):
+    """The twenty customers with the highest spend, with their distinct orders."""
     return ops.top_customers(load_sales_lines(spark, base_dir), n=20)
 
 
 def sales_kpis_by_selection(spark, base_dir):
+    """Headline figures over the first six categories in alphabetical order."""
     return ops.sales_kpis_by_selection(load_sales_lines(spark, base_dir), n=6)
 
 
