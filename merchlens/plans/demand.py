@@ -107,3 +107,11 @@ def replenishment_job(spark: SparkSession, base_dir: str, out_dir: str | None =
                               "reorder BOOLEAN, reorder_qty BIGINT, expected DOUBLE")
     write_text_lines(ops.reorder_report_lines(written), f"{out}/report")
     return written.select(*PLAN_COLUMNS).orderBy(F.col("product_id"))
+
+
+def restock_lead_time(spark, base_dir):
+    """Per product: days of stock left at the forecast demand rate and the date it runs out,
+    fewest days first, for ordering ahead of a stock-out."""
+    days = read_table(spark, base_dir, "product_days")
+    features = materialize(ops.seasonal_features(days))
+    return ops.days_of_cover(ops.demand_forecast(features, ops.fit_demand(features)), days)
