@@ -134,23 +134,38 @@ def workbook_sheets(content: bytes):
         for sheet in wb.find("m:sheets", _NS).findall("m:sheet", _NS):
             target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
             member = target if target.startswith("xl/") else f"xl/{target}"
-            data = ElementTree.fromstring(z.read(member)).find("m:sheetData", _NS)
-            for row in data.findall("m:row", _NS):
-                cells: dict[int, str | None] = {}
-                for c in row.findall("m:c", _NS):
-                    letters = _CELL_REF.match(c.get("r")).group(1)
-                    cells[_column_index(letters)] = _cell_text(c, shared)
-                width = max(cells) + 1 if cells else 0
-                yield sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]
+            row_tag = f"{{{_NS['m']}}}row"
+            # Rows are streamed and released one at a time, so a large sheet is never
+            # held as a whole element tree.
+            with z.open(member) as fh:
+                for _, row in ElementTree.iterparse(fh, events=("end",)):
+                    if row.tag != row_tag:
+                        continue
+                    cells: dict[int, str | None] = {}
+                    for c in row.findall("m:c", _NS):
+                        letters = _CELL_REF.match(c.get("r")).group(1)
+                        cells[_column_index(letters)] = _cell_text(c, shared)
+                    width = max(cells) + 1 if cells else 0
+                    yield sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]
+                    row.clear()
+
+
+_CHUNK_ROWS = 10000
 
 
 def _workbook_reader(batches):
+    columns = ["source_file", "sheet", "row", "cells"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             name = os.path.basename(path)
-            recs = [(name, sheet, r, cells) for sheet, r, cells in workbook_sheets(bytes(content))]
+            recs = []
+            for sheet, r, cells in workbook_sheets(bytes(content)):
+                recs.append((name, sheet, r, cells))
+                if len(recs) >= _CHUNK_ROWS:
+                    yield pd.DataFrame.from_records(recs, columns=columns)
+                    recs = []
             if recs:
-                yield pd.DataFrame.from_records(recs, columns=["source_file", "sheet", "row", "cells"])
+                yield pd.DataFrame.from_records(recs, columns=columns)
 
 
 def read_workbook_cells(spark: SparkSession, path_glob: str) -> DataFrame:
