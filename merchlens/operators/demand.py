@@ -332,12 +332,15 @@ FROM ({REORDER_PLAN_SQL}) WHERE reorder
 def days_of_cover(forecast: DataFrame, days: DataFrame, key: str = "product_id") -> DataFrame:
     """Per series: the forecast daily demand (mean of the forecast week, negatives as 0),
     the last day's inventory, how many days it covers at that rate, and the date stock
-    would run out. NULL cover when there is no inventory figure or no positive demand."""
+    would run out. NULL cover when there is no inventory figure or no positive demand; NULL
+    run-out date when the cover exceeds a century (beyond any planning horizon, and beyond
+    what date arithmetic can represent for near-zero demand)."""
     rate = forecast.groupBy(key).agg(F.avg(F.greatest(F.col("predicted"), F.lit(0.0))).alias("daily_demand"))
     last = days.distinct().groupBy(key).agg(F.max_by("inventory", "date").alias("inventory"),
                                             F.max("date").alias("last_date"))
     cover = F.try_divide(F.col("inventory").cast("double"), F.when(F.col("daily_demand") > 0, F.col("daily_demand")))
     return (rate.join(last, key)
             .select(key, "daily_demand", "inventory", cover.alias("days_of_cover"),
-                    F.date_add("last_date", F.floor(cover).cast("int")).alias("stockout_date"))
+                    F.when(cover < 36525, F.date_add("last_date", F.floor(cover).cast("int")))
+                    .alias("stockout_date"))
             .orderBy(F.asc_nulls_last("days_of_cover"), key))

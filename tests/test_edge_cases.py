@@ -487,11 +487,13 @@ def test_rfm_job_writes_nothing_when_edges_repeat(spark, scratch):
 
 
 def test_days_of_cover(spark):
-    fc = spark.createDataFrame([(1, s, 10.0) for s in range(1, 8)] + [(2, s, -1.0) for s in range(1, 8)],
+    fc = spark.createDataFrame([(1, s, 10.0) for s in range(1, 8)] + [(2, s, -1.0) for s in range(1, 8)]
+                               + [(3, s, 1e-12) for s in range(1, 8)],
                                "product_id bigint, step int, predicted double")
     days = spark.createDataFrame([(D(2024, 1, 1), 1, 5, 25, 1.0, False), (D(2024, 1, 2), 1, 5, 35, 1.0, False),
-                                  (D(2024, 1, 2), 2, 5, 9, 1.0, False)],
+                                  (D(2024, 1, 2), 2, 5, 9, 1.0, False), (D(2024, 1, 2), 3, 0, 9, 1.0, False)],
                                  "date date, product_id bigint, demand bigint, inventory bigint, price double, promo boolean")
     got = {r.product_id: r for r in demand.days_of_cover(fc, days).collect()}
     assert got[1].days_of_cover == 3.5 and got[1].stockout_date == D(2024, 1, 5)
     assert got[2].days_of_cover is None and got[2].daily_demand == 0.0
+    assert got[3].days_of_cover > 1e12 and got[3].stockout_date is None
