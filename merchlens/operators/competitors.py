@@ -54,7 +54,7 @@ def listing_growth(endpoints: DataFrame) -> DataFrame:
 
 
 def _share_denominators(d: DataFrame) -> DataFrame:
-    return d.groupBy("date").agg(F.sum(F.lit(1.0) / F.col("bsr")).alias("_denom"))
+    return d.groupBy("date").agg(F.sum(F.try_divide(F.lit(1.0), F.col("bsr"))).alias("_denom"))
 
 
 def market_share(listings: DataFrame, endpoints: DataFrame | None = None,
@@ -75,7 +75,7 @@ def market_share(listings: DataFrame, endpoints: DataFrame | None = None,
         joined = ends.crossJoin(F.broadcast(denoms.join(last, "date")))
     else:
         raise ValueError("as_of must be 'own' or 'global'")
-    share = round_half_even(percent(F.lit(1.0) / F.col("last_bsr"), F.col("_denom")), 1)
+    share = round_half_even(percent(F.try_divide(F.lit(1.0), F.col("last_bsr")), F.col("_denom")), 1)
     return joined.select(*ends.columns, share.alias("share_pct")).select(
         "asin", "last_date", "share_pct", *[c for c in ends.columns if c not in ("asin", "last_date")])
 
