@@ -19,15 +19,19 @@ from merchlens.operators.windows import grouped_quantiles
 STATISTICS = ("sum", "mean", "count", "median", "min", "max")
 
 
-def profile_table(df: DataFrame) -> DataFrame:
+def profile_table(df: DataFrame, approx_rsd: float | None = None) -> DataFrame:
     """One row per column in table order: type, missing % (1 dp), distinct non-null values, rows.
 
-    All columns are profiled in a single aggregation pass.
+    All columns are profiled in a single aggregation pass. Distinct counts are exact by
+    default, which shuffles every distinct value of every column; with ``approx_rsd`` they
+    come from HyperLogLog++ sketches merged map-side instead (that relative standard error).
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
-        aggs += [F.count(F.col(f.name)).alias(f"_nn{i}"), F.count_distinct(F.col(f.name)).alias(f"_d{i}")]
+        distinct = (F.approx_count_distinct(F.col(f.name), approx_rsd) if approx_rsd
+                    else F.count_distinct(F.col(f.name)))
+        aggs += [F.count(F.col(f.name)).alias(f"_nn{i}"), distinct.alias(f"_d{i}")]
     one = df.agg(*aggs)
     entries = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(f.name).alias("column"),
                                  F.lit(f.dataType.simpleString()).alias("type"),

@@ -376,6 +376,8 @@ def test_profile_counts_nulls_not_empty_text(spark):
     rows = {r.column: r for r in explore.profile_table(df).collect()}
     assert rows["s"].missing_pct == 33.3 and rows["s"].distinct_values == 2 and rows["s"].type == "string"
     assert rows["n"].type == "bigint" and rows["n"].rows == 3
+    approx = {r.column: r for r in explore.profile_table(df, approx_rsd=0.01).collect()}
+    assert approx["s"].distinct_values == 2 and approx["s"].missing_pct == 33.3
 
 
 def test_conform_upload_names_missing_columns(spark):
