@@ -51,7 +51,8 @@ def _statistic(y: str, stat: str):
             "max": F.max(c)}[stat]
 
 
-def group_aggregate(df: DataFrame, x: str, y: str, stat: str = "sum", color: str | None = None) -> DataFrame:
+def group_aggregate(df: DataFrame, x: str, y: str, stat: str = "sum", color: str | None = None,
+                    approx_accuracy: int | None = None) -> DataFrame:
     """A statistic of ``y`` per ``x`` (and ``color``), NULL keys dropped: the data of a bar,
     line, area or pie chart. The median is exact (average of the two middle values)."""
     if stat not in STATISTICS:
@@ -62,7 +63,8 @@ def group_aggregate(df: DataFrame, x: str, y: str, stat: str = "sum", color: str
         kept = kept.where(F.col(k).isNotNull())
     if stat == "median":
         # Exact median without holding a whole group in one task.
-        med = grouped_quantiles(kept, keys, y, (0.5,)).select(*keys, F.col("quantiles")[0].alias("value"))
+        med = grouped_quantiles(kept, keys, y, (0.5,), approx_accuracy).select(
+            *keys, F.col("quantiles")[0].alias("value"))
         groups = kept.select(*keys).distinct()  # groups whose values are all NULL keep a NULL median
         return groups.join(med, keys, "left").orderBy(*keys)
     value = _statistic(y, stat)
@@ -104,11 +106,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
             .select("e.idx", "e.col_a", "e.col_b", "e.corr").orderBy("idx").drop("idx"))
 
 
-def box_stats(df: DataFrame, x: str, y: str, color: str | None = None) -> DataFrame:
+def box_stats(df: DataFrame, x: str, y: str, color: str | None = None,
+              approx_accuracy: int | None = None) -> DataFrame:
     """Per group: n, interpolated quartiles, whiskers at the furthest values inside 1.5 IQR
     of the box, and the count of values beyond the whiskers.
 
-    Quartiles come from ``grouped_quantiles`` (exact, and no group is held in one task).
+    Quartiles come from ``grouped_quantiles`` (exact, and no group is held in one task;
+    approximate sketches with ``approx_accuracy``).
     The per-group fences are joined back to the rows (broadcast when the group table is
     small, which adaptive execution decides at run time; a hot group's partition is split
     otherwise), then one more aggregation finds the whiskers.
@@ -117,7 +121,7 @@ def box_stats(df: DataFrame, x: str, y: str, color: str | None = None) -> DataFr
     kept = df.where(F.col(y).isNotNull())
     for k in keys:
         kept = kept.where(F.col(k).isNotNull())
-    q = grouped_quantiles(kept, keys, y, (0.25, 0.5, 0.75)).select(
+    q = grouped_quantiles(kept, keys, y, (0.25, 0.5, 0.75), approx_accuracy).select(
         *keys, "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
         F.col("quantiles")[2].alias("q3"))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))

@@ -230,7 +230,8 @@ def share_of_total(df: DataFrame, group: str | Sequence[str], value: str, digits
     return per.crossJoin(F.broadcast(total)).withColumn(out_col, share).drop("_total")
 
 
-def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                      approx_accuracy: int | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group: keys, ``n`` and ``quantiles``.
 
     No group is ever held in one task, however large, and repeated values are not
@@ -244,10 +245,17 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
     3. per group, the two order statistics around each quantile are the values whose
        intervals cover the needed ranks.
 
-    NULL values are ignored.
+    NULL values are ignored. With ``approx_accuracy`` the quantiles come instead from
+    ``percentile_approx`` sketches (rank error about 1/accuracy of a group's size), whose
+    size per group is bounded and which merge map-side: one pass, no sort.
     """
     keys = list(keys)
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if approx_accuracy:
+        return values.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx("_v", F.array(*[F.lit(float(p)) for p in probs]), approx_accuracy)
+            .alias("quantiles"))
     pairs = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
     tagged = (pairs.orderBy(*keys, "_v")
               .withColumn("_mid", F.monotonically_increasing_id())

@@ -499,3 +499,16 @@ def test_days_of_cover(spark):
     assert got[1].days_of_cover == 3.5 and got[1].stockout_date == D(2024, 1, 5)
     assert got[2].days_of_cover is None and got[2].daily_demand == 0.0
     assert got[3].days_of_cover > 1e12 and got[3].stockout_date is None
+
+
+def test_approximate_grouped_quantiles_are_close(spark):
+    from merchlens.operators.windows import grouped_quantiles
+    rng = np.random.default_rng(12)
+    rows = [("g", float(v)) for v in rng.normal(50, 10, 5000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    exact = grouped_quantiles(df, ["g"], "v", (0.25, 0.75)).first().quantiles
+    approx = grouped_quantiles(df, ["g"], "v", (0.25, 0.75), approx_accuracy=1000).first().quantiles
+    values = np.sort([v for _, v in rows])
+    for e, a in zip(exact, approx):
+        # Within 0.1% of the rank range (1/accuracy) of the exact value.
+        assert abs(np.searchsorted(values, a) - np.searchsorted(values, e)) <= 0.001 * len(values) + 1
