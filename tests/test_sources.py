@@ -37,3 +37,37 @@ def test_embedded_database_files_read_every_row_once(spark, scratch):
     got = sorted((r.order_id, r.status, r.order_date, r.source_file) for r in df.collect())
     assert got == [(1, "delivered", dt.date(2024, 1, 2), "north.db"), (1, "delivered", dt.date(2024, 1, 2), "north.db"),
                    (2, None, None, "south.db"), (3, "canceled", dt.date(2024, 2, 29), "south.db")]
+
+
+def _tiny_workbook(path):
+    """A made-up two-sheet .xlsx using shared strings, numbers and a gap in a row."""
+    import zipfile
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="{rel}"><sheets>'
+                   '<sheet name="orders" sheetId="1" r:id="rId1"/><sheet name="notes" sheetId="2" r:id="rId2"/>'
+                   '</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   f'<Relationship Id="rId1" Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/>'
+                   f'<Relationship Id="rId2" Type="{rel}/worksheet" Target="worksheets/sheet2.xml"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst {ns}><si><t>order_id</t></si><si><t>country</t></si>'
+                   '<si><t>quantity</t></si><si><t>Österreich</t></si></sst>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>'
+                   '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
+                   '<row r="2"><c r="A2"><v>7</v></c><c r="B2" t="s"><v>3</v></c><c r="C2"><v>2</v></c></row>'
+                   '<row r="3"><c r="A3"><v>8</v></c><c r="C3"><v>5</v></c></row>'
+                   '</sheetData></worksheet>')
+        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet {ns}><sheetData>'
+                   '<row r="1"><c r="A1" t="inlineStr"><is><t>note</t></is></c></row></sheetData></worksheet>')
+
+
+def test_workbook_sheets_become_tables(spark, scratch):
+    from merchlens.sources.files import read_workbook_cells, workbook_table
+    _tiny_workbook(os.path.join(scratch, "shop.xlsx"))
+    cells = read_workbook_cells(spark, f"{scratch}/*.xlsx")
+    assert sorted(r.sheet for r in cells.select("sheet").distinct().collect()) == ["notes", "orders"]
+    table = workbook_table(cells, "orders", "order_id BIGINT, quantity BIGINT, country STRING")
+    got = sorted(tuple(r) for r in table.collect())
+    assert got == [(7, 2, "Österreich", "shop.xlsx", "orders"), (8, 5, None, "shop.xlsx", "orders")]
