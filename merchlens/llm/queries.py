@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from merchlens.llm.common import corpus_table
+from merchlens.llm.mixing import mixing_probabilities
+from merchlens.llm.pieces import default_model, encode_documents
 from merchlens.llm.quality import apply_quality_rules
+from merchlens.llm.secrets import find_secrets
 from merchlens.llm.simhash import near_duplicates
 
 
@@ -20,3 +23,19 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(corpus_table(spark, base_dir, "documents"), shingle=4, max_bits=4)
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document, with the corpus-wide view of who holds their values."""
+    return find_secrets(corpus_table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")).select(
+        "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_live", "n_example")
+
+
+def mixing_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sampling probability of every document, for flatter source, language and topic shares."""
+    return mixing_probabilities(corpus_table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source"))
+
+
+def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as vocabulary ids; the folder TOKENIZER_DIR holds the model file."""
+    return encode_documents(corpus_table(spark, base_dir, "documents").select("doc_id", "text"), default_model())
