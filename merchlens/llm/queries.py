@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from merchlens.llm.common import corpus_table
+from merchlens.llm.common import corpus_table, scratch_path
+from merchlens.llm.licenses import scan_licenses
+from merchlens.llm.main_text import extract_main_text
 from merchlens.llm.mixing import mixing_probabilities
+from merchlens.llm.nearest import nearest_vectors
 from merchlens.llm.pieces import default_model, encode_documents
 from merchlens.llm.quality import apply_quality_rules
 from merchlens.llm.secrets import find_secrets
 from merchlens.llm.simhash import near_duplicates
+from merchlens.llm.warc import archived_pages
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,3 +44,23 @@ def mixing_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document as vocabulary ids; the folder TOKENIZER_DIR holds the model file."""
     return encode_documents(corpus_table(spark, base_dir, "documents").select("doc_id", "text"), default_model())
+
+
+def warc_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back: size, digest and kind of its record."""
+    return archived_pages(corpus_table(spark, base_dir, "pages"), scratch_path(spark, "warc"))
+
+
+def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(corpus_table(spark, base_dir, "pages"))
+
+
+def nearest_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector id."""
+    return nearest_vectors(corpus_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The license notices in every document."""
+    return scan_licenses(corpus_table(spark, base_dir, "documents").select("doc_id", "text"))
