@@ -87,7 +87,7 @@ def page_records(page_id, url, payload: bytes, digest: str, refers_to, date: str
         for n, part in enumerate(parts[1:], 2)]
 
 
-def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", compression: str = "none") -> None:
+def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", compression: str = "gzip") -> None:
     """Write a record for every row of ``pages`` (page_id, url, html) to archives in the new folder ``path``.
 
     The payload is the html in UTF-8 (null: empty). Of pages with equal payloads of at least
