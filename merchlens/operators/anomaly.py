@@ -6,7 +6,7 @@ days, so each window partition stays small however many shops there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchlens.functions.columns import round_half_even
@@ -51,6 +51,31 @@ def anomaly_days(scored: DataFrame) -> DataFrame:
             .select("shop_id", "date", "revenue", "z_score").orderBy("shop_id", "date"))
 
 
+def anomaly_drivers(current: DataFrame, flagged: DataFrame, baseline_rows: int = 29) -> DataFrame:
+    """Why each flagged day was abnormal: visits, orders per visit and revenue per order against the shop's
+    ``baseline_rows`` rows before it (without those that lack traffic), as logarithms that add up."""
+    before = Window.partitionBy("shop_id").orderBy("date").rowsBetween(-baseline_rows, -1)
+
+    def base(value: Column) -> Column:
+        return F.sum(F.when(F.col("traffic").isNotNull(), value)).over(before).cast("double")
+
+    days = current.select("shop_id", "date", "revenue", "orders", "traffic", base(F.lit(1)).alias("n"), base(F.col("traffic")).alias("t"),
+                          base(F.col("orders")).alias("o"), base(F.col("revenue")).alias("r"))
+    known = F.lit(True)
+    for figure in ("traffic", "orders", "revenue", "t", "o", "r"):
+        known = known & F.coalesce(F.col(figure) > 0, F.lit(False))
+    effects = {"traffic": F.col("traffic") / (F.col("t") / F.col("n")),
+               "conversion": (F.col("orders") / F.col("traffic")) / (F.col("o") / F.col("t")),
+               "order_value": (F.col("revenue") / F.col("orders")) / (F.col("r") / F.col("o"))}
+    out = days.join(flagged.select("shop_id", "date"), ["shop_id", "date"]).select(
+        "shop_id", "date", *[F.when(known, F.ln(e)).alias(f"{name}_effect") for name, e in effects.items()])
+    size = {name: F.abs(f"{name}_effect") for name in effects}
+    largest = F.greatest(*size.values())
+    driver = F.when(size["traffic"] == largest, "traffic").when(size["conversion"] == largest, "conversion").when(
+        size["order_value"] == largest, "order_value")
+    return out.withColumn("main_driver", driver)
+
+
 def anomaly_kpis(scored: DataFrame) -> DataFrame:
     """Per shop: days monitored, days flagged, mean and peak revenue."""
     return (scored.groupBy("shop_id")
@@ -119,3 +144,21 @@ FROM c JOIN q ON c.shop_id = q.shop_id
 WHERE c.revenue < q1 - 1.5 * (q3 - q1) OR c.revenue > q3 + 1.5 * (q3 - q1)
 ORDER BY c.shop_id, c.date
 """
+
+ANOMALY_DRIVERS_SQL = f"""
+WITH d AS (SELECT *, SUM(CASE WHEN traffic IS NOT NULL THEN 1 END) OVER w AS n, SUM(traffic) OVER w AS t,
+             SUM(CASE WHEN traffic IS NOT NULL THEN orders END) OVER w AS o,
+             SUM(CASE WHEN traffic IS NOT NULL THEN revenue END) OVER w AS r
+           FROM ({KPI_RESTATEMENT_MERGE_SQL})
+           WINDOW w AS (PARTITION BY shop_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND 1 PRECEDING)),
+e AS (SELECT shop_id, date, traffic > 0 AND orders > 0 AND revenue > 0 AND t > 0 AND o > 0 AND r > 0 AS known,
+        CASE WHEN known THEN ln(traffic / (t / n)) END AS traffic_effect,
+        CASE WHEN known THEN ln((orders / traffic) / (o / t)) END AS conversion_effect,
+        CASE WHEN known THEN ln((revenue / orders) / (r / o)) END AS order_value_effect
+      FROM d SEMI JOIN ({ANOMALY_DAYS_SQL}) a USING (shop_id, date))
+SELECT shop_id, date, traffic_effect, conversion_effect, order_value_effect,
+       CASE greatest(abs(traffic_effect), abs(conversion_effect), abs(order_value_effect))
+         WHEN abs(traffic_effect) THEN 'traffic' WHEN abs(conversion_effect) THEN 'conversion'
+         WHEN abs(order_value_effect) THEN 'order_value' END AS main_driver
+FROM e
+"""

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchlens.functions.columns import abs_pct_error, round_half_even
@@ -329,18 +329,55 @@ FROM ({REORDER_PLAN_SQL}) WHERE reorder
 """
 
 
+def promo_uplift(days: DataFrame, near_days: int = 14) -> DataFrame:
+    """Per product: units sold on promotion days against the mean of ordinary days up to ``near_days`` away."""
+    near = Window.partitionBy("product_id").orderBy(F.unix_date("date")).rangeBetween(-near_days, near_days)
+    expected = F.avg(F.when(~F.col("promo"), F.col("demand"))).over(near)
+    promos = days.distinct().withColumn("expected", expected).where(F.col("promo") & F.col("expected").isNotNull())
+    out = promos.groupBy("product_id").agg(F.count("*").alias("promo_days"), F.sum("demand").alias("promo_units"),
+                                           F.sum("expected").alias("expected_units"))
+    return out.withColumn("uplift_pct", F.try_divide(100.0 * (F.col("promo_units") - F.col("expected_units")), F.col("expected_units")))
+
+
+def lead_time_by_supplier(forecast: DataFrame, days: DataFrame, supply: DataFrame) -> DataFrame:
+    """Per supplier: products that run out before an order placed now arrives, the least margin and the next order date."""
+    rate = forecast.groupBy("product_id").agg(F.round(F.avg("predicted"), 6).alias("rate"))
+    last = days.distinct().groupBy("product_id").agg(F.max_by("inventory", "date").alias("stock"), F.max("date").alias("last_date"))
+    margin = F.try_divide(F.col("stock"), F.when(F.col("rate") > 0, F.col("rate"))) - F.col("lead_time_days")
+    within = F.floor("margin").between(F.datediff(F.lit(FIRST_DATE), "last_date"), F.datediff(F.lit(LAST_DATE), "last_date"))
+    products = (rate.join(last, "product_id").join(supply.where("supplier_id IS NOT NULL"), "product_id").withColumn("margin", margin)
+                .withColumn("order_by", F.when(within, F.date_add("last_date", F.floor("margin").cast("int")))))
+    return products.groupBy("supplier_id").agg(
+        F.count("*").alias("products"), F.count_if(F.col("margin") < 0).alias("late_products"),
+        F.min("margin").alias("min_margin_days"), F.min("order_by").alias("next_order_date"))
+
+
+FIRST_DATE = "0001-01-01"
+LAST_DATE = "9999-12-31"
+
+
 def days_of_cover(forecast: DataFrame, days: DataFrame, key: str = "product_id") -> DataFrame:
     """Per series: the forecast daily demand (mean of the forecast week, negatives as 0),
     the last day's inventory, how many days it covers at that rate, and the date stock
     would run out. NULL cover when there is no inventory figure or no positive demand; NULL
-    run-out date when the cover exceeds a century (beyond any planning horizon, and beyond
-    what date arithmetic can represent for near-zero demand)."""
+    run-out date when it lies beyond the last date that Spark's DATE holds."""
     rate = forecast.groupBy(key).agg(F.avg(F.greatest(F.col("predicted"), F.lit(0.0))).alias("daily_demand"))
     last = days.distinct().groupBy(key).agg(F.max_by("inventory", "date").alias("inventory"),
                                             F.max("date").alias("last_date"))
     cover = F.try_divide(F.col("inventory").cast("double"), F.when(F.col("daily_demand") > 0, F.col("daily_demand")))
     return (rate.join(last, key)
             .select(key, "daily_demand", "inventory", cover.alias("days_of_cover"),
-                    F.when(cover < 36525, F.date_add("last_date", F.floor(cover).cast("int")))
+                    F.when(cover < F.datediff(F.lit(LAST_DATE), "last_date"), F.date_add("last_date", F.floor(cover).cast("int")))
                     .alias("stockout_date"))
             .orderBy(F.asc_nulls_last("days_of_cover"), key))
+
+
+PROMO_UPLIFT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM product_days),
+p AS (SELECT a.product_id, a.date, a.demand, AVG(b.demand) AS expected
+      FROM d a JOIN d b ON a.product_id = b.product_id AND NOT b.promo AND abs(date_diff('day', a.date, b.date)) <= 14
+      WHERE a.promo GROUP BY ALL)
+SELECT product_id, COUNT(*) AS promo_days, CAST(SUM(demand) AS BIGINT) AS promo_units, SUM(expected) AS expected_units,
+       100.0 * (SUM(demand) - SUM(expected)) / NULLIF(SUM(expected), 0) AS uplift_pct
+FROM p GROUP BY product_id
+"""

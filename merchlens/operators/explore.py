@@ -156,6 +156,24 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
             .orderBy("bin"))
 
 
+def histogram_by_colour(df: DataFrame, col: str, colour: str, bins: int = 20) -> DataFrame:
+    """Counts per bin and ``colour`` value; all colours share the equal-width bins of the finite values."""
+    x = df.select(F.col(col).cast("double").alias("x"), colour).where(
+        F.col(colour).isNotNull() & F.col("x").isNotNull() & ~F.isnan("x") & (F.abs("x") < float("inf")))
+    bounds = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    lo, width = F.col("lo"), F.col("hi") - F.col("lo")
+    place = F.when(width > 0, F.least(F.floor(float(bins) * (F.col("x") - lo) / width) + 1, F.lit(bins))).otherwise(1).cast("int")
+    counts = x.crossJoin(F.broadcast(bounds)).groupBy(place.alias("bin"), colour, "lo", "hi").agg(F.count("*").alias("count"))
+    return counts.select("bin", colour, (lo + (F.col("bin") - 1) * width / bins).alias("bin_start"),
+                         (lo + F.col("bin") * width / bins).alias("bin_end"), "count")
+
+
+def value_counts(df: DataFrame, col: str, colour: str | None = None) -> DataFrame:
+    """Rows per distinct value of a column that isn't numeric, split by ``colour`` if given; nulls are left out."""
+    by = [col, colour] if colour else [col]
+    return df.dropna(subset=by).groupBy(*by).agg(F.count("*").alias("count"))
+
+
 def table_preview(df: DataFrame, n: int = 500) -> DataFrame:
     """The first n rows by every column ascending (NULLs first): a repeatable preview.
 
@@ -247,3 +265,15 @@ def scatter_points(df: DataFrame, x: str, y: str, color: str | None = None, size
         return pts
     h = F.xxhash64(*[F.col(c) for c in (key or cols)])
     return pts.orderBy(h, *cols).limit(limit)
+
+UNIT_PRICE_BY_COUNTRY_HISTOGRAM_SQL = """
+WITH v AS (SELECT unit_price AS x, country FROM invoices WHERE country IS NOT NULL AND isfinite(unit_price)),
+b AS (SELECT MIN(x) AS lo, MAX(x) AS hi FROM v)
+SELECT CAST(CASE WHEN hi > lo THEN least(floor(20.0 * (x - lo) / (hi - lo)) + 1, 20) ELSE 1 END AS INTEGER) AS bin, country,
+       lo + (bin - 1) * (hi - lo) / 20 AS bin_start, lo + bin * (hi - lo) / 20 AS bin_end, COUNT(*) AS count
+FROM v, b GROUP BY ALL
+"""
+
+COUNTRY_BY_STATE_COUNTS_SQL = """
+SELECT country, state, COUNT(*) AS count FROM shoppers WHERE country IS NOT NULL AND state IS NOT NULL GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchlens.functions.columns import month_text, percent, round_half_up
+from merchlens.session import materialize
 
 DELIVERED = "delivered"
 CANCELED = "canceled"
@@ -77,6 +78,37 @@ def repeat_customers(headers: DataFrame) -> DataFrame:
             .orderBy(F.desc("orders"), F.asc("customer_id")))
 
 
+def cohort_retention(headers: DataFrame) -> DataFrame:
+    """Per month of first delivered order and months since: the cohort's customers who have one then."""
+    months = (headers.where(F.col("status") == DELIVERED)
+              .select("customer_id", F.trunc("order_date", "month").alias("month")).distinct())
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    since = F.months_between("month", "cohort").cast("int")
+    active = months.join(first, "customer_id").groupBy("cohort", since.alias("months_since")).agg(F.count("*").alias("customers"))
+    return active.join(F.broadcast(sizes), "cohort").select(  # one row a month
+        F.date_format("cohort", "yyyy-MM").alias("cohort"), "months_since", "customers", "cohort_size",
+        (100.0 * F.col("customers") / F.col("cohort_size")).alias("retention_pct"))
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with their shares of each product's orders and the lift.
+
+    The pairs of one order number its products squared, and orders are small.
+    """
+    items = materialize(lines.select("order_id", "product_id").where("product_id IS NOT NULL").distinct())
+    total = items.agg(F.count_distinct("order_id").alias("all_orders"))
+    each = items.groupBy("product_id").agg(F.count("*").alias("n"))
+    pairs = (items.withColumnRenamed("product_id", "product_a").join(items.withColumnRenamed("product_id", "product_b"), "order_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders")))
+    counted = (pairs.join(each.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a")), "product_a")
+               .join(each.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b")), "product_b")
+               .crossJoin(F.broadcast(total)))
+    return counted.select("product_a", "product_b", "orders", (F.col("orders") / F.col("n_a")).alias("share_of_a"),
+                          (F.col("orders") / F.col("n_b")).alias("share_of_b"),
+                          (F.col("orders").cast("double") * F.col("all_orders") / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
 def cancellation_monthly(headers: DataFrame) -> DataFrame:
     """Per month: 'canceled' rows, all rows, and the percentage to 2 decimals."""
     canceled = F.count_if(F.col("status") == CANCELED)
@@ -255,3 +287,22 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, month ASC) AS I
 FROM ({DELIVERED_MONTHLY_SQL}) m
 ORDER BY revenue DESC NULLS LAST, month ASC LIMIT 3
 """
+
+COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM order_headers WHERE status = 'delivered'),
+f AS (SELECT customer_id, MIN(month) AS cohort FROM m GROUP BY customer_id),
+s AS (SELECT cohort, COUNT(*) AS cohort_size FROM f GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       COUNT(*) AS customers, cohort_size, 100.0 * COUNT(*) / cohort_size AS retention_pct
+FROM m JOIN f USING (customer_id) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, COUNT(*) AS n FROM i GROUP BY product_id),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders, orders / a.n AS share_of_a, orders / b.n AS share_of_b,
+       orders * (SELECT COUNT(DISTINCT order_id) FROM i) / (a.n * b.n) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n b ON b.product_id = product_b
+"""

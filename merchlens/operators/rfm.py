@@ -33,7 +33,7 @@ def parse_invoice_dates(invoices: DataFrame, strict: bool = False) -> DataFrame:
 
 def unparseable_dates(parsed: DataFrame) -> DataFrame:
     """One row: how many invoice lines have date text that could not be read."""
-    return parsed.agg(F.count_if(F.col("invoice_ts").isNull()).alias("unparseable_dates"))
+    return parsed.agg(F.count_if(F.col("invoice_ts").isNull() & F.col("invoice_date").isNotNull()).alias("unparseable_dates"))
 
 
 def rfm_features(parsed: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ ship_with_udfs(__name__)
 WINDOW = 30
 HORIZON = 7
 MODEL_NAME = "lstm"
+NAIVE_MODEL = "repeat_last_week"
 
 OUTPUT_SCHEMA = ("product_id BIGINT, origin_date DATE, split STRING, step INT, target_date DATE, "
                  "actual DOUBLE, prediction DOUBLE, model STRING")
@@ -137,25 +138,26 @@ def _forecaster(units: int, epochs: int, batch: int, lr: float, train_fraction:
         n_train = int(np.floor(m * train_fraction))
         scale = float(np.mean(values[:origins[n_train - 1] + 1])) if n_train > 0 else 1.0
         scale = scale if scale > 0 else 1.0
-        model = TinyLSTM(units, HORIZON, seed + pid % 100003)
         if n_train > 0:
+            model = TinyLSTM(units, HORIZON, seed + pid % 100003)
             model.fit(x[:n_train] / scale, y[:n_train] / scale, epochs, batch, lr, seed + pid % 100003)
-        rows = []
-        test_idx = np.arange(n_train, m)
-        if len(test_idx):
-            pred = model.predict(x[test_idx] / scale) * scale
-            for r, k in enumerate(test_idx):
-                i = origins[k]
-                for s in range(HORIZON):
-                    rows.append((pid, dates[i], "test", s + 1, dates[i + 1 + s], y[k, s], pred[r, s], MODEL_NAME))
-        latest = values[-WINDOW:][None, :]
-        fut = model.predict(latest / scale)[0] * scale
+            name = MODEL_NAME
+        else:
+            name = NAIVE_MODEL
+        tests = m - n_train
+        ends = np.append(origins[n_train:], n - 1)
+        inputs = np.concatenate([x[n_train:], values[-WINDOW:][None, :]])
+        # Without training samples the last week repeats; an untrained network knows nothing.
+        forecast = model.predict(inputs / scale) * scale if n_train > 0 else inputs[:, -HORIZON:]
+        steps = np.tile(np.arange(1, HORIZON + 1), tests + 1)
         last = pd.Timestamp(dates[-1])
-        for s in range(HORIZON):
-            rows.append((pid, dates[-1], "future", s + 1, (last + pd.Timedelta(days=s + 1)).date(),
-                         None, fut[s], MODEL_NAME))
-        return pd.DataFrame(rows, columns=["product_id", "origin_date", "split", "step", "target_date",
-                                           "actual", "prediction", "model"])
+        ahead = [(last + pd.Timedelta(days=s)).date() for s in range(1, HORIZON + 1)]
+        return pd.DataFrame({
+            "product_id": pid, "origin_date": np.repeat(dates[ends], HORIZON),
+            "split": np.repeat(["test"] * tests + ["future"], HORIZON), "step": steps,
+            "target_date": [*dates[(origins[n_train:, None] + np.arange(1, HORIZON + 1)).ravel()], *ahead],
+            "actual": np.append(y[n_train:].ravel(), np.full(HORIZON, np.nan)),
+            "prediction": forecast.ravel(), "model": name})
     return run
 
 

@@ -16,9 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from merchlens.session import materialize
+
 _POSITION_BITS = 33  # monotonically_increasing_id = partition index << 33 | position in partition
 
 
+def _sorted_positions(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted, with each row's partition ``_part`` and position ``_pos`` in it.
+
+    The result is materialised: counts per partition and the rows themselves must come from
+    one and the same sort, and Spark may split a sort it runs twice at different keys.
+    """
+    return materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+                       .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
+                       .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)).drop("_mid"))
+
+
 def ordinal_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "rank") -> DataFrame:
     """Attach a global 1..n rank in ``order`` (which should be a total order).
 
@@ -28,16 +41,13 @@ def ordinal_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "
     number of rows in all earlier partitions. The per-partition counts are one row per
     partition, so broadcasting them is bounded by the partition count, not the data.
     """
-    tagged = (df.orderBy(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
-              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)))
+    tagged = _sorted_positions(df, order)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1)
-            .drop("_mid", "_part", "_pos", "_offset"))
+            .drop("_part", "_pos", "_offset"))
 
 
 def _lerp(a: Column, b: Column, t: Column) -> Column:
@@ -122,7 +132,8 @@ def bin_score(value: Column, edges: Column, q: int = 5, reverse: bool = False,
     if reverse:
         score = (F.lit(q + 1) - score).cast("int")
     if duplicates == "raise":
-        score = F.when(edges_strictly_increasing(edges, q + 1), score).otherwise(
+        missing = F.exists(edges, lambda e: e.isNull()) | edges.isNull()
+        score = F.when(missing, F.raise_error(F.lit(f"quantile edges of {name} are missing")).cast("int")).when(edges_strictly_increasing(edges, q + 1), score).otherwise(
             F.raise_error(F.lit(f"quantile edges of {name} repeat; bins are not unique")).cast("int"))
     return score
 
@@ -257,10 +268,7 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
             F.percentile_approx("_v", F.array(*[F.lit(float(p)) for p in probs]), approx_accuracy)
             .alias("quantiles"))
     pairs = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    tagged = (pairs.orderBy(*keys, "_v")
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
-              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)))
+    tagged = _sorted_positions(pairs, [*keys, "_v"])
     totals = tagged.groupBy("_part").agg(F.sum("_w").alias("_pw"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", F.coalesce(F.sum("_pw").over(before), F.lit(0)).alias("_off"))

@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from merchlens.operators import anomaly as ops
-from merchlens.session import output_dir
+from merchlens.session import materialize, output_dir
 from merchlens.sources.sinks import write_csv, write_parquet
 from merchlens.sources.stored import read_stored, upsert_latest
 from merchlens.sources.schemas import KPI_DAILY
 from merchlens.sources.tables import read_table
 
 
-def current_table_path(spark: SparkSession, base_dir: str) -> str:
-    """Stored current-KPI table for one source folder (a stable name per source)."""
-    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return output_dir(spark, f"kpi_current/{tag}")
-
-
 def settle_restatements(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Upsert the KPI rows into the stored current table and return that table.
 
-    Re-running with the same rows is idempotent: the newest ``loaded_at`` per shop and
-    date wins, whichever run or batch brought it.
+    A table named by ``store`` carries on from earlier runs: the newest ``loaded_at`` per
+    shop and date wins, whichever run brought it. Without a name the table is a new one.
     """
-    store = store or current_table_path(spark, base_dir)
+    store = store or output_dir(spark, f"kpi_current/{uuid.uuid4().hex}")
     upsert_latest(spark, store, read_table(spark, base_dir, "kpi_daily"), list(ops.KPI_KEYS),
                   "loaded_at", KPI_DAILY)
     return read_stored(spark, store, KPI_DAILY)
@@ -80,3 +74,9 @@ def kpi_anomaly_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     scored = spark.read.parquet(f"{out}/scored")
     write_csv(ops.anomaly_days(scored), f"{out}/anomalies")
     return scored
+
+
+def anomaly_drivers(spark, base_dir):
+    """What drove each flagged revenue day: visits, orders per visit or revenue per order."""
+    current = materialize(load_current(spark, base_dir))
+    return ops.anomaly_drivers(current, ops.anomaly_days(ops.zscore_anomalies(current)))

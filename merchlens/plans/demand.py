@@ -115,3 +115,16 @@ def restock_lead_time(spark, base_dir):
     days = read_table(spark, base_dir, "product_days")
     features = materialize(ops.seasonal_features(days))
     return ops.days_of_cover(ops.demand_forecast(features, ops.fit_demand(features)), days)
+
+
+def promo_uplift(spark, base_dir):
+    """How much more each product sells on promotion days than on ordinary days around them."""
+    return ops.promo_uplift(read_table(spark, base_dir, "product_days"))
+
+
+def restock_lead_time_by_supplier(spark, base_dir):
+    """Per supplier: products that run out before new stock can arrive, and when to order next."""
+    days = read_table(spark, base_dir, "product_days")
+    features = materialize(ops.seasonal_features(days))
+    forecast = ops.demand_forecast(features, ops.fit_demand(features))
+    return ops.lead_time_by_supplier(forecast, days, read_table(spark, base_dir, "product_supply"))

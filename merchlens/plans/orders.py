@@ -110,3 +110,13 @@ def bi_export_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
             for name, schema in REPORT_SCHEMAS.items()}
     return ops.bi_insights(back["monthly_revenue"], back["state_sales"], back["retention"],
                            back["cancellation"])
+
+
+def cohort_retention(spark, base_dir):
+    """Monthly cohorts of first delivered orders and who comes back in later months."""
+    return ops.cohort_retention(read_table(spark, base_dir, "order_headers"))
+
+
+def bought_together(spark, base_dir):
+    """Products bought in the same order, and how much more often than chance."""
+    return ops.bought_together(read_table(spark, base_dir, "order_lines"))

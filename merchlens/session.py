@@ -74,20 +74,3 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
     return df.checkpoint(eager=True)
-
-
-def _megabytes(text: str) -> float:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return float(text[:-1]) * units[text[-1]]
-    return float(text) / (1024 * 1024)
-
-
-def task_memory_mb(spark: SparkSession) -> float:
-    """Heap available to one task: executor memory / executor cores (local: driver heap / slots)."""
-    sc = spark.sparkContext
-    conf = sc.getConf()
-    if sc.master.startswith("local"):
-        return _megabytes(conf.get("spark.driver.memory", "1g")) / max(1, sc.defaultParallelism)
-    return _megabytes(conf.get("spark.executor.memory", "1g")) / max(1, int(conf.get("spark.executor.cores", "1")))

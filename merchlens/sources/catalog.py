@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-_NON_WORD = re.compile(r"\W+")
-
 
-def view_name(name: str) -> str:
-    """Runs of non-word characters become '_', at most 63 characters, 'data' when empty."""
-    cleaned = _NON_WORD.sub("_", name).strip("_")[:63]
-    return cleaned or "data"
+def quoted(name: str) -> str:
+    """``name`` as a quoted identifier, for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def register_tables(spark: SparkSession, frames: dict[str, DataFrame]) -> list[str]:
-    """Register each frame as a temp view (a clash replaces the earlier view); returns the names."""
-    names = []
+    """Register each frame as a temp view under its own name; returns the names.
+
+    SQL text quotes names that are no plain words: ``SELECT * FROM `May sales.csv` ``. An
+    earlier view of the same name is replaced. Spark ignores case in names, so two names of
+    one call that differ only in case are an error, as is an empty name.
+    """
+    names = list(frames)
+    if "" in names or len({n.lower() for n in names}) < len(names):
+        raise ValueError(f"table names are empty or clash: {names}")
     for name, df in frames.items():
-        view = view_name(name)
-        df.createOrReplaceTempView(view)
-        names.append(view)
+        df.createOrReplaceTempView(quoted(name))
     return names
 
 
@@ -36,7 +36,7 @@ def run_sql(spark: SparkSession, query: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, name: str, limit: int | None = None, order_by=None) -> DataFrame:
     """A registered table, optionally ordered and limited (order first for a repeatable preview)."""
-    df = spark.table(name)
+    df = spark.table(quoted(name))
     if order_by:
         df = df.orderBy(*order_by)
     return df.limit(limit) if limit else df

@@ -15,6 +15,7 @@ INVOICES = ("invoice_no STRING, customer_id BIGINT, invoice_date STRING, quantit
             "unit_price DOUBLE, country STRING")
 PRODUCT_DAYS = ("date DATE, product_id BIGINT, demand BIGINT, inventory BIGINT, price DOUBLE, "
                 "promo BOOLEAN")
+PRODUCT_SUPPLY = "product_id BIGINT, supplier_id BIGINT, lead_time_days BIGINT"
 KPI_DAILY = ("shop_id BIGINT, date DATE, revenue DOUBLE, orders BIGINT, traffic BIGINT, "
              "loaded_at TIMESTAMP_NTZ")
 LISTINGS = ("date DATE, asin STRING, name STRING, bsr BIGINT, price DOUBLE, reviews BIGINT, "
@@ -28,6 +29,7 @@ TABLES = {
     "order_lines": ORDER_LINES,
     "invoices": INVOICES,
     "product_days": PRODUCT_DAYS,
+    "product_supply": PRODUCT_SUPPLY,
     "kpi_daily": KPI_DAILY,
     "listings": LISTINGS,
 }

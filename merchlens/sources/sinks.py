@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from merchlens.session import materialize
+
 # Quotes are doubled inside quoted fields (RFC 4180) and blanks are kept, so text with
 # commas, quotes, line breaks and surrounding blanks survives a round trip.
 CSV_OPTIONS = {
@@ -17,8 +19,11 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of UTF-8 CSV part files with a header, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as a folder of UTF-8 CSV part files with a header, replacing earlier output.
+
+    The rows are computed first; if that fails, the earlier output stays.
+    """
+    materialize(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -54,7 +59,8 @@ def export_csv(tables: dict[str, DataFrame], directory: str, parallelism: int =
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet. It is computed first, so a failure leaves earlier output as it is."""
+    materialize(df).write.mode("overwrite").parquet(path)
 
 
 def write_text_lines(lines: DataFrame, path: str, order_col: str = "line_no",

@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from merchlens.functions.dates import parse_datetime_strict, parse_datetime_text
 from merchlens.operators import anomaly, clustering, competitors, demand, explore, orders, rfm, sales, stockout
@@ -422,15 +423,60 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     assert [tuple(r) for r in back] == sorted(rows, key=lambda r: r[0])
 
 
-def test_view_names_are_sanitised(spark):
-    from merchlens.sources.catalog import register_tables, view_name
-    assert view_name("my file (1).csv") == "my_file_1_csv" and view_name("!!!") == "data"
-    assert len(view_name("x" * 100)) == 63
-    from merchlens.sources.catalog import list_tables, run_sql, scan_table
-    names = register_tables(spark, {"orders 2024.csv": spark.range(3)})
-    assert names == ["orders_2024_csv"] and "orders_2024_csv" in list_tables(spark)
-    assert [r.id for r in scan_table(spark, "orders_2024_csv", limit=2, order_by=["id"]).collect()] == [0, 1]
-    assert run_sql(spark, "SELECT SUM(id) AS s FROM orders_2024_csv").first().s == 3
+def test_tables_keep_their_names(spark):
+    from merchlens.sources.catalog import list_tables, quoted, register_tables, run_sql, scan_table
+    long = "x" * 63
+    names = ["orders 2024 (1).csv", long + "a", long + "b", "a`b"]
+    assert register_tables(spark, {n: spark.range(i + 1) for i, n in enumerate(names)}) == names
+    assert set(names) <= set(list_tables(spark))
+    assert [run_sql(spark, f"SELECT * FROM {quoted(n)}").count() for n in names] == [1, 2, 3, 4]
+    assert [r.id for r in scan_table(spark, long + "b", limit=2, order_by=["id"]).collect()] == [0, 1]
+    for clash in ({"a": spark.range(1), "A": spark.range(1)}, {"": spark.range(1)}):
+        with pytest.raises(ValueError):
+            register_tables(spark, clash)
+
+
+def test_ranks_hold_on_many_rows_with_other_columns(spark):
+    """Two sorts of the same rows may split differently; ranks must come from one."""
+    from merchlens.operators.windows import ordinal_rank
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        n = 1_500_000
+        rows = spark.range(n).select(((F.col("id") * 7919) % n).alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("a"),
+                                     F.repeat(F.lit("text "), 8).alias("b"))
+        ranked = ordinal_rank(rows, ["v"])
+        assert ranked.agg(F.count("*"), F.count_if(F.col("rank") != F.col("v") + 1)).first()[:] == (n, 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_short_histories_get_a_sensible_forecast(spark):
+    import datetime
+    from merchlens.operators.sequence import sequence_forecast
+    from merchlens.operators.stockout import forest_forecast
+    day = datetime.date(2024, 1, 1)
+    rows = [(p, day + datetime.timedelta(days=i), 50, 10) for p, n in ((1, 35), (2, 120)) for i in range(n)]
+    days = spark.createDataFrame(rows, "product_id BIGINT, date DATE, demand BIGINT, inventory BIGINT")
+    for forecast in (sequence_forecast(days, epochs=1), forest_forecast(days, trees=3)):
+        future = forecast.where("split = 'future' AND product_id = 1").collect()
+        assert len(future) == 7 and all(abs(r.prediction - 50) < 5 for r in future)
+
+
+def test_a_second_clustering_leaves_the_first_readable(spark, small_dir):
+    from merchlens.plans.clustering import kmeans_clusters
+    first = kmeans_clusters(spark, small_dir)
+    second = kmeans_clusters(spark, small_dir)
+    assert first.count() == second.count() > 0
+
+
+def test_a_failed_write_keeps_the_earlier_output(spark, scratch):
+    from merchlens.sources.sinks import write_parquet
+    write_parquet(spark.range(3), f"{scratch}/t")
+    with pytest.raises(Exception, match="stop here"):
+        write_parquet(spark.range(3).select(F.when(F.col("id") > 1, F.raise_error(F.lit("stop here"))).otherwise("x").alias("x")),
+                      f"{scratch}/t")
+    assert spark.read.parquet(f"{scratch}/t").count() == 3
 
 
 

@@ -42,6 +42,12 @@ CASES = {
     "purchase_frequency": (order_plans.purchase_frequency, orders.PURCHASE_FREQUENCY_SQL),
     "bi_insights": (order_plans.bi_insights, orders.BI_INSIGHTS_SQL),
     "peak_months": (order_plans.peak_months, orders.PEAK_MONTHS_SQL),
+    "cohort_retention": (order_plans.cohort_retention, orders.COHORT_RETENTION_SQL),
+    "bought_together": (order_plans.bought_together, orders.BOUGHT_TOGETHER_SQL),
+    "anomaly_drivers": (anomaly_plans.anomaly_drivers, anomaly.ANOMALY_DRIVERS_SQL),
+    "promo_uplift": (demand_plans.promo_uplift, demand.PROMO_UPLIFT_SQL),
+    "histogram_by_colour": (explore_plans.histogram_by_colour, explore.UNIT_PRICE_BY_COUNTRY_HISTOGRAM_SQL),
+    "value_counts_by_colour": (explore_plans.value_counts_by_colour, explore.COUNTRY_BY_STATE_COUNTS_SQL),
     "invoice_date_parse": (rfm_plans.invoice_date_parse, rfm.INVOICE_DATE_PARSE_SQL),
     "rfm_features": (rfm_plans.rfm_features, rfm.RFM_FEATURES_SQL),
     "rfm_scores": (rfm_plans.rfm_scores, rfm.RFM_SCORES_SQL),
