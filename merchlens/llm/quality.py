@@ -23,12 +23,12 @@ MAX_REPEAT_PERCENT = 30
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Candidate cutoffs of each rule, loosest first. They are fixed before any label is seen.
-RULES: dict[str, tuple[Column, tuple[float, ...]]] = {
-    "symbol_share": (F.col("n_symbols") / F.col("word_chars"), (0.5, 0.3, 0.2, 0.1, 0.05, 0.02)),
-    "dup_line_share": (F.col("n_dup_lines") / F.col("n_lines"), (0.9, 0.75, 0.6, 0.5, 0.4, 0.3)),
-    "repeat_share": (F.col("n_repeat_words") / F.col("n_words"), (0.25, 0.2, 0.15, 0.1, 0.05)),
-    "mean_word_chars": (F.col("word_chars") / F.col("n_words"), (20.0, 15.0, 12.0, 10.0, 8.0, 7.0)),
+# Measure and candidate cutoffs of each rule, loosest first. They are fixed before any label is seen.
+RULES: dict[str, tuple[str, tuple[float, ...]]] = {
+    "symbol_share": ("n_symbols / word_chars", (0.5, 0.3, 0.2, 0.1, 0.05, 0.02)),
+    "dup_line_share": ("n_dup_lines / n_lines", (0.9, 0.75, 0.6, 0.5, 0.4, 0.3)),
+    "repeat_share": ("n_repeat_words / n_words", (0.25, 0.2, 0.15, 0.1, 0.05)),
+    "mean_word_chars": ("word_chars / n_words", (20.0, 15.0, 12.0, 10.0, 8.0, 7.0)),
 }
 
 
@@ -116,7 +116,7 @@ def _judged(docs: DataFrame, labels: DataFrame, stratum_col: str, max_loss: floa
         "*", ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))).alias("base_failed"))
     scored = scored.select("*", *[
-        F.when(F.col("n_words") > 0, measure).otherwise(0.0).alias(rule) for rule, (measure, _) in RULES.items()])
+        F.when(F.col("n_words") > 0, F.expr(measure)).otherwise(0.0).alias(rule) for rule, (measure, _) in RULES.items()])
     scored = stored(scored.withColumn("stratum", F.coalesce("stratum", F.lit(""))), "quality-measures")
     cutoffs = stored(proven_cutoffs(scored, labels, max_loss, error), "quality-cutoffs")
     within = F.lit(True)
