@@ -12,6 +12,7 @@ import os
 import re
 import sqlite3
 import zipfile
+from datetime import datetime, timedelta
 from io import BytesIO
 from xml.etree import ElementTree
 
@@ -103,7 +104,38 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _cell_text(cell, shared: list[str]) -> str | None:
+# Built-in number formats that show a date or time.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[str]:
+    """The cell style indexes whose number format shows a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ElementTree.fromstring(z.read("xl/styles.xml"))
+    own = {int(f.get("numFmtId")): f.get("formatCode") or "" for f in root.iterfind("m:numFmts/m:numFmt", _NS)}
+
+    def shows_date(number: int) -> bool:
+        if number not in own:
+            return number in _DATE_FORMATS
+        # Quoted text, escaped characters, and colours or conditions in brackets are no date parts.
+        code = re.sub(r'"[^"]*"|\\.|_.|\*.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', "", own[number], flags=re.I)
+        return bool(re.search("[ymdhs]", re.sub("general", "", code, flags=re.I), re.I))
+    return {str(i) for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)) if shows_date(int(xf.get("numFmtId") or 0))}
+
+
+def _day_text(number: float, from_1904: bool) -> str:
+    """A day number as an ISO date, with the time to the millisecond if it has one.
+
+    Day numbers from 1900 count a 29 February 1900 that never was, so those before it start a day later.
+    """
+    start = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30 if number >= 60 else 31)
+    moment = start + timedelta(milliseconds=round(number * 86_400_000))
+    whole = moment.time() == datetime.min.time()
+    return moment.date().isoformat() if whole else moment.isoformat(sep=" ", timespec="milliseconds")
+
+
+def _cell_text(cell, shared: list[str], date_styles: set[str] = frozenset(), from_1904: bool = False) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
         return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
@@ -114,13 +146,16 @@ def _cell_text(cell, shared: list[str]) -> str | None:
         return shared[int(v.text)]
     if kind == "b":
         return "TRUE" if v.text == "1" else "FALSE"
+    if kind in (None, "n") and cell.get("s") in date_styles:
+        return _day_text(float(v.text), from_1904)
     return v.text
 
 
 def workbook_sheets(content: bytes):
     """Yield (sheet name, row number, cell texts) for every row of an .xlsx workbook.
 
-    Reads cell values only (no styles or formulas), with the standard library.
+    Reads cell values, with the standard library. Numbers in cells with a date format become
+    ISO dates, by the workbook's date system; other numbers stay as they are.
     """
     with zipfile.ZipFile(BytesIO(content)) as z:
         shared = []
@@ -129,6 +164,9 @@ def workbook_sheets(content: bytes):
             for si in root.findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
         wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        settings = wb.find("m:workbookPr", _NS)
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        date_styles = _date_styles(z)
         rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
         for sheet in wb.find("m:sheets", _NS).findall("m:sheet", _NS):
@@ -144,7 +182,7 @@ def workbook_sheets(content: bytes):
                     cells: dict[int, str | None] = {}
                     for c in row.findall("m:c", _NS):
                         letters = _CELL_REF.match(c.get("r")).group(1)
-                        cells[_column_index(letters)] = _cell_text(c, shared)
+                        cells[_column_index(letters)] = _cell_text(c, shared, date_styles, from_1904)
                     width = max(cells) + 1 if cells else 0
                     yield sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]
                     row.clear()

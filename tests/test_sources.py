@@ -71,3 +71,29 @@ def test_workbook_sheets_become_tables(spark, scratch):
     table = workbook_table(cells, "orders", "order_id BIGINT, quantity BIGINT, country STRING")
     got = sorted(tuple(r) for r in table.collect())
     assert got == [(7, 2, "Österreich", "shop.xlsx", "orders"), (8, 5, None, "shop.xlsx", "orders")]
+
+
+def test_date_cells_of_workbooks_read_as_dates():
+    """The workbook is made up here: one row of numbers, some in cells with a date format."""
+    import io
+    import zipfile
+
+    from merchlens.sources.files import workbook_sheets
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+    def cells(date1904):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as z:
+            z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{office}"><workbookPr date1904="{date1904}"/>'
+                       '<sheets><sheet name="s" sheetId="1" r:id="a"/></sheets></workbook>')
+            z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                       '<Relationship Id="a" Target="worksheets/sheet1.xml"/></Relationships>')
+            z.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}"><numFmts><numFmt numFmtId="170" formatCode="yyyy\\-mm\\-dd hh:mm:ss.000"/>'
+                       '<numFmt numFmtId="171" formatCode="[Red]0.00&quot; days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
+                       '<xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>')
+            z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData><row r="1"><c r="A1"><v>45292</v></c><c r="B1" s="1"><v>45292</v></c>'
+                       '<c r="C1" s="2"><v>45292.25000001157</v></c><c r="D1" s="3"><v>45292</v></c><c r="E1" s="1"><v>59</v></c></row></sheetData></worksheet>')
+        return [c for _, _, c in workbook_sheets(buffer.getvalue())][0]
+    assert cells(0) == ["45292", "2024-01-01", "2024-01-01 06:00:00.001", "45292", "1900-02-28"]
+    assert cells(1)[1] == "2028-01-02"
