@@ -4,7 +4,8 @@ Vectors are dealt into shards of a bounded size, each with a KD-tree: median spl
 small leaves, and for every node the tight box around its points. A box bounds the score of
 all points in it, so a query visits nodes best bound first and stops when no bound reaches
 its k-th score. Queries come in blocks. A first pass searches one shard per block; the k-th
-scores found there start the search of all shards.
+scores found there start the search of all shards. There each task gets one tree and one
+lot of blocks at a time.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from merchlens.llm.common import stored
 SHARD_ROWS = 8192
 BLOCK_ROWS = 512
 LEAF_ROWS = 256
+LOT_BLOCKS = 16  # so many blocks are about as large as a tree
 TREE = "dims int, shard int, ids binary, points binary, spans binary, lows binary, highs binary"
 BLOCK = "dims int, block int, query_ids binary, queries binary"
 
@@ -154,6 +156,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
     home = queries.withColumn("shard", F.pmod("block", F.lit(shards))).withColumn("floors", F.lit(None).cast("binary"))
     first = _searched(home.join(trees, ["dims", "shard"]).repartition(blocks), k)
     started = stored(_floors(first, queries, k), "started-blocks")
-    found = _searched(started.join(trees, "dims").repartition(shards * blocks), k)
+    lots = math.ceil(blocks / LOT_BLOCKS)
+    asking = started.select("*", F.pmod("block", F.lit(lots)).alias("lot"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    asked_trees = trees.select("*", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))).alias("lot"))
+    pair = ["dims", "shard", "lot"]
+    # A given number of partitions, as few bytes make much work here.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = _searched(asking.repartition(tasks, *pair).join(asked_trees, pair), k)
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("block", "place", "query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
