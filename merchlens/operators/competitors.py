@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchlens.functions.columns import percent, round_half_even
+from merchlens.session import materialize
 
 LISTING_COLUMNS = ["date", "asin", "name", "bsr", "price", "reviews", "rating"]
 
@@ -130,6 +131,51 @@ def price_war_signals(listings: DataFrame, cut: float = 0.05) -> DataFrame:
             .orderBy("asin", "date"))
 
 
+def name_words(name: Column) -> Column:
+    """The distinct words of a name: its runs of letters of any script, in lower case."""
+    runs = F.regexp_extract_all(name, F.lit(r"\p{L}+"), F.lit(0))
+    return F.array_distinct(F.transform(runs, lambda w: F.lower(w)))
+
+
+def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of distinct word sets (``words``) whose common words are at least half of all their words.
+
+    Such sets share a word among the rarer half of each (and one more), so only these words
+    are joined on. Very frequent words are thereby hardly ever looked up.
+    """
+    sides = [side.select("words").distinct().where(F.size("words") > 0) for side in (left, right)]
+    single = [side.select("words", F.explode("words").alias("word")) for side in sides]
+    counts = single[0].union(single[1]).groupBy("word").agg(F.count("*").alias("n"))
+
+    def rare(words: DataFrame, name: str) -> DataFrame:
+        ordered = words.join(counts, "word").groupBy("words").agg(F.sort_array(F.collect_list(F.struct("n", "word"))).alias("o"))
+        half = F.slice("o.word", F.lit(1), F.floor(F.size("o") / 2).cast("int") + 1)
+        return ordered.select(F.col("words").alias(name), F.explode(half).alias("word"))
+
+    common = F.size(F.array_intersect("left_words", "right_words"))
+    total = F.size("left_words") + F.size("right_words") - common
+    return (rare(single[0], "left_words").join(rare(single[1], "right_words"), "word")
+            .where(2 * common >= total).select("left_words", "right_words").distinct())
+
+
+def matched_listings(catalog: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """product_id, asin and market price of every priced listing with a name similar to the product's."""
+    products = materialize(catalog.select("product_id", F.array_sort(name_words(F.col("name"))).alias("words")))
+    listings = materialize(endpoints.where("last_price IS NOT NULL").select(
+        "asin", F.col("last_price").alias("market_price"), F.array_sort(name_words(F.col("last_name"))).alias("words")))
+    pairs = similar_names(products, listings)
+    return (products.join(pairs, F.col("words") == F.col("left_words")).select("product_id", "right_words")
+            .join(listings, F.col("words") == F.col("right_words")).select("product_id", "asin", "market_price"))
+
+
+def price_benchmark(catalog: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each catalog price against the median price of the similar listings."""
+    market = matches.groupBy("product_id").agg(F.count("*").alias("similar_listings"), F.median("market_price").alias("market_price"))
+    gap = percent(F.col("price") - F.col("market_price"), F.when(F.col("market_price") != 0, F.col("market_price")))
+    return catalog.select("product_id", "price").join(market, "product_id", "left").select(
+        "product_id", "price", F.coalesce("similar_listings", F.lit(0)).alias("similar_listings"), "market_price", gap.alias("gap_pct"))
+
+
 # The same results stated in SQL (DuckDB dialect) over views named after the tables;
 # the tests compare the two.
 _D = "(SELECT DISTINCT date, asin, name, bsr, price, reviews, rating FROM listings)"
@@ -196,3 +242,16 @@ FROM (SELECT *, LAG(price) OVER (PARTITION BY asin ORDER BY date) AS prev_price
 WHERE price IS NOT NULL AND prev_price IS NOT NULL AND price < 0.95 * prev_price
 ORDER BY asin, date
 """
+
+PRICE_BENCHMARK_SQL = f"""
+WITH p AS (SELECT product_id, price, list_distinct(list_transform(regexp_extract_all(name, '\\p{{L}}+'), lambda w: lower(w))) AS w
+           FROM product_catalog),
+l AS (SELECT asin, last_price, list_distinct(list_transform(regexp_extract_all(last_name, '\\p{{L}}+'), lambda w: lower(w))) AS w
+      FROM ({LISTING_ENDPOINTS_SQL}) WHERE last_price IS NOT NULL),
+m AS (SELECT product_id, COUNT(*) AS n, median(last_price) AS market FROM p, l
+      WHERE len(list_intersect(p.w, l.w)) > 0
+        AND 3 * len(list_intersect(p.w, l.w)) >= len(p.w) + len(l.w) GROUP BY 1)
+SELECT p.product_id, price, COALESCE(n, 0) AS similar_listings, market AS market_price,
+       100.0::DOUBLE * (price - market) / NULLIF(market, 0) AS gap_pct
+FROM p LEFT JOIN m ON p.product_id = m.product_id
+"""

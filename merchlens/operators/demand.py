@@ -171,6 +171,35 @@ def demand_forecast(features: DataFrame, model: DataFrame, key: str = "product_i
                         t.alias("t"), pred.alias("predicted"))
 
 
+def backtest_origins(features: DataFrame, key: str = "product_id", value: str = "demand",
+                     least_rows: int = 365, horizon: int = HOLDOUT) -> DataFrame:
+    """The error of the seasonal fit and of repeating last week, from every month end of each series.
+
+    An origin is a series' last row in a calendar month with ``least_rows`` rows up to it and
+    ``horizon`` rows after it. The fit there uses all rows up to the origin and no later one.
+    A task holds one series at a time, which the calendar bounds.
+    """
+    def backtest(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("t")
+        dates = pd.to_datetime(series["date"])
+        month = (dates.dt.year * 12 + dates.dt.month).to_numpy()
+        regressors = np.column_stack([np.ones(len(series)), series[list(SEASONAL)].to_numpy(float)])
+        actual = series[value].to_numpy(float)
+        found = []
+        for end in range(least_rows, len(series) - horizon + 1):  # rows before ``end`` are known
+            if month[end - 1] == month[end]:
+                continue
+            known = ~np.isnan(actual[:end])
+            fit = np.linalg.lstsq(regressors[:end][known], actual[:end][known], rcond=1e-10)[0]
+            ahead = actual[end:end + horizon]
+            errors = [np.abs(ahead - guess) for guess in (regressors[end:end + horizon] @ fit, actual[end - horizon:end])]
+            found.append((series[key].iat[0], series["date"].iat[end - 1], end, *[round(float(e.mean()), 6) for e in errors]))
+        return pd.DataFrame(found, columns=[key, "origin_date", "n_train", "fit_mae", "naive_mae"])
+
+    return features.groupBy(key).applyInPandas(
+        backtest, f"{key} BIGINT, origin_date DATE, n_train BIGINT, fit_mae DOUBLE, naive_mae DOUBLE")
+
+
 def latest_inventory(days: DataFrame, key: str = "product_id") -> DataFrame:
     """Inventory on each series' last date (NULL if NULL there)."""
     return days.distinct().groupBy(key).agg(F.max_by("inventory", "date").alias("inventory"))

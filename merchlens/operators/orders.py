@@ -198,6 +198,47 @@ def peak_months(monthly: DataFrame, n: int = 3) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "month", "revenue", "orders")
 
 
+STATUSES = ("delivered", "canceled", "shipped", "processing")
+CLEAN_ITEM_COLUMNS = ["item_id", "order_id", "customer_id", "order_date", "status", "delivery_date",
+                      "product_id", "price", "freight"]
+
+
+def judged_orders(headers: DataFrame) -> DataFrame:
+    """Every order once, its status cleaned, with ``reasons``: why it can't be right (none: it can)."""
+    status = F.lower(F.regexp_replace("status", r"(?U)^\s+|\s+$", ""))
+    orders = headers.distinct().withColumn("status", F.when(status == "cancelled", CANCELED).otherwise(status))
+    return orders.withColumn("reasons", F.array_compact(F.array(
+        F.when(~F.coalesce(F.col("status").isin(*STATUSES), F.lit(False)), "unknown status"),
+        F.when(F.col("delivery_date") < F.col("order_date"), "delivered before ordered"))))
+
+
+def judged_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every item once with its order of ``judged_orders``, and with ``reasons`` like these."""
+    orders = orders.select("order_id", "customer_id", "order_date", "status", "delivery_date",
+                           F.col("reasons").alias("order_reasons"))
+    price = F.col("price")
+    finite = price.isNotNull() & ~F.isnan(price) & (F.abs(price) < float("inf"))
+    reasons = F.array_compact(F.array(
+        F.when(F.col("order_reasons").isNull(), "unknown order"),
+        F.when(F.size("order_reasons") > 0, "bad order"),
+        F.when(~finite, "price is no number"),
+        F.when(price < 0, "negative price")))
+    return (lines.distinct().join(orders, "order_id", "left")
+            .select(*CLEAN_ITEM_COLUMNS, reasons.alias("reasons")))
+
+
+def cleaning_report(tables: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Rows read, repeated, clean and quarantined per table, from its (raw, judged) rows."""
+    report = None
+    for name, (raw, judged) in tables.items():
+        counts = judged.agg(F.count("*").alias("once"), F.count_if(F.size("reasons") > 0).alias("quarantined"))
+        row = raw.agg(F.count("*").alias("read")).crossJoin(counts).select(
+            F.lit(name).alias("table"), "read", (F.col("read") - F.col("once")).alias("repeated"),
+            (F.col("once") - F.col("quarantined")).alias("clean"), "quarantined")
+        report = row if report is None else report.union(row)
+    return report
+
+
 # The same results stated in SQL (DuckDB dialect) over views named after the tables;
 # the tests compare the two.
 _DELIVERED_ITEMS = """
@@ -306,3 +347,12 @@ SELECT product_a, product_b, orders, orders / a.n AS share_of_a, orders / b.n AS
        orders * (SELECT COUNT(DISTINCT order_id) FROM i) / (a.n * b.n) AS lift
 FROM p JOIN n a ON a.product_id = product_a JOIN n b ON b.product_id = product_b
 """
+
+ORDER_CLEANING_SQL = """
+WITH h AS (SELECT DISTINCT order_id, customer_id, order_date, delivery_date,
+                  replace(lower(trim(status, E' \\t\\n\\r')), 'cancelled', 'canceled') AS status FROM order_headers)
+SELECT i.item_id, i.order_id, h.customer_id, h.order_date, h.status, h.delivery_date, i.product_id, i.price, i.freight
+FROM (SELECT DISTINCT * FROM order_lines) i JOIN h ON i.order_id = h.order_id
+WHERE h.status IN ('delivered', 'canceled', 'shipped', 'processing')
+  AND (h.delivery_date IS NULL OR h.delivery_date >= h.order_date) AND isfinite(i.price) AND i.price >= 0
+"""

@@ -9,12 +9,12 @@ in one task (see ``windows.exact_quantiles``); only the edges are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchlens.functions.columns import exact_money_sum, percent, round_half_even
+from merchlens.functions.columns import MONEY_DECIMAL, exact_money_sum, percent, round_half_even
 from merchlens.functions.dates import parse_datetime_strict, parse_datetime_text
-from merchlens.operators.windows import bin_score, quantile_edges, rank_score
+from merchlens.operators.windows import bin_score, grouped_quantiles, ordinal_rank, quantile_edges, rank_score
 from merchlens.session import materialize
 
 SEGMENTS = ("Champions", "Loyal", "Hibernating", "At Risk", "New", "Potential")
@@ -186,6 +186,61 @@ def approx_monthly_buyers(parsed: DataFrame, relative_sd: float = 0.01,
             .orderBy("month"))
 
 
+def quarterly_segments(parsed: DataFrame) -> DataFrame:
+    """Every customer's segment at the end of each calendar quarter that holds a dated line.
+
+    Each quarter scores all customers so far on their lines so far. A line is added up once,
+    in its own quarter; running totals per customer, as many rows as there are quarters,
+    carry it on. Edges and ranks are found for all quarters in one sort each. Repeated
+    edges are no error: a value's bin is 1 + the number of inner edges below it.
+    """
+    start = F.date_trunc("quarter", "invoice_ts").cast("timestamp_ntz").alias("quarter")
+    lines = parsed.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull()).select(
+        "customer_id", "invoice_no", "invoice_ts", start,
+        (F.col("quantity").cast("decimal(18,0)") * F.col("unit_price").cast(MONEY_DECIMAL)).alias("amount"))
+    # An invoice counts in the quarter of its first line.
+    invoices = lines.groupBy("customer_id", "invoice_no", "quarter").agg(
+        F.max("invoice_ts").alias("last"), F.sum("amount").cast("decimal(38,8)").alias("amount"))
+    first = F.row_number().over(Window.partitionBy("customer_id", "invoice_no").orderBy("quarter")) == 1
+    gained = materialize(invoices.withColumn("first", first).groupBy("customer_id", "quarter").agg(
+        F.max("last").alias("last"), F.sum("amount").cast("decimal(38,8)").alias("amount"), F.count_if("first").alias("invoices")))
+    quarters = gained.agg(F.sort_array(F.collect_set("quarter")).alias("quarters"))  # bounded by the calendar
+    since = gained.groupBy("customer_id").agg(F.min("quarter").alias("since")).crossJoin(F.broadcast(quarters))
+    spells = since.select("customer_id", F.explode(F.filter("quarters", lambda q: q >= F.col("since"))).alias("quarter"))
+    so_far = Window.partitionBy("customer_id").orderBy("quarter").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("quarter") + F.expr("INTERVAL 3 MONTH")
+    scored = spells.join(gained, ["customer_id", "quarter"], "left").select(
+        "customer_id", "quarter", F.max("last").over(so_far).alias("last"), end.alias("end"),
+        F.sum("invoices").over(so_far).alias("frequency"), F.sum("amount").over(so_far).cast("double").alias("monetary"))
+    scored = materialize(scored.withColumn("recency", F.expr("timestampdiff(DAY, last, end)").cast("long")).drop("last", "end"))
+
+    edges = [i / 5 for i in range(6)]
+    r_edges = grouped_quantiles(scored, ["quarter"], "recency", edges).select("quarter", F.col("quantiles").alias("r_edges"))
+    m_edges = grouped_quantiles(scored, ["quarter"], "monetary", edges).select("quarter", F.col("quantiles").alias("m_edges"))
+    ranked = ordinal_rank(scored, ["quarter", "frequency", "customer_id"], "rank")
+    sizes = scored.groupBy("quarter").agg(F.count("*").alias("n"))
+    earlier = Window.orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)  # one row per quarter
+    sizes = sizes.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    per_quarter = sizes.join(r_edges, "quarter", "left").join(m_edges, "quarter", "left")
+    place = F.col("rank") - F.col("before") - 1
+    f_score = F.greatest(F.lit(1), F.ceil(F.try_divide(5 * place, F.col("n") - 1))).cast("int")
+    return (ranked.join(F.broadcast(per_quarter), "quarter")
+            .withColumn("r_score", bin_score(F.col("recency"), F.col("r_edges"), 5, True, "allow"))
+            .withColumn("f_score", f_score)
+            .withColumn("m_score", bin_score(F.col("monetary"), F.col("m_edges"), 5, False, "allow"))
+            .select(F.concat_ws("-Q", F.year("quarter"), F.quarter("quarter")).alias("quarter"), "customer_id", "recency",
+                    "frequency", "monetary", "r_score", "f_score", "m_score",
+                    segment_label("r_score", "f_score", "m_score").alias("segment")))
+
+
+def segment_migration(segments: DataFrame) -> DataFrame:
+    """How many customers moved from one segment to another, or stayed, up to each quarter's end."""
+    before = F.lag("segment").over(Window.partitionBy("customer_id").orderBy("quarter"))
+    return (segments.select("quarter", F.coalesce(before, F.lit("none")).alias("from_segment"), F.col("segment").alias("to_segment"))
+            .groupBy("quarter", "from_segment", "to_segment").agg(F.count("*").alias("customers"))
+            .orderBy("quarter", "from_segment", "to_segment"))
+
+
 # The same results stated in SQL (DuckDB dialect) over views named after the tables;
 # the tests compare the two.
 INVOICE_DATE_PARSE_SQL = r"""
@@ -278,3 +333,28 @@ FROM s
 """
 
 RFM_SEGMENTATION_JOB_SQL = RFM_SEGMENTS_SQL
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH l AS (SELECT *, date_trunc('quarter', invoice_ts) AS q FROM ({INVOICE_DATE_PARSE_SQL})
+           WHERE customer_id IS NOT NULL AND invoice_ts IS NOT NULL),
+f AS (SELECT q.q, l.customer_id,
+             CAST(floor((epoch(q.q + INTERVAL 3 MONTH) - epoch(MAX(l.invoice_ts))) / 86400) AS BIGINT) AS recency,
+             COUNT(DISTINCT invoice_no) AS frequency,
+             CAST(SUM(CAST(quantity AS DECIMAL(18,0)) * CAST(unit_price AS DECIMAL(18,8))) AS DOUBLE) AS monetary
+      FROM (SELECT DISTINCT q FROM l) q JOIN l ON l.q <= q.q GROUP BY 1, 2),
+e AS (SELECT q, quantile_cont(recency, [0.2, 0.4, 0.6, 0.8]) AS re, quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS me
+      FROM f GROUP BY q),
+k AS (SELECT f.*, ROW_NUMBER() OVER (PARTITION BY q ORDER BY frequency, customer_id) AS rk, COUNT(*) OVER (PARTITION BY q) AS n FROM f),
+s AS (SELECT k.q, customer_id,
+             5 - (recency > re[1])::INT - (recency > re[2])::INT - (recency > re[3])::INT - (recency > re[4])::INT AS r,
+             CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, ceil(5.0 * (rk - 1) / (n - 1))) END AS f,
+             1 + (monetary > me[1])::INT + (monetary > me[2])::INT + (monetary > me[3])::INT + (monetary > me[4])::INT AS m
+      FROM k JOIN e ON k.q = e.q),
+g AS (SELECT q, customer_id,
+             CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'Champions' WHEN r >= 3 AND f >= 3 AND m >= 3 THEN 'Loyal'
+                  WHEN r <= 2 AND f <= 2 THEN 'Hibernating' WHEN r <= 2 THEN 'At Risk' WHEN r >= 4 THEN 'New'
+                  ELSE 'Potential' END AS segment FROM s),
+m AS (SELECT q, segment, COALESCE(LAG(segment) OVER (PARTITION BY customer_id ORDER BY q), 'none') AS before FROM g)
+SELECT year(q) || '-Q' || quarter(q) AS quarter, before AS from_segment, segment AS to_segment, COUNT(*) AS customers
+FROM m GROUP BY ALL ORDER BY ALL
+"""

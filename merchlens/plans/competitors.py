@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from merchlens.operators import competitors as ops
 from merchlens.session import output_dir
-from merchlens.sources.sinks import export_csv, read_csv_folder
+from merchlens.sources.sinks import export_csv, read_csv_folder, write_parquet
 from merchlens.sources.tables import read_table
 
 
@@ -65,3 +65,15 @@ def competitor_report_job(spark: SparkSession, base_dir: str, out_dir: str | Non
                            "asin STRING, name STRING, bsr BIGINT, price DOUBLE, price_change_pct DOUBLE, "
                            "reviews BIGINT, review_growth_pct DOUBLE, mean_rating DOUBLE, share_pct DOUBLE"
                            ).orderBy("bsr", "asin")
+
+
+def price_benchmark_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole price comparison: catalog products matched by name to marketplace listings.
+
+    Writes the matched pairs and the comparison; returns the comparison as written.
+    """
+    out = out_dir or output_dir(spark, "price_benchmark")
+    catalog = read_table(spark, base_dir, "product_catalog")
+    write_parquet(ops.matched_listings(catalog, ops.listing_endpoints(_l(spark, base_dir))), f"{out}/matches")
+    write_parquet(ops.price_benchmark(catalog, spark.read.parquet(f"{out}/matches")), f"{out}/prices")
+    return spark.read.parquet(f"{out}/prices")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from merchlens.operators import demand as ops
 from merchlens.session import materialize, output_dir
-from merchlens.sources.sinks import write_csv, write_text_lines
+from merchlens.sources.sinks import write_csv, write_parquet, write_text_lines
 from merchlens.sources.tables import read_table
 
 PLAN_COLUMNS = ["product_id", "mape", "inventory", "expected_demand", "reorder", "reorder_qty"]
@@ -128,3 +128,16 @@ def restock_lead_time_by_supplier(spark, base_dir):
     features = materialize(ops.seasonal_features(days))
     forecast = ops.demand_forecast(features, ops.fit_demand(features))
     return ops.lead_time_by_supplier(forecast, days, read_table(spark, base_dir, "product_supply"))
+
+
+def forecast_backtest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole forecast backtest: the seasonal model refitted at every month end, against repeating last week.
+
+    Writes the errors of every origin and their means per product; returns the former.
+    """
+    out = out_dir or output_dir(spark, "forecast_backtest")
+    write_parquet(ops.backtest_origins(ops.seasonal_features(read_table(spark, base_dir, "product_days"))), f"{out}/origins")
+    origins = spark.read.parquet(f"{out}/origins")
+    write_csv(origins.groupBy("product_id").agg(F.count("*").alias("origins"), F.avg("fit_mae").alias("fit_mae"),
+                                                F.avg("naive_mae").alias("naive_mae")), f"{out}/products")
+    return origins

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchlens.operators import orders as ops
-from merchlens.session import output_dir
-from merchlens.sources.sinks import export_csv, read_csv_folder
+from merchlens.session import materialize, output_dir
+from merchlens.sources.sinks import export_csv, read_csv_folder, run_concurrently, write_csv, write_parquet
 from merchlens.sources.tables import read_table
 
 
@@ -120,3 +121,22 @@ def cohort_retention(spark, base_dir):
 def bought_together(spark, base_dir):
     """Products bought in the same order, and how much more often than chance."""
     return ops.bought_together(read_table(spark, base_dir, "order_lines"))
+
+
+def order_cleaning_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole cleaning run of the fulfilment exports: one item table that can be trusted.
+
+    Writes the clean items, the orders and items set aside with all their reasons, and the
+    numbers of rows read, repeated, clean and quarantined; returns the clean items as written.
+    """
+    out = out_dir or output_dir(spark, "order_cleaning")
+    headers, lines = _t(spark, base_dir, "order_headers", "order_lines")
+    orders = materialize(ops.judged_orders(headers))
+    items = materialize(ops.judged_items(lines, orders))
+    bad = F.size("reasons") > 0
+    run_concurrently([
+        lambda: write_parquet(items.where(~bad).select(*ops.CLEAN_ITEM_COLUMNS), f"{out}/items"),
+        lambda: write_parquet(orders.where(bad), f"{out}/bad_orders"),
+        lambda: write_parquet(items.where(bad).select(*lines.columns, "reasons"), f"{out}/bad_items"),
+        lambda: write_csv(ops.cleaning_report({"orders": (headers, orders), "items": (lines, items)}), f"{out}/report")])
+    return spark.read.parquet(f"{out}/items")

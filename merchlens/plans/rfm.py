@@ -99,3 +99,13 @@ def rfm_segmentation_job(spark: SparkSession, base_dir: str, out_dir: str | None
     run_concurrently([lambda: write_csv(ops.unparseable_dates(parsed), f"{out}/date_quality"),
                       lambda: write_csv(ops.segment_summary(customers), f"{out}/segment_summary")])
     return customers
+
+
+def segment_migration_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole segment history: customers scored at every quarter's end, and how they moved between segments.
+
+    Writes each customer's segment per quarter; returns the numbers of moves.
+    """
+    out = out_dir or output_dir(spark, "segment_migration")
+    write_parquet(ops.quarterly_segments(load_parsed_invoices(spark, base_dir)), f"{out}/segments")
+    return ops.segment_migration(spark.read.parquet(f"{out}/segments"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from merchlens.sources.sinks import CSV_OPTIONS
+from merchlens.sources.sinks import CSV_OPTIONS, has_line_breaks
 from merchlens.functions.shipping import ship_with_udfs
 
 # Code run by Python workers ships with the UDFs that use it.
@@ -29,15 +29,18 @@ ship_with_udfs(__name__)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None,
-             multi_line: bool = True) -> DataFrame:
+             multi_line: bool | None = None) -> DataFrame:
     """A CSV file (or folder) with a header row; types inferred unless ``schema`` is given.
 
-    Quoted fields may hold commas, doubled quotes and line breaks (``multi_line``, which
-    stops Spark from splitting a file, so keep it off for huge single files without
-    embedded line breaks). Leading and trailing blanks are kept. Inferred 32-bit
-    integer columns are widened to BIGINT, the type ids and counts use everywhere else.
+    Quoted fields may hold commas, doubled quotes and line breaks. One task reads each whole
+    file if there are line breaks in fields (``multi_line``; found out by a pass over the
+    lines unless given); otherwise large files are split. Leading and trailing blanks are
+    kept. Inferred 32-bit integer columns are widened to BIGINT, the type ids and counts
+    use everywhere else.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    if multi_line is None:
+        multi_line = has_line_breaks(spark, path)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     if schema:
         return reader.schema(schema).csv(path)
     df = reader.option("inferSchema", "true").csv(path)

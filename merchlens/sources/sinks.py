@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchlens.session import materialize
 
@@ -26,9 +27,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     materialize(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any field of the CSV files at ``path`` holds a line break.
+
+    Quotes come in pairs, so the first line of such a record, and no line of a file without
+    one, has an odd number of them. Spark must read files with such fields whole; it splits
+    all others over tasks.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_folder(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a folder written by ``write_csv``; with no schema, types are inferred."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", has_line_breaks(spark, path))
     if schema:
         reader = reader.schema(schema)
     else:

@@ -9,10 +9,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from merchlens.operators import anomaly, clustering, competitors, demand, explore, orders, rfm, sales, stockout
+from merchlens.operators import anomaly, clustering, competitors, customers, demand, explore, orders, rfm, sales, stockout
 from merchlens.plans import anomaly as anomaly_plans
 from merchlens.plans import clustering as clustering_plans
 from merchlens.plans import competitors as competitor_plans
+from merchlens.plans import customers as customer_plans
 from merchlens.plans import demand as demand_plans
 from merchlens.plans import explore as explore_plans
 from merchlens.plans import orders as order_plans
@@ -43,6 +44,10 @@ CASES = {
     "bi_insights": (order_plans.bi_insights, orders.BI_INSIGHTS_SQL),
     "peak_months": (order_plans.peak_months, orders.PEAK_MONTHS_SQL),
     "cohort_retention": (order_plans.cohort_retention, orders.COHORT_RETENTION_SQL),
+    "order_cleaning_job": (order_plans.order_cleaning_job, orders.ORDER_CLEANING_SQL),
+    "customer_360_job": (customer_plans.customer_360_job, customers.CUSTOMER_VIEW_SQL),
+    "segment_migration_job": (rfm_plans.segment_migration_job, rfm.SEGMENT_MIGRATION_SQL),
+    "price_benchmark_job": (competitor_plans.price_benchmark_job, competitors.PRICE_BENCHMARK_SQL),
     "bought_together": (order_plans.bought_together, orders.BOUGHT_TOGETHER_SQL),
     "anomaly_drivers": (anomaly_plans.anomaly_drivers, anomaly.ANOMALY_DRIVERS_SQL),
     "promo_uplift": (demand_plans.promo_uplift, demand.PROMO_UPLIFT_SQL),

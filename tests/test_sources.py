@@ -10,6 +10,19 @@ import sqlite3
 from merchlens.sources.files import read_csv, read_sqlite_files
 
 
+def test_large_csv_without_line_breaks_is_split(spark, scratch):
+    path = os.path.join(scratch, "large.csv")
+    spark.range(200_000).selectExpr("id", "concat('a, ', id) AS label").coalesce(1).write.options(header=True).csv(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500k")
+    try:
+        df = read_csv(spark, path)
+        assert df.rdd.getNumPartitions() > 4
+        assert df.where("label = concat('a, ', id)").count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_upload_infers_types_and_keeps_text(spark, scratch):
     path = os.path.join(scratch, "upload.csv")
     # Made-up upload rows: quotes, commas, a line break, padding, non-ASCII text, an empty field.
