@@ -61,40 +61,34 @@ def _solve_moments(p: int):
 
     def solve(batches):
         for b in batches:
-            out = {"key": b["key"].to_numpy(), "n_train": b["n_train"].to_numpy()}
-            coef = np.full((len(b), p + 1), np.nan)
-            for r in range(len(b)):
-                n = float(b["n_train"].iat[r])
-                mx = np.array([b[f"m{i}"].iat[r] for i in range(p)], dtype=float)
-                my = float(b["my"].iat[r])
-                cxx = np.empty((p, p))
-                for i in range(p):
-                    for j in range(i, p):
-                        cxx[i, j] = cxx[j, i] = b[f"c{i}_{j}"].iat[r]
-                cxy = np.array([b[f"cy{i}"].iat[r] for i in range(p)], dtype=float)
-                scale = np.sqrt(np.clip(np.diag(cxx), 0.0, None))
-                ok = scale > 0
-                full_rank = False
-                if ok.all():
-                    a = cxx / np.outer(scale, scale)
-                    w = np.linalg.eigvalsh(a)
-                    full_rank = w.min() > 1e-12 * max(w.max(), 1.0)
-                if full_rank:
-                    beta = np.linalg.solve(cxx / np.outer(scale, scale), cxy / scale) / scale
-                    coef[r, 0] = my - beta @ mx
-                    coef[r, 1:] = beta
-                else:
-                    # Minimum-norm least squares over (intercept, slopes): pinv(X'X) X'y,
-                    # with X'X and X'y rebuilt from the means and covariances.
-                    xtx = np.empty((p + 1, p + 1))
-                    xtx[0, 0] = 1.0
-                    xtx[0, 1:] = xtx[1:, 0] = mx
-                    xtx[1:, 1:] = cxx + np.outer(mx, mx)
-                    xty = np.concatenate([[my], cxy + mx * my])
-                    coef[r] = np.linalg.pinv(n * xtx, rcond=1e-10, hermitian=True) @ (n * xty)
-            for i in range(p + 1):
-                out[f"beta{i}"] = coef[:, i]
-            yield pd.DataFrame(out)
+            def columns(names, b=b):
+                return np.column_stack([b[name].to_numpy(float) for name in names])
+
+            n, my = b["n_train"].to_numpy(float)[:, None], b["my"].to_numpy(float)
+            mx, cxy = columns([f"m{i}" for i in range(p)]), columns([f"cy{i}" for i in range(p)])
+            cxx = np.empty((len(b), p, p))
+            for i in range(p):
+                for j in range(i, p):
+                    cxx[:, i, j] = cxx[:, j, i] = b[f"c{i}_{j}"].to_numpy(float)
+            scale = np.sqrt(np.clip(np.diagonal(cxx, axis1=1, axis2=2), 0.0, None))
+            varies = (scale > 0).all(axis=1)
+            scale = np.where(scale > 0, scale, 1.0)
+            scaled = cxx / (scale[:, :, None] * scale[:, None, :])
+            w = np.linalg.eigvalsh(scaled)
+            full = varies & (w.min(axis=1) > 1e-12 * np.maximum(w.max(axis=1), 1.0))
+            coef = np.empty((len(b), p + 1))
+            slopes = np.linalg.solve(scaled[full], (cxy / scale)[full, :, None])[..., 0] / scale[full]
+            coef[full, 0] = my[full] - (slopes * mx[full]).sum(axis=1)
+            coef[full, 1:] = slopes
+            # Minimum-norm least squares over (intercept, slopes) for the others: pinv(X'X) X'y,
+            # with X'X and X'y rebuilt from the means and covariances.
+            xtx = np.ones((len(b), p + 1, p + 1))
+            xtx[:, 0, 1:] = xtx[:, 1:, 0] = mx
+            xtx[:, 1:, 1:] = cxx + mx[:, :, None] * mx[:, None, :]
+            xty = n * np.column_stack([my, cxy + mx * my[:, None]])
+            inverse = np.linalg.pinv((n[:, :, None] * xtx)[~full], rcond=1e-10, hermitian=True)
+            coef[~full] = (inverse @ xty[~full, :, None])[..., 0]
+            yield pd.DataFrame({"key": b["key"], "n_train": b["n_train"], **{f"beta{i}": coef[:, i] for i in range(p + 1)}})
 
     return solve
 
