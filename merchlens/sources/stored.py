@@ -81,3 +81,15 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequen
     merged = latest_by_key(current.unionByName(batch.select(*current.columns)), keys, version_col)
     merged.select(*current.columns).write.mode("overwrite").parquet(version_path(path, version))
     return version
+
+
+def drop_superseded(spark: SparkSession, path: str, written: list[int], keep: int = 2) -> None:
+    """Remove all but the last ``keep`` of the versions that the caller has ``written`` in this run.
+
+    The version before the latest stays, as a reader may still be at it. Versions of earlier
+    runs are left alone.
+    """
+    while len(written) > keep:
+        fs, old = _fs(spark, version_path(path, written[0]))
+        fs.delete(old, True)
+        written.pop(0)

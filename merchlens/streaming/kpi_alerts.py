@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from merchlens.operators.anomaly import KPI_KEYS, anomaly_days, zscore_anomalies
 from merchlens.sources.schemas import KPI_DAILY
-from merchlens.sources.stored import committed_versions, read_stored, upsert_latest, version_path
+from merchlens.sources.stored import committed_versions, drop_superseded, read_stored, upsert_latest, version_path
 
 ALERTS_SCHEMA = "shop_id BIGINT, date DATE, revenue DOUBLE, z_score DOUBLE"
 
@@ -23,6 +23,7 @@ ALERTS_SCHEMA = "shop_id BIGINT, date DATE, revenue DOUBLE, z_score DOUBLE"
 def _process(spark: SparkSession, state_dir: str, window: int, threshold: float):
     current_path = f"{state_dir}/current"
     alerts_path = f"{state_dir}/alerts"
+    written: dict[str, list[int]] = {current_path: [], alerts_path: []}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -37,6 +38,9 @@ def _process(spark: SparkSession, state_dir: str, window: int, threshold: float)
             touched, "shop_id", "left_anti")
         (kept.unionByName(rescored.select(*kept.columns))
          .write.mode("overwrite").parquet(version_path(alerts_path, version)))
+        for path, versions in written.items():
+            versions.append(version)
+            drop_superseded(spark, path, versions)
 
     return process
 

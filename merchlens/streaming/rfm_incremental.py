@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from merchlens.functions.columns import MONEY_DECIMAL
 from merchlens.operators.rfm import parse_invoice_dates
 from merchlens.sources.schemas import INVOICES
-from merchlens.sources.stored import committed_versions, read_stored, version_path
+from merchlens.sources.stored import committed_versions, drop_superseded, read_stored, version_path
 
 STATE_SCHEMA = "customer_id BIGINT, last_purchase TIMESTAMP_NTZ, frequency BIGINT, monetary DECIMAL(38,8)"
 SNAPSHOT_SCHEMA = "latest TIMESTAMP_NTZ"
@@ -39,6 +39,7 @@ def _process(spark: SparkSession, state_dir: str):
     customers_path = f"{state_dir}/customers"
     snapshot_path = f"{state_dir}/snapshot"
     pairs_path = f"{state_dir}/invoices"
+    written: dict[str, list[int]] = {customers_path: [], snapshot_path: []}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -74,6 +75,9 @@ def _process(spark: SparkSession, state_dir: str):
             F.max("latest").alias("latest"))
         snap.write.mode("overwrite").parquet(version_path(snapshot_path, version))
         merged.write.mode("overwrite").parquet(version_path(customers_path, version))
+        for path, versions in written.items():
+            versions.append(version)
+            drop_superseded(spark, path, versions)
 
     return process
 

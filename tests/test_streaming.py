@@ -6,7 +6,8 @@ import datetime as dt
 
 from merchlens.operators import anomaly, rfm
 from merchlens.sources.schemas import INVOICES, KPI_DAILY
-from merchlens.streaming.kpi_alerts import alerts_from_stream
+from merchlens.sources.stored import committed_versions
+from merchlens.streaming.kpi_alerts import alerts_from_stream, read_current
 from merchlens.streaming.rfm_incremental import features_from_stream
 
 
@@ -54,3 +55,13 @@ def test_kpi_alerts_retract_when_a_day_is_restated(spark, scratch):
     everything = spark.createDataFrame(base + spike + fix, KPI_DAILY)
     want = anomaly.anomaly_days(anomaly.zscore_anomalies(anomaly.kpi_restatement_merge(everything)))
     assert _rows(alerts) == _rows(want) == []
+
+
+def test_a_stream_keeps_two_versions_of_its_state(spark, scratch):
+    rows = [(1, dt.date(2024, 1, 1) + dt.timedelta(days=i), 100.0, 10, 5, dt.datetime(2024, 3, 1)) for i in range(4)]
+    source, state = f"{scratch}/source", f"{scratch}/state"
+    for row in rows:
+        spark.createDataFrame([row], KPI_DAILY).coalesce(1).write.mode("append").parquet(source)
+    alerts_from_stream(spark, source, state).collect()
+    assert committed_versions(spark, f"{state}/current") == committed_versions(spark, f"{state}/alerts") == [3, 4]
+    assert read_current(spark, state).count() == 4
