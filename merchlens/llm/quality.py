@@ -2,15 +2,21 @@
 
 Every document gets measures of its whole text. A rule rejects documents whose measure
 exceeds a cutoff. For each stratum (the language, say) the cutoffs are chosen on labelled
-documents: among the candidates, the strictest for which an exact binomial test shows that
-at most ``max_loss`` of the good documents are rejected by all rules together. The tests
-share one error probability (Bonferroni over strata, rules and candidates), so with
-probability ``1 - error`` every stratum keeps the promise. A stratum with too few good
-labels to prove anything gets no cutoff and loses nothing.
+documents. The rules are tightened along a fixed sequence, and the last step is taken for
+which an exact binomial test shows that at most ``max_loss`` of the good documents are
+rejected by all rules together. Each step rejects what the one before does and more, so the
+steps need no correction for their number. Where good documents stop one rule early, the
+rules behind it would never be tried; further sequences that start with another rule share a
+small part of the error, and the one that gets furthest counts. With probability
+``1 - error`` every stratum keeps the promise. A stratum with too few good labels to prove
+anything (under 154 at the default loss and error, 223 with four strata) gets no cutoff and
+loses nothing.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +29,16 @@ MAX_REPEAT_PERCENT = 30
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Measure and candidate cutoffs of each rule, loosest first. They are fixed before any label is seen.
+# Measure and candidate cutoffs of each rule, loosest first. They are tried in this order, which is fixed before
+# any label is seen: first the measures that vary least among good documents.
 RULES: dict[str, tuple[str, tuple[float, ...]]] = {
     "symbol_share": ("n_symbols / word_chars", (0.5, 0.3, 0.2, 0.1, 0.05, 0.02)),
+    "mean_word_chars": ("word_chars / n_words", (20.0, 15.0, 12.0, 10.0, 8.0, 7.0)),
     "dup_line_share": ("n_dup_lines / n_lines", (0.9, 0.75, 0.6, 0.5, 0.4, 0.3)),
     "repeat_share": ("n_repeat_words / n_words", (0.25, 0.2, 0.15, 0.1, 0.05)),
-    "mean_word_chars": ("word_chars / n_words", (20.0, 15.0, 12.0, 10.0, 8.0, 7.0)),
 }
+# The part of the error that the sequence in the order of RULES gets; those starting with another rule share the rest.
+FIRST_SHARE = 0.9
 
 
 def measured(df: DataFrame, text_col: str = "row.text") -> DataFrame:
@@ -79,7 +88,6 @@ def most_rejected(n: Column, share: float, error: Column) -> Column:
     Exact: P(Binomial(n, share) <= k) <= error, which is the Clopper-Pearson upper bound
     being at most ``share``. Null where not even k = 0 proves it.
     """
-    import math
     odds = math.log(share) - math.log1p(-share)
     start = F.struct((n * math.log1p(-share)).alias("log_p"), F.lit(0.0).alias("below"), F.lit(-1).cast("long").alias("k"))
 
@@ -97,16 +105,30 @@ def proven_cutoffs(scored: DataFrame, labels: DataFrame, max_loss: float, error:
     good = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
             .agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id"))
     holdout = scored.where("NOT base_failed").select("doc_id", "stratum", *RULES).join(good, "doc_id")
-    tests = [(rule, j, cutoff) for rule, (_, cutoffs) in RULES.items() for j, cutoff in enumerate(cutoffs)]
-    counts = holdout.groupBy("stratum").agg(
-        F.count("*").alias("n"), *[F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{j}") for rule, j, cutoff in tests])
-    strata = counts.agg(F.count("*").alias("strata"))
-    allowed = counts.crossJoin(F.broadcast(strata)).withColumn(
-        "allowed", most_rejected(F.col("n"), max_loss / len(RULES), error / (F.col("strata") * len(tests))))
-    return allowed.select("stratum", *[
-        F.least(F.lit(None).cast("double"), *[F.when(F.col(f"{rule}_{j}") <= F.col("allowed"), F.lit(cutoff))
-                                              for r, j, cutoff in tests if r == rule]).alias(f"max_{rule}")
-        for rule in RULES])
+    rules = list(RULES)
+    sequences = [[(rule, cutoff) for rule in rules[k:] + rules[:k] for cutoff in RULES[rule][1]] for k in range(len(rules))]
+    # The step of each sequence that first rejects a document; all later ones do too.
+    first = [F.coalesce(*[F.when(F.col(rule) > cutoff, F.lit(i)) for i, (rule, cutoff) in enumerate(steps)], F.lit(len(steps)))
+             .alias(f"first_{k}") for k, steps in enumerate(sequences)]
+    counts = holdout.select("stratum", *first).groupBy("stratum").agg(F.count("*").alias("n"), *[
+        F.count_if(F.col(f"first_{k}") <= i).alias(f"rejected_{k}_{i}") for k, steps in enumerate(sequences) for i in range(len(steps))])
+    # Strata that could prove nothing even alone are not tested and take no share of the error.
+    tested = F.col("n") * math.log1p(-max_loss) <= math.log(FIRST_SHARE * error)
+    strata = counts.agg(F.greatest(F.count_if(tested), F.lit(1)).alias("strata"))
+    shares = {"allowed_first": FIRST_SHARE, "allowed_other": (1 - FIRST_SHARE) / (len(rules) - 1)}
+    allowed = counts.crossJoin(F.broadcast(strata)).select("*", *[
+        most_rejected(F.col("n"), max_loss, share * error / F.col("strata")).alias(name) for name, share in shares.items()])
+
+    def reached(k: int) -> Column:
+        """How far sequence ``k`` gets, and the cutoffs it proves."""
+        proven = [F.coalesce(F.col(f"rejected_{k}_{i}") <= F.col("allowed_other" if k else "allowed_first"), F.lit(False))
+                  for i in range(len(sequences[k]))]
+        return F.struct(sum(p.cast("int") for p in proven).alias("steps"), F.lit(-k).alias("order"), *[
+            F.least(F.lit(None).cast("double"), *[F.when(p, F.lit(cutoff)) for p, (r, cutoff) in zip(proven, sequences[k]) if r == rule])
+            .alias(f"max_{rule}") for rule in rules])
+
+    return allowed.select("stratum", F.array_max(F.array(*[reached(k) for k in range(len(rules))])).alias("best")).select(
+        "stratum", *[f"best.max_{rule}" for rule in rules])
 
 
 def _judged(docs: DataFrame, labels: DataFrame, stratum_col: str, max_loss: float, error: float) -> DataFrame:
