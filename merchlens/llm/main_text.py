@@ -35,19 +35,23 @@ FURNITURE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb bre
                       "menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored "
                       "subscribe".split())
 
-PAGE = ("blocks array<struct<text:string,main:boolean,furniture:boolean,within:array<int>>>, "
-        "containers array<struct<hash:long,rest:long>>")
+PAGE = "blocks array<struct<text:string,within:array<int>>>, containers array<struct<hash:long>>, whole long"
 
 
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def page_blocks(source: str) -> tuple[list, list]:
-    """The text blocks of a page and its containers.
+def _signed(value: int) -> int:
+    return (value + 2**63) % 2**64 - 2**63
 
-    A block is (text, in the main element, in furniture, indexes of its containers). A
-    container is (hash of its text, hash of the page's other text), 0 without text.
+
+def page_blocks(source: str) -> tuple[list, list, int]:
+    """The text blocks of a page, its containers and the hash of all blocks.
+
+    Only blocks that can be main text count: those outside furniture, and in the main element
+    if there is one. Adverts and menus that change thus make no new page. A block is (text,
+    indexes of its containers), a container is (hash of its blocks), 0 without any.
     """
     blocks, sums, stack, text = [], [], [], []  # stack: (tag, in main, in furniture, containers)
     state = ("", False, False, ())
@@ -56,10 +60,7 @@ def page_blocks(source: str) -> tuple[list, list]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            value = _hash(joined)
             blocks.append((joined, state[1], state[2], list(state[3])))
-            for i in state[3]:
-                sums[i] = (sums[i] * 31 + value) & 0xFFFFFFFFFFFFFFFF
 
     at = 0
     while match := _TOKEN.search(source, at):
@@ -92,21 +93,21 @@ def page_blocks(source: str) -> tuple[list, list]:
                 del stack[len(stack) - depth - 1:]
     text.append(source[at:])
     flush()
-    whole = 0
-    for block in blocks:
-        whole = (whole + _hash(block[0])) & 0xFFFFFFFFFFFFFFFF
-    own = [0] * len(sums)
-    for block in blocks:
-        for i in block[3]:
-            own[i] += _hash(block[0])
-    signed = [((s + 2**63) % 2**64) - 2**63 if s else 0 for s in sums]
-    return blocks, [(s, ((whole - o + 2**63) % 2**64) - 2**63) for s, o in zip(signed, own)]
+    outside = [b for b in blocks if not b[2]]
+    has_main = any(b[1] for b in outside)
+    kept, whole = [(b[0], b[3]) for b in outside if b[1] or not has_main], 0
+    for joined, within in kept:
+        value = _hash(joined)
+        whole += value
+        for i in within:
+            sums[i] += value
+    return kept, [(_signed(s),) for s in sums], _signed(whole)
 
 
 def _parsed(source: str) -> Column:
     @F.pandas_udf(PAGE)
     def parsed(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([page_blocks(p or "") for p in pages], columns=["blocks", "containers"])
+        return pd.DataFrame([page_blocks(p or "") for p in pages], columns=["blocks", "containers", "whole"])
     return parsed(source)
 
 
@@ -122,16 +123,15 @@ def extract_main_text(pages: DataFrame, least_pages: int = 5, least_share: float
     host = F.coalesce(F.lower(F.regexp_extract("url", r"//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     parsed = stored(pages.select("page_id", "url", F.monotonically_increasing_id().alias("at"), host.alias("host"),
                                  _parsed("html").alias("page")).select("page_id", "url", "at", "host", "page.*"), "page-blocks")
-    found = parsed.select("at", "host", F.posexplode("containers").alias("place", "c")).where("c.hash <> 0").select(
-        "at", "host", "place", "c.hash", "c.rest")
-    around = found.select("host", "hash", "rest").distinct().groupBy("host", "hash").agg(F.count("*").alias("texts"))
+    found = parsed.select("at", "host", "whole", F.posexplode("containers").alias("place", "c")).where("c.hash <> 0").select(
+        "at", "host", "whole", "place", "c.*")
+    # Around equal containers, the other text differs where the whole does.
+    around = found.select("host", "hash", "whole").distinct().groupBy("host", "hash").agg(F.count("*").alias("texts"))
     sizes = parsed.groupBy("host").agg(F.count("*").alias("pages"))
     template = stored(around.where(F.col("texts") >= least_pages).join(sizes, "host")
                       .where(F.col("texts") >= least_share * F.col("pages")).select("host", "hash"), "site-templates")
     dropped = stored(found.join(template, ["host", "hash"]).groupBy("at").agg(F.collect_list("place").alias("dropped")), "template-places")
-    has_main = F.exists("blocks", lambda b: b["main"])
-    kept = F.filter("blocks", lambda b: ~b["furniture"] & (b["main"] | ~has_main)
-                    & ~F.coalesce(F.arrays_overlap(b["within"], F.col("dropped")), F.lit(False)))
+    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["within"], F.col("dropped")), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
     return parsed.join(dropped, "at", "left").select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))

@@ -48,6 +48,17 @@ def test_main_text_without_furniture_and_templates(spark):
     assert (got[200].text, got[201].text, len(got)) == ("", "plain", 63)
 
 
+def texts_of(spark, pages):
+    """The main texts of ``pages`` of one host, in order."""
+    rows = [(i, f"https://one.example/{i}", p) for i, p in enumerate(pages)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect()]
+
+
+def test_copies_of_an_article_among_changing_adverts_stay(spark):
+    pages = [f"<nav>Menu {i}</nav><section><div>One story<p>told twice</div></section><div class=advert>Buy {i}</div>" for i in range(30)]
+    assert texts_of(spark, pages) == ["One story\n\ntold twice"] * 30
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in (np.ones(8) if i % 3 == 0 else rng.normal(size=8))]) for i in range(900)]
