@@ -111,13 +111,13 @@ def _parsed(source: str) -> Column:
     return parsed(source)
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.05) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     """page_id, url, text and n_chars for every row of ``pages`` (page_id, url, html).
 
     The text is that of the article or main element, or of the whole body where a page has
     none, without furniture and template. White space within a block is one blank; blocks
     are joined by an empty line. A container is template if it recurs around at least
-    ``least_pages`` different texts and on ``least_share`` of the host's pages. Null html
+    ``least_pages`` different texts of the host, however many pages that has. Null html
     gives an empty text. Pages without a readable host share one.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
@@ -127,9 +127,7 @@ def extract_main_text(pages: DataFrame, least_pages: int = 5, least_share: float
         "at", "host", "whole", "place", "c.*")
     # Around equal containers, the other text differs where the whole does.
     around = found.select("host", "hash", "whole").distinct().groupBy("host", "hash").agg(F.count("*").alias("texts"))
-    sizes = parsed.groupBy("host").agg(F.count("*").alias("pages"))
-    template = stored(around.where(F.col("texts") >= least_pages).join(sizes, "host")
-                      .where(F.col("texts") >= least_share * F.col("pages")).select("host", "hash"), "site-templates")
+    template = stored(around.where(F.col("texts") >= least_pages).select("host", "hash"), "site-templates")
     dropped = stored(found.join(template, ["host", "hash"]).groupBy("at").agg(F.collect_list("place").alias("dropped")), "template-places")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["within"], F.col("dropped")), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")

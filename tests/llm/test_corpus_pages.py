@@ -59,6 +59,11 @@ def test_copies_of_an_article_among_changing_adverts_stay(spark):
     assert texts_of(spark, pages) == ["One story\n\ntold twice"] * 30
 
 
+def test_templates_of_a_section_are_found_on_large_hosts(spark):
+    pages = [f"<article><p>Story {i}</p>{'<div>About this section</div>' if i < 6 else ''}</article>" for i in range(300)]
+    assert texts_of(spark, pages) == [f"Story {i}" for i in range(300)]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in (np.ones(8) if i % 3 == 0 else rng.normal(size=8))]) for i in range(900)]
