@@ -46,6 +46,22 @@ def _signed(value: int) -> int:
     return (value + 2**63) % 2**64 - 2**63
 
 
+def _wrappers(blocks: list, mains: list, by_tag: list) -> set:
+    """The marks of elements that hold the page's main or article element, so are no furniture.
+
+    Names such as "has-sidebar" describe the layout there. Articles inside furniture are
+    comments or teasers where another stands outside, or more text than theirs does.
+    """
+    found: set = set()
+    for tag in ("main", "article"):
+        marks = [m for t, m in mains if t == tag and not any(by_tag[i] for i in m)]
+        if marks and not any(found.issuperset(m) for m in marks):
+            outside = sum(len(b[0]) for b in blocks if found.issuperset(b[2]))
+            if tag == "main" or sum(len(b[0]) for b in blocks if b[2][:len(marks[0])] == marks[0]) > outside:
+                found.update(marks[0])
+    return found
+
+
 def page_blocks(source: str) -> tuple[list, list, int]:
     """The text blocks of a page, its containers and the hash of all blocks.
 
@@ -53,8 +69,9 @@ def page_blocks(source: str) -> tuple[list, list, int]:
     if there is one. Adverts and menus that change thus make no new page. A block is (text,
     indexes of its containers), a container is (hash of its blocks), 0 without any.
     """
-    blocks, sums, stack, text = [], [], [], []  # stack: (tag, in main, in furniture, containers)
-    state = ("", False, False, ())
+    blocks, sums, stack, text = [], [], [], []  # stack: (tag, in main, marks of furniture, containers)
+    state = ("", False, (), ())
+    by_tag, mains = [], []  # whether a mark comes from the tag; (tag, marks) of the main elements
 
     def flush():
         joined = " ".join(html.unescape("".join(text)).split())
@@ -80,12 +97,18 @@ def page_blocks(source: str) -> tuple[list, list, int]:
         elif opening in CONTAINERS or opening in MAIN:
             names = {w for m in _NAMED.findall(match[3]) for w in re.split(r"[\s_-]+", "".join(m).lower())}
             furniture = opening in FURNITURE or bool(names & FURNITURE_WORDS) or (opening == "header" and not state[1])
+            marks = state[2]
+            if furniture:
+                marks = (*marks, len(by_tag))
+                by_tag.append(opening in FURNITURE or opening == "header")
+            if opening in MAIN:
+                mains.append((opening, marks))
             stack.append(state)
             inside = state[3]
             if opening in CONTAINERS:
                 inside = (*inside, len(sums))
                 sums.append(0)
-            state = (opening, state[1] or opening in MAIN, state[2] or furniture, inside)
+            state = (opening, state[1] or opening in MAIN, marks, inside)
         elif closing in CONTAINERS or closing in MAIN:
             depth = next((i for i, s in enumerate([*stack, state][::-1]) if s[0] == closing), None)
             if depth is not None:
@@ -93,7 +116,8 @@ def page_blocks(source: str) -> tuple[list, list, int]:
                 del stack[len(stack) - depth - 1:]
     text.append(source[at:])
     flush()
-    outside = [b for b in blocks if not b[2]]
+    wrappers = _wrappers(blocks, mains, by_tag)
+    outside = [b for b in blocks if wrappers.issuperset(b[2])]
     has_main = any(b[1] for b in outside)
     kept, whole = [(b[0], b[3]) for b in outside if b[1] or not has_main], 0
     for joined, within in kept:

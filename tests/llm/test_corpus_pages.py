@@ -64,6 +64,14 @@ def test_templates_of_a_section_are_found_on_large_hosts(spark):
     assert texts_of(spark, pages) == [f"Story {i}" for i in range(300)]
 
 
+def test_layout_names_around_the_article_are_no_furniture(spark):
+    pages = ["<div class='content no-sidebar'><h1>Head</h1><article>Story<div class=related><article>Other</article></div></article></div>",
+             "<main class=has-sidebar><div class=has-sidebar><article>Story</article></div></main>",
+             "<article>Story</article><div class=comments><article>Nice</article></div>",
+             "<main>Story<div class=related><article>New</article></div></main>"]
+    assert texts_of(spark, pages) == ["Story"] * 4
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in (np.ones(8) if i % 3 == 0 else rng.normal(size=8))]) for i in range(900)]
