@@ -4,7 +4,8 @@ Alignment anchors on words that occur once in both the passage and the template,
 longest run of anchors in the same order, and treats the gaps between them alike. Coverage
 is the share of the template's words that align. Only passages that can reach the wanted
 coverage are aligned: those must hold one of the template's key words, as the template has
-fewer words without them than the coverage asks for.
+fewer words without them than the coverage asks for. Short notices differ in few words, so
+those that name the license must align too, without other words between them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,19 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0",
+    "CC0-1.0": "Licensed under CC0 1.0 Universal",
+    "BSD": "Released under the BSD License",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License",
+    "BSD-3-Clause": "Released under the BSD 3-Clause License",
+    "ISC": "Released under the ISC License",
+    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3",
     "MIT text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
@@ -38,6 +52,40 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
         "version"),
+    "LGPL text": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any "
+        "later version"),
+    "AGPL text": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version"),
+    "MPL-2.0 text": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at"),
+    "BSD-2-Clause text": (_BSD := (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.")),
+    "BSD-3-Clause text": _BSD + (
+        " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."),
+    "ISC text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies"),
+    "CC0 text": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+}
+# The words of a notice that name its license: family and version.
+NAMING = {
+    "Apache-2.0": "apache 2.0", "MIT": "mit", "BSD": "bsd", "BSD-2-Clause": "bsd 2", "BSD-3-Clause": "bsd 3", "ISC": "isc",
+    "MPL-2.0": "mozilla public 2.0", "GPL-2.0": "gnu general public 2", "GPL-3.0": "gnu general public 3",
+    "LGPL-2.1": "lesser general public 2.1", "LGPL-3.0": "lesser general public 3", "AGPL-3.0": "affero general public 3",
+    "CC-BY-4.0": "cc by 4.0", "CC-BY-SA-4.0": "cc by sa 4.0", "CC-BY-ND-4.0": "cc by nd 4.0", "CC-BY-NC-4.0": "cc by nc 4.0",
+    "CC-BY-NC-SA-4.0": "cc by nc sa 4.0", "CC-BY-NC-ND-4.0": "cc by nc nd 4.0", "CC0-1.0": "cc0",
+    "GPL text": "gnu general public", "LGPL text": "lesser general public", "AGPL text": "affero general public",
 }
 _WORD = re.compile(r"\w+(?:\.\w+)*")
 
@@ -85,8 +133,14 @@ class LicenseScanner:
     def __init__(self, templates: dict[str, str], least: float):
         self.least = least
         self.templates = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
+        # Places of the naming words, for the notices known here.
+        self.naming = {name: [self.templates[name].index(w) for w in NAMING[name].split()]
+                       for name, text in templates.items() if name in NAMING and text == NOTICES[name]}
         self.keys: dict[str, list[str]] = {}
         for name, words in self.templates.items():
+            if name in self.naming:  # no notice does without its first naming word
+                self.keys.setdefault(words[self.naming[name][0]], []).append(name)
+                continue
             # Longest words first, until those left over are too few to reach the coverage.
             counts, left = Counter(words), len(words)
             for word in sorted(counts, key=lambda w: (-len(w), w)):
@@ -95,6 +149,17 @@ class LicenseScanner:
                 self.keys.setdefault(word, []).append(name)
                 left -= counts[word]
 
+    def _named(self, name: str, aligned: list[tuple[int, int]]) -> bool:
+        """Whether the naming words align, with only words of the template between them."""
+        places = self.naming.get(name)
+        if not places:
+            return True
+        where = {b: a for a, b in aligned}
+        if not all(b in where for b in places):
+            return False
+        first, last = where[places[0]], where[places[-1]]
+        return sum(first <= a <= last for a, _ in aligned) == last - first + 1
+
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """(name, coverage, start, end) of each notice in ``text``, in code points.
 
@@ -117,11 +182,15 @@ class LicenseScanner:
                 # A passage starts at the first key word that no notice covers yet.
                 if place < done:
                     continue
-                start = max(done, place - reach)
-                aligned = patience(words[start:place + reach], template)
-                if len(aligned) >= self.least * len(template):
-                    found.append((len(aligned), name, start + aligned[0][0], start + aligned[-1][0] + 1))
-                    done = start + aligned[-1][0] + 1
+                # A named notice is first sought close around its name, as another one may stand before it.
+                close = [self.naming[name][0] + 1] if name in self.naming else []
+                for back in (*close, reach):
+                    start = max(done, place - back)
+                    aligned = patience(words[start:place + reach], template)
+                    if len(aligned) >= self.least * len(template) and self._named(name, aligned):
+                        found.append((len(aligned), name, start + aligned[0][0], start + aligned[-1][0] + 1))
+                        done = start + aligned[-1][0] + 1
+                        break
         if not found:
             return []
         spans = [m.span() for m in _WORD.finditer(lowered)]
