@@ -2,7 +2,8 @@
 
 Every container element of a page (navigation, sidebar, list, division and so on) gets a
 hash of its text. Containers that recur on many pages of a host, around different other
-text, belong to the site's template and are deleted. What names itself as furniture, by its
+text, belong to the site's template and are deleted. So do single passages (paragraphs,
+headings, list items, quotes), but only on many more pages, as articles quote each other. What names itself as furniture, by its
 tag or by a word of its class or id, goes too, as a rare host has too few pages to count.
 """
 
@@ -27,6 +28,8 @@ RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template",
 MAIN = {"article", "main"}
 FURNITURE = {"nav", "aside", "footer", "form", "menu", "dialog", "head"}
 CONTAINERS = FURNITURE | {"header", "div", "section", "ul", "ol", "dl", "table", "figure"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PASSAGES = HEADINGS | {"p", "li", "blockquote"}
 # Elements that neither start nor end a block of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
@@ -35,7 +38,7 @@ FURNITURE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb bre
                       "menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored "
                       "subscribe".split())
 
-PAGE = "blocks array<struct<text:string,within:array<int>>>, containers array<struct<hash:long>>, whole long"
+PAGE = "blocks array<struct<text:string,within:array<int>>>, containers array<struct<hash:long,passage:boolean>>, whole long"
 
 
 def _hash(text: str) -> int:
@@ -67,17 +70,33 @@ def page_blocks(source: str) -> tuple[list, list, int]:
 
     Only blocks that can be main text count: those outside furniture, and in the main element
     if there is one. Adverts and menus that change thus make no new page. A block is (text,
-    indexes of its containers), a container is (hash of its blocks), 0 without any.
+    indexes of its containers), a container is (hash of its blocks, is a passage), 0 without any.
     """
     blocks, sums, stack, text = [], [], [], []  # stack: (tag, in main, marks of furniture, containers)
     state = ("", False, (), ())
+    passages: set = set()
     by_tag, mains = [], []  # whether a mark comes from the tag; (tag, marks) of the main elements
 
     def flush():
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            blocks.append((joined, state[1], state[2], list(state[3])))
+            inside = list(state[3])
+            if state[0] in PASSAGES:
+                inside.append(len(sums))
+                sums.append(0)
+                passages.add(inside[-1])
+            blocks.append((joined, state[1], state[2], inside))
+
+    def leave(tags):
+        """End the innermost open passage of ``tags`` that no container separates from here."""
+        nonlocal state
+        for i, tag in enumerate([state[0], *(s[0] for s in stack[::-1])]):
+            if tag in tags:
+                state = stack[len(stack) - i - 1]
+                del stack[len(stack) - i - 1:]
+            if tag not in PASSAGES or tag in tags:
+                return
 
     at = 0
     while match := _TOKEN.search(source, at):
@@ -91,10 +110,14 @@ def page_blocks(source: str) -> tuple[list, list, int]:
         if not (closing or opening):
             continue
         flush()
+        if opening and (state[0] == "p" or state[0] in HEADINGS and opening in HEADINGS):
+            state = stack.pop()  # these end where the next block starts
+        if opening == "li":
+            leave({"li"})
         if opening in RAW:
             end = re.compile(rf"</{opening}\b[^>]*>?", re.I).search(source, at)
             at = end.end() if end else len(source)
-        elif opening in CONTAINERS or opening in MAIN:
+        elif opening in CONTAINERS or opening in MAIN or opening in PASSAGES:
             names = {w for m in _NAMED.findall(match[3]) for w in re.split(r"[\s_-]+", "".join(m).lower())}
             furniture = opening in FURNITURE or bool(names & FURNITURE_WORDS) or (opening == "header" and not state[1])
             marks = state[2]
@@ -109,6 +132,8 @@ def page_blocks(source: str) -> tuple[list, list, int]:
                 inside = (*inside, len(sums))
                 sums.append(0)
             state = (opening, state[1] or opening in MAIN, marks, inside)
+        elif closing in PASSAGES:
+            leave(HEADINGS if closing in HEADINGS else {closing})
         elif closing in CONTAINERS or closing in MAIN:
             depth = next((i for i, s in enumerate([*stack, state][::-1]) if s[0] == closing), None)
             if depth is not None:
@@ -125,7 +150,7 @@ def page_blocks(source: str) -> tuple[list, list, int]:
         whole += value
         for i in within:
             sums[i] += value
-    return kept, [(_signed(s),) for s in sums], _signed(whole)
+    return kept, [(_signed(s), i in passages) for i, s in enumerate(sums)], _signed(whole)
 
 
 def _parsed(source: str) -> Column:
@@ -135,14 +160,14 @@ def _parsed(source: str) -> Column:
     return parsed(source)
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = 5, least_quoting: int = 50) -> DataFrame:
     """page_id, url, text and n_chars for every row of ``pages`` (page_id, url, html).
 
     The text is that of the article or main element, or of the whole body where a page has
     none, without furniture and template. White space within a block is one blank; blocks
     are joined by an empty line. A container is template if it recurs around at least
-    ``least_pages`` different texts of the host, however many pages that has. Null html
-    gives an empty text. Pages without a readable host share one.
+    ``least_pages`` different texts of the host, however many pages that has; a
+    single passage needs ``least_quoting``. Null html gives an empty text. Pages without a readable host share one.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     parsed = stored(pages.select("page_id", "url", F.monotonically_increasing_id().alias("at"), host.alias("host"),
@@ -150,9 +175,10 @@ def extract_main_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     found = parsed.select("at", "host", "whole", F.posexplode("containers").alias("place", "c")).where("c.hash <> 0").select(
         "at", "host", "whole", "place", "c.*")
     # Around equal containers, the other text differs where the whole does.
-    around = found.select("host", "hash", "whole").distinct().groupBy("host", "hash").agg(F.count("*").alias("texts"))
-    template = stored(around.where(F.col("texts") >= least_pages).select("host", "hash"), "site-templates")
-    dropped = stored(found.join(template, ["host", "hash"]).groupBy("at").agg(F.collect_list("place").alias("dropped")), "template-places")
+    around = found.select("host", "hash", "passage", "whole").distinct().groupBy("host", "hash", "passage").agg(F.count("*").alias("texts"))
+    template = stored(around.where(F.col("texts") >= F.when(F.col("passage"), least_quoting).otherwise(least_pages))
+                      .select("host", "hash", "passage"), "site-templates")
+    dropped = stored(found.join(template, ["host", "hash", "passage"]).groupBy("at").agg(F.collect_list("place").alias("dropped")), "template-places")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["within"], F.col("dropped")), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
     return parsed.join(dropped, "at", "left").select("page_id", "url", text.alias("text")).withColumn(

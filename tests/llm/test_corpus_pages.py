@@ -72,6 +72,12 @@ def test_layout_names_around_the_article_are_no_furniture(spark):
     assert texts_of(spark, pages) == ["Story"] * 4
 
 
+def test_recurring_and_named_passages_go_and_quoted_ones_stay(spark):
+    pages = [f"<article><h2 class=promo>Offer {i}</h2><p>Story {i}<p class=advert>Buy {i}<p>{'Quoted' if i < 20 else f'Own {i}'}</p>"
+             f"<ul><li class=share>Send {i}<li>Point {i}</ul><p>Subscribe to our letter</p></article>" for i in range(80)]
+    assert texts_of(spark, pages) == [f"Story {i}\n\n{'Quoted' if i < 20 else f'Own {i}'}\n\nPoint {i}" for i in range(80)]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in (np.ones(8) if i % 3 == 0 else rng.normal(size=8))]) for i in range(900)]
