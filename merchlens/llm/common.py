@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +55,9 @@ def unpacked(df: DataFrame, columns: Iterable[str], results: Iterable[str], name
 def words(text: Column) -> Column:
     """The words of ``text`` in order; none for null or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other letters as they are."""
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))

@@ -12,9 +12,11 @@ from merchlens.llm.mixing import mixing_probabilities
 from merchlens.llm.nearest import nearest_vectors
 from merchlens.llm.pieces import default_model, encode_documents
 from merchlens.llm.quality import apply_quality_rules
+from merchlens.llm.repeated_lines import drop_shared_lines
 from merchlens.llm.secrets import find_secrets
 from merchlens.llm.simhash import near_duplicates
 from merchlens.llm.warc import archived_pages
+from merchlens.llm.whitening import whiten
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,3 +66,15 @@ def nearest_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """The license notices in every document."""
     return scan_licenses(corpus_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's first eight whitened components."""
+    white = whiten(corpus_table(spark, base_dir, "embeddings").select("vec_id", "embedding"), components=8)
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of every document, those dropped because another document has them, and a digest of what stays."""
+    docs = drop_shared_lines(corpus_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
