@@ -106,7 +106,7 @@ def grid_segment_label(cell_col: str = "rfm_cell"):
     """Nine labels from the recency-frequency grid; monetary plays no part.
 
     R 1-2: F 1-2 Hibernating, F 3-4 At Risk, F 5 Can't Lose. R 3: F 1-2 About to Sleep,
-    F 3-5 Loyal. R 4: F 1 New, F 2-3 Potential, F 4-5 Loyal. R 5: F 1 New, F 2-3
+    F 3 Potential Loyal, F 4-5 Loyal. R 4: F 1 New, F 2-3 Potential, F 4-5 Loyal. R 5: F 1 New, F 2-3
     Potential, F 4-5 Champions.
     """
     r = F.substring(cell_col, 1, 1).cast("int")
@@ -115,6 +115,7 @@ def grid_segment_label(cell_col: str = "rfm_cell"):
             .when((r <= 2) & (f <= 4), "At Risk")
             .when(r <= 2, "Can't Lose")
             .when((r == 3) & (f <= 2), "About to Sleep")
+            .when((r == 3) & (f == 3), "Potential Loyal")
             .when((r == 3) | ((r == 4) & (f >= 4)), "Loyal")
             .when(f == 1, "New")
             .when(f <= 3, "Potential")
@@ -325,6 +326,7 @@ SELECT customer_id, rfm_cell,
             WHEN r <= 2 AND f <= 4 THEN 'At Risk'
             WHEN r <= 2 THEN 'Can''t Lose'
             WHEN r = 3 AND f <= 2 THEN 'About to Sleep'
+            WHEN r = 3 AND f = 3 THEN 'Potential Loyal'
             WHEN r = 3 OR (r = 4 AND f >= 4) THEN 'Loyal'
             WHEN f = 1 THEN 'New'
             WHEN f <= 3 THEN 'Potential'

@@ -176,9 +176,9 @@ def test_grid_segments_cover_all_cells(spark):
     cells = spark.createDataFrame([(f"{r}{f}",) for r in range(1, 6) for f in range(1, 6)], "rfm_cell string")
     got = {r.rfm_cell: r.g for r in cells.select("rfm_cell", rfm.grid_segment_label().alias("g")).collect()}
     assert got["12"] == "Hibernating" and got["24"] == "At Risk" and got["15"] == "Can't Lose"
-    assert got["32"] == "About to Sleep" and got["33"] == "Loyal" and got["45"] == "Loyal"
+    assert got["32"] == "About to Sleep" and got["33"] == "Potential Loyal" and got["34"] == got["45"] == "Loyal"
     assert got["41"] == "New" and got["51"] == "New" and got["53"] == "Potential" and got["55"] == "Champions"
-    assert len(set(got.values())) == 8  # nine rules; Loyal covers two of them
+    assert len(set(got.values())) == 9
 
 
 def test_standardize_constant_column_is_zero(spark):
