@@ -18,12 +18,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from merchlens.functions.shipping import ship_with_udfs
 from merchlens.llm.common import stored
 
+ship_with_udfs(__name__)
+
 SHARD_ROWS = 8192
 BLOCK_ROWS = 512
 LEAF_ROWS = 256
 LOT_BLOCKS = 16  # so many blocks are about as large as a tree
+LEAST, MOST = -(2**63 - 1), 2**63 - 1  # the range of a score
+EXACT = 2.0**53  # whole numbers up to here are exact as doubles
 TREE = "dims int, shard int, ids binary, points binary, spans binary, lows binary, highs binary"
 BLOCK = "dims int, block int, query_ids binary, queries binary"
 
@@ -55,15 +60,25 @@ def build_tree(ids: np.ndarray, points: np.ndarray):
     return ids[order], points[order], spans, lows, highs
 
 
+def whole_scores(points: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+    """The inner products as exact longs, given that none exceeds ``largest``; what a long can't hold gets its nearest end."""
+    if largest < EXACT:
+        return (points @ query).astype("i8")
+    exact = [sum(int(p) * int(q) for p, q in zip(point, query)) for point in points]
+    return np.array([min(max(s, LEAST), MOST) for s in exact], "i8")
+
+
 def search_tree(query_ids, queries, floors, tree, k: int):
     """For each query its k best (score, id) in the tree that reach the query's floor.
 
     Higher scores come first, then smaller ids. A query's own id is no candidate.
     """
     ids, points, spans, lows, highs = tree
-    bounds = np.maximum(queries, 0) @ highs.T + np.minimum(queries, 0) @ lows.T
-    for query_id, query, floor, bound in zip(query_ids, queries, floors, bounds):
-        best_scores, best_ids = np.empty(0), np.empty(0, np.int64)
+    largest = np.abs(queries) @ np.maximum(np.abs(lows), np.abs(highs)).T
+    # Rounding may make a bound too low, but never by this much.
+    bounds = np.maximum(queries, 0) @ highs.T + np.minimum(queries, 0) @ lows.T + largest * 2.0**-40
+    for query_id, query, floor, bound, most in zip(query_ids, queries, floors, bounds, largest):
+        best_scores, best_ids = np.empty(0, np.int64), np.empty(0, np.int64)
         kth, heap = floor, [(-bound[0], 0)]
         while heap and -heap[0][0] >= kth:
             node = heapq.heappop(heap)[1]
@@ -73,7 +88,7 @@ def search_tree(query_ids, queries, floors, tree, k: int):
                     if spans[child][0] < spans[child][1] and bound[child] >= kth:
                         heapq.heappush(heap, (-bound[child], child))
                 continue
-            scores = points[start:end] @ query
+            scores = whole_scores(points[start:end], query, most[node])
             able = np.nonzero((scores >= kth) & (ids[start:end] != query_id))[0]
             if len(able):
                 best_scores = np.concatenate([best_scores, scores[able]])
@@ -87,13 +102,13 @@ def search_tree(query_ids, queries, floors, tree, k: int):
 
 def _trees(rows: pd.DataFrame) -> pd.DataFrame:
     ids, points, spans, lows, highs = build_tree(rows["vec_id"].to_numpy("i8"), np.stack(rows["point"]).astype("f8"))
-    return pd.DataFrame([(rows["dims"].iloc[0], rows["shard"].iloc[0], ids.tobytes(), points.astype("i4").tobytes(),
-                          spans.tobytes(), lows.astype("i4").tobytes(), highs.astype("i4").tobytes())])
+    return pd.DataFrame([(rows["dims"].iloc[0], rows["shard"].iloc[0], ids.tobytes(), points.tobytes(),
+                          spans.tobytes(), lows.tobytes(), highs.tobytes())])
 
 
 def _blocks(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(rows["dims"].iloc[0], rows["block"].iloc[0], rows["vec_id"].to_numpy("i8").tobytes(),
-                          np.stack(rows["point"]).astype("i4").tobytes())])
+                          np.stack(rows["point"]).astype("f8").tobytes())])
 
 
 def _searched(pairs: DataFrame, k: int) -> DataFrame:
@@ -102,38 +117,42 @@ def _searched(pairs: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 def matrix(raw):
-                    return np.frombuffer(raw, "i4").reshape(-1, row.dims).astype("f8")
+                    return np.frombuffer(raw, "f8").reshape(-1, row.dims)
                 tree = (np.frombuffer(row.ids, "i8"), matrix(row.points), np.frombuffer(row.spans, "i8").reshape(-1, 2),
                         matrix(row.lows), matrix(row.highs))
                 query_ids = np.frombuffer(row.query_ids, "i8")
-                floors = np.full(len(query_ids), -np.inf) if row.floors is None else np.frombuffer(row.floors, "f8")
+                floors = np.full(len(query_ids), LEAST) if row.floors is None else np.frombuffer(row.floors, "i8")
                 found = list(search_tree(query_ids, matrix(row.queries), floors, tree, k))
                 yield pd.DataFrame({
                     "dims": row.dims, "block": row.block, "query_id": np.repeat(query_ids, [len(f[1]) for f in found]),
                     "place": np.repeat(np.arange(len(found)), [len(f[1]) for f in found]),
-                    "vec_id": np.concatenate([f[1] for f in found]), "score": np.concatenate([f[2] for f in found]).astype("i8")})
+                    "vec_id": np.concatenate([f[1] for f in found]), "score": np.concatenate([f[2] for f in found])})
     return pairs.mapInPandas(search, "dims int, block int, query_id long, place int, vec_id long, score long")
 
 
 def _floors(found: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
-    """``blocks`` with the k-th score that the first pass found for each query (none: minus infinity)."""
+    """``blocks`` with the k-th score that the first pass found for each query (none: the least of all)."""
     kth = (found.groupBy("dims", "block", "place").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
            .where(F.col("n") == k).groupBy("dims", "block")
            .agg(F.map_from_entries(F.collect_list(F.struct("place", "kth"))).alias("kths")))
 
     @F.pandas_udf("binary")
     def packed_floors(query_ids: pd.Series, kths: pd.Series) -> pd.Series:
-        return pd.Series([np.array([dict(m or {}).get(i, -np.inf) for i in range(len(q) // 8)], "f8").tobytes()
+        return pd.Series([np.array([dict(m or {}).get(i, LEAST) for i in range(len(q) // 8)], "i8").tobytes()
                           for q, m in zip(query_ids, kths)])
     return blocks.join(kth, ["dims", "block"], "left").withColumn("floors", packed_floors("query_ids", "kths")).drop("kths")
 
 
 def quantized(vectors: DataFrame, scale: int = 64) -> DataFrame:
     """vec_id, the vector's components as floor(scale * x), and their number; unusable vectors are left out."""
-    x = F.transform("embedding", lambda v: v.cast("double"))
-    usable = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    def floored(v: Column) -> Column:
+        """Doubles from 2^53 on are whole already, and may exceed a long."""
+        return F.when(F.abs(v) < EXACT, F.floor(v).cast("double")).otherwise(v)
+
+    x = F.transform("embedding", lambda v: v.cast("double") * scale)
+    usable = F.forall("embedding", lambda v: F.coalesce(F.abs(v.cast("double")) < 2.0**128, F.lit(False)))
     rows = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable)
-    return rows.select("vec_id", F.transform(x, lambda v: F.floor(v * scale)).cast("array<int>").alias("point"),
+    return rows.select("vec_id", F.transform(x, floored).alias("point"),
                        F.size("embedding").alias("dims"))
 
 
@@ -142,7 +161,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
 
     ``vectors`` has vec_id and embedding; ``is_query`` picks the queries by vec_id. Ties go to
     the smaller vec_id. Null ids, and vectors that are null, empty or hold a null or
-    non-finite component, take no part. Only vectors of equal length are compared. A
+    non-finite component (or a double beyond the range of a float), take no part. Scores are
+    exact; one that a long can't hold counts as its least or largest value. Only vectors of equal length are compared. A
     repeated row counts each time.
     """
     points = stored(quantized(vectors, scale), "quantized-vectors")

@@ -78,6 +78,26 @@ def test_recurring_and_named_passages_go_and_quoted_ones_stay(spark):
     assert texts_of(spark, pages) == [f"Story {i}\n\n{'Quoted' if i < 20 else f'Own {i}'}\n\nPoint {i}" for i in range(80)]
 
 
+STORY = [f"The {n} part of a long story that is told in full on every one of these pages, word for word." for n in ("first", "second", "third")]
+
+
+def test_copied_stories_beside_a_counter_stay(spark):
+    parts = "".join(f"<div><p>{part}</p></div>" for part in STORY)
+    for story, kept in ((f"<div>{STORY[0]}</div>", STORY[:1]), (f"<div>{parts}</div>", STORY), (f"<article><div>{parts}</div>", STORY)):
+        pages = [f"{story}<p>Viewed {i} times</p>" for i in range(60)]
+        assert texts_of(spark, pages) == ["\n\n".join([*kept, f"Viewed {i} times"]) for i in range(60)]
+
+
+def test_recurring_headings_and_tables_of_articles_stay(spark):
+    pages = [f"<article><h1>Cake {i}</h1><h2>Ingredients</h2><p>{i} eggs and flour</p><table><tr><td>Free entry</table><p>Enjoy {i}</p>"
+             f"<h3>Newsletter</h3><p>Subscribe to our letter</p></article>" for i in range(80)]
+    assert texts_of(spark, pages) == [f"Cake {i}\n\nIngredients\n\n{i} eggs and flour\n\nFree entry\n\nEnjoy {i}" for i in range(80)]
+
+
+def test_closed_drawings_are_empty(spark):
+    assert texts_of(spark, ["<p>One<svg width='1'/> two</p><svg><text>no</text></svg><p>three</p>", "", None]) == ["One\n\ntwo\n\nthree", "", ""]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in (np.ones(8) if i % 3 == 0 else rng.normal(size=8))]) for i in range(900)]
@@ -94,6 +114,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest_vectors(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_scores_of_very_large_components_are_exact(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.integers(-2**28, 2**28, 4)]) for i in range(60)]
+    rows += [(60, [1e9, 0.0, 0.0, 0.0]), (61, [3e38] * 4), (62, [-3e38, 0.0, 0.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in nearest_vectors(vectors, F.col("vec_id") % 20 == 0, 5).collect()}
+    points = [[int(64 * x) for x in v] for _, v in rows]
+    most = 2**63 - 1
+    for q in (0, 20, 40, 60):
+        scores = sorted((-max(-most, min(most, sum(a * b for a, b in zip(points[q], p)))), i) for i, p in enumerate(points) if i != q)
+        assert [got[q, r + 1] for r in range(5)] == [(i, -s) for s, i in scores[:5]]
+
+
 def test_url_lists_apply_as_of_the_fetch_time(spark):
     def day(n):
         return datetime.datetime(2024, 1, n)
