@@ -61,3 +61,15 @@ def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and all other letters as they are."""
     plain = F.octet_length(text) == F.length(text)
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def join_by_size(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """``rows`` joined with ``groups`` on ``keys``; ``size`` tells how many rows a group meets.
+
+    Groups with more than a thousandth of these rows, which are fewer than a thousand, are
+    broadcast, so that none of them fills a task of its own. ``size`` is left out.
+    """
+    least = (groups.agg(F.sum(size)).first()[0] or 0) / 1000
+    hot = F.broadcast(groups.where(F.col(size) > least).drop(size))
+    rare = groups.where(F.col(size) <= least).drop(size)
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(rare, keys))

@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchlens.llm.common import lower_ascii, packed, stored, unpacked
+from merchlens.llm.common import join_by_size, lower_ascii, packed, stored, unpacked
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 KEY = ["hash", "check"]
-# Keys that hold more than this part of all lines are joined apart; there are at most so many of them.
-HOT_KEYS = 1000
 
 
 def split_lines(text: Column) -> Column:
@@ -41,11 +39,7 @@ def shared_lines(lines: DataFrame, least_docs: int) -> DataFrame:
 
 def _surplus(lines: DataFrame, shared: DataFrame) -> DataFrame:
     """The rows of ``lines`` with a shared key, outside the first document that has it."""
-    total = lines.count()
-    is_hot = F.col("lines") * HOT_KEYS > total
-    hot = F.broadcast(shared.where(is_hot).select(*KEY, "first_doc"))
-    rare = shared.where(~is_hot).select(*KEY, "first_doc")
-    found = lines.join(hot, KEY).unionByName(lines.join(hot, KEY, "left_anti").join(rare, KEY))
+    found = join_by_size(lines, shared.select(*KEY, "first_doc", "lines"), KEY, "lines")
     return found.where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
 
 

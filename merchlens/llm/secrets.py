@@ -8,10 +8,10 @@ widely copied example. Only SQL functions run on the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchlens.llm.common import packed, stored, unpacked
+from merchlens.llm.common import join_by_size, packed, stored, unpacked
 
 # Kind -> (pattern, group of the secret value, its least length). The value ends the match.
 BASE_KINDS = {
@@ -26,27 +26,31 @@ FURTHER_KINDS = {
     "pem": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----", 0, 64),
 }
 KINDS = [*BASE_KINDS, *FURTHER_KINDS]
+MATCHES = "array<struct<place:int,number:int,gap:int,size:int,value:string>>"
 FIELDS = "array<struct<start:int,place:int,kind:string,end:int,value:string>>"
 
 
-def _candidates(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Matches of ``pattern`` in order, as structs of FIELDS; positions count code points."""
+def _matches(text: Column, kind: str, pattern: str, group: int) -> Column:
+    """All matches of ``pattern`` in order: the characters since the one before, its own, and the secret value."""
     regex = F.lit(pattern)
     parts = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("all"),
                          F.regexp_extract_all(text, regex, F.lit(group)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(FIELDS).alias("found"))
+    measured = F.transform(F.filter(parts, lambda part: part["all"].isNotNull()), lambda part, i: F.struct(
+        F.lit(KINDS.index(kind)).alias("place"), i.alias("number"), F.length(part["gap"]).alias("gap"),
+        F.length(part["all"]).alias("size"), part["value"].alias("value")))
+    return F.when(text.rlike(pattern), measured).otherwise(F.array().cast(MATCHES))
 
-    def step(state, part):
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.length(part["all"])
-        match = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("place"), F.lit(kind).alias("kind"),
-                         end.alias("end"), part["value"].alias("value"))
-        keep = F.length(part["value"]) >= least
-        return F.struct(end.alias("at"), F.when(keep, F.concat(state["found"], F.array(match).cast(FIELDS)))
-                        .otherwise(state["found"]).alias("found"))
 
-    matches = F.filter(parts, lambda part: part["all"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(matches, start, step, lambda s: s["found"])).otherwise(F.array().cast(FIELDS))
+def _candidates(rows: DataFrame) -> DataFrame:
+    """One row for each match with a long enough value: ``c`` (as in FIELDS) and value_hash; positions count code points."""
+    single = rows.where(F.size("found") > 0).select("at", "owner", "repository", F.inline("found"))
+    before = Window.partitionBy("at", "place").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    single = single.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(before).cast("int"))
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+    least = F.array(*[F.lit(spec[2]) for spec in (BASE_KINDS | FURTHER_KINDS).values()])
+    return single.where(F.length("value") >= F.get(least, F.col("place"))).select(
+        "at", "owner", "repository", F.sha2("value", 256).alias("value_hash"),
+        F.struct((F.col("end") - F.col("size")).alias("start"), "place", F.get(kinds, F.col("place")).alias("kind"), "end", "value").alias("c"))
 
 
 def _listed(spans: Column) -> Column:
@@ -58,32 +62,25 @@ def _number_of(kind: str) -> Column:
 
 
 def _holders(candidates: DataFrame) -> DataFrame:
-    """value_hash with its numbers of distinct owners and repositories; one step per level, so no key is hot."""
-    return (candidates.select("value_hash", "owner", "repository").distinct()
-            .groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
-            .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+    """value_hash with its numbers of occurrences, distinct owners and repositories; one step per level, so no key is hot."""
+    return (candidates.groupBy("value_hash", "owner", "repository").agg(F.count("*").alias("n"))
+            .groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"), F.sum("n").alias("n"))
+            .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), F.sum("n").alias("n")))
 
 
-def _scanned(docs: DataFrame, keep: Column, owner: Column, repository: Column, live_owners: int,
-             live_repositories: int) -> DataFrame:
-    """``keep`` as ``row`` for every document, with ``base`` and ``spans`` (arrays of FIELDS), n_live, n_example."""
+def _scanned(docs: DataFrame, keep: Column, owner: Column | None, repository: Column | None, live_owners: int,
+             live_repositories: int) -> tuple[DataFrame, DataFrame]:
+    """(``keep`` as ``row`` and ``at`` for every document, its candidates as ``at``, ``c`` and whether they are ``live``)."""
+    owner = F.col("source") if owner is None else owner
+    repository = F.struct("source", "lang") if repository is None else repository
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = F.concat(*[_candidates(text, k, *spec) for k, spec in (BASE_KINDS | FURTHER_KINDS).items()])
+    found = F.concat(*[_matches(text, k, *spec[:2]) for k, spec in (BASE_KINDS | FURTHER_KINDS).items()])
     rows = stored(docs.select(keep.alias("row"), F.monotonically_increasing_id().alias("at"), owner.alias("owner"),
                               repository.alias("repository"), found.alias("found")), "secret-candidates")
-    single = (rows.where(F.size("found") > 0).select("at", "owner", "repository", F.explode("found").alias("c"))
-              .withColumn("value_hash", F.sha2("c.value", 256)))
+    single = stored(_candidates(rows), "secret-values")
     live = (F.col("owners") <= live_owners) & (F.col("repositories") <= live_repositories)
-    judged = single.join(stored(_holders(single), "secret-holders"), "value_hash").withColumn("live", live)
-    base = F.col("c.place") < len(BASE_KINDS)
-    verdicts = stored(judged.groupBy("at").agg(
-        F.sort_array(F.collect_list(F.when(base, F.col("c")))).alias("base"),
-        F.sort_array(F.collect_list(F.when(base | F.col("live"), F.col("c")))).alias("spans"),
-        F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_example")), "secret-verdicts")
-    none = F.array().cast(FIELDS)
-    return rows.select("row", "at").join(verdicts, "at", "left").select(
-        "row", F.coalesce("base", none).alias("base"), F.coalesce("spans", none).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_example", F.lit(0)).alias("n_example"))
+    judged = join_by_size(single, stored(_holders(single), "secret-holders"), ["value_hash"], "n").select("at", "c", live.alias("live"))
+    return rows.select("row", "at"), judged
 
 
 def find_secrets(docs: DataFrame, owner: Column | None = None, repository: Column | None = None,
@@ -99,10 +96,17 @@ def find_secrets(docs: DataFrame, owner: Column | None = None, repository: Colum
     language. Null owners count as one. A null text is empty. Every input row gives a row;
     result columns replace input columns of the same name.
     """
-    owner = F.col("source") if owner is None else owner
-    repository = F.struct("source", "lang") if repository is None else repository
     columns = [c for c in docs.columns if c.lower() != "text"]
-    found = _scanned(docs, packed(docs.select(*columns)), owner, repository, live_owners, live_repositories)
+    rows, judged = _scanned(docs, packed(docs.select(*[F.col(f"`{c}`") for c in columns])), owner, repository, live_owners, live_repositories)
+    is_base = F.col("c.place") < len(BASE_KINDS)
+    lists = stored(judged.groupBy("at").agg(
+        F.sort_array(F.collect_list(F.when(is_base, F.col("c")))).alias("base"),
+        F.sort_array(F.collect_list(F.when(is_base | F.col("live"), F.col("c")))).alias("spans"),
+        F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_example")), "secret-verdicts")
+    none = F.array().cast(FIELDS)
+    found = rows.join(lists, "at", "left").select(
+        "row", F.coalesce("base", none).alias("base"), F.coalesce("spans", none).alias("spans"),
+        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_example", F.lit(0)).alias("n_example"))
     counts = {f"n_{kind}": _number_of(kind).cast("long") for kind in BASE_KINDS}
     found = found.select("row", *[c.alias(n) for n, c in counts.items()], F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                          _listed(F.col("spans")).alias("spans"), "n_live", "n_example")
@@ -111,18 +115,20 @@ def find_secrets(docs: DataFrame, owner: Column | None = None, repository: Colum
 
 def redact_secrets(docs: DataFrame, owner: Column | None = None, repository: Column | None = None,
                    live_owners: int = 2, live_repositories: int = 3, mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with the value of every finding replaced by ``mask``; other texts stay as they are."""
-    owner = F.col("source") if owner is None else owner
-    repository = F.struct("source", "lang") if repository is None else repository
-    found = _scanned(docs, packed(docs), owner, repository, live_owners, live_repositories)
-    text = F.col("row.text")
-    values = F.sort_array(F.transform("spans", lambda s: F.struct((s["end"] - F.length(s["value"])).alias("start"), s["end"].alias("end"))))
-
-    def step(state, s):
-        gap = F.when(s["start"] >= state["at"], F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask)))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], F.coalesce(gap, F.lit(""))).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    cleaned = F.aggregate(values, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    found = found.withColumn("clean", F.when(F.size("spans") > 0, cleaned).otherwise(text))
-    return found.select(*[F.col("clean").alias(c) if c.lower() == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    """``docs`` with the value of every finding replaced by ``mask``; other texts stay as they are.
+
+    Owners and repositories are those of ``find_secrets``. Overlapping values get one mask.
+    """
+    rows, judged = _scanned(docs, packed(docs), owner, repository, live_owners, live_repositories)
+    values = judged.where((F.col("c.place") < len(BASE_KINDS)) | F.col("live")).select(
+        "at", (F.col("c.end") - F.length("c.value")).alias("start"), F.col("c.end").alias("end"))
+    before = Window.partitionBy("at").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    values = values.withColumn("clear", F.coalesce(F.max("end").over(before), F.lit(0)))
+    clear = F.when(F.col("start") >= F.col("clear"), F.struct(F.col("clear").alias("start"), F.col("start").alias("end")))
+    gaps = stored(values.groupBy("at").agg(F.sort_array(F.collect_list(clear)).alias("gaps"), F.max("end").alias("last")), "clear-text")
+    # Cutting single characters from an array takes no longer at the end of a long text.
+    cut = rows.join(gaps, "at", "left").select("row", "gaps", "last", F.when(F.col("gaps").isNotNull(), F.split("row.text", "")).alias("letters"))
+    whole = F.concat("gaps", F.array(F.struct(F.col("last").alias("start"), F.size("letters").alias("end"))))
+    clean = F.array_join(F.transform(whole, lambda g: F.array_join(F.slice("letters", g["start"] + 1, g["end"] - g["start"]), "")), mask)
+    cut = cut.withColumn("clean", F.when(F.col("gaps").isNotNull(), clean).otherwise(F.col("row.text")))
+    return cut.select(*[F.col("clean").alias(c) if c.lower() == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])

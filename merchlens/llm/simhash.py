@@ -17,11 +17,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchlens.llm.common import packed, stored
+from merchlens.functions.shipping import ship_with_udfs
+from merchlens.llm.common import join_by_size, packed, stored
 from merchlens.session import materialize
 
+ship_with_udfs(__name__)
+
 SEED = 42
-SEGMENTS = 3
+_ROW_COST = 10  # shuffling a looked-up value costs about as much as comparing so many fingerprints
 _CHUNK = 1 << 16
 _BYTE_ROWS = 255  # so many 0/1 rows can be summed in a byte
 
@@ -63,7 +66,7 @@ def fingerprints(text: Column, shingle: int) -> Column:
     return of(text)
 
 
-def segment_balls(max_bits: int, segments: int = SEGMENTS) -> list[tuple[int, int, list[int]]]:
+def segment_balls(max_bits: int, segments: int) -> list[tuple[int, int, list[int]]]:
     """(shift, width, masks) of each segment to look up.
 
     If each segment i differed in more than r_i bits, the whole would differ in at least
@@ -82,9 +85,26 @@ def segment_balls(max_bits: int, segments: int = SEGMENTS) -> list[tuple[int, in
     return balls
 
 
-def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
+def candidates_each(max_bits: int, segments: int, count: int) -> float:
+    """How many of ``count`` evenly spread fingerprints each one meets in its look-ups."""
+    return sum(len(masks) * count / 2**width for _, width, masks in segment_balls(max_bits, segments))
+
+
+def best_segments(max_bits: int, count: int) -> int:
+    """The number of segments for ``count`` fingerprints: fewer and wider ones on larger tables.
+
+    With 4 bits, up to 100,000 fingerprints get 5 segments and a billion 2. On the way
+    each meets some thousand others at most.
+    """
+    def cost(segments: int) -> float:
+        looked_up = sum(len(masks) for *_, masks in segment_balls(max_bits, segments))
+        return _ROW_COST * looked_up + candidates_each(max_bits, segments, count)
+    return min(range(max(2, (max_bits + 2) // 3), max(3, max_bits + 2)), key=cost)
+
+
+def linked_fingerprints(distinct: DataFrame, max_bits: int, segments: int | None = None) -> DataFrame:
     """Pairs (a, b), a < b, of the distinct fingerprints ``fp`` that differ in at most ``max_bits`` bits."""
-    balls = segment_balls(max_bits)
+    balls = segment_balls(max_bits, segments or best_segments(max_bits, distinct.count()))
 
     def entry(i: int, shift: int, width: int, mask: Column) -> Column:
         value = F.shiftrightunsigned("fp", shift).bitwiseAND(F.lit((1 << width) - 1))
@@ -129,12 +149,15 @@ def components(links: DataFrame) -> DataFrame:
         edges.select("lo", "lo").distinct())
 
 
-def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``prints`` (doc_id, fp and more) with the fingerprint ``root`` that names the component."""
-    distinct = stored(prints.select("fp").distinct(), "simhash-distinct")
+def _first_rows(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """fp, the number of its rows, and the least ``first`` in its component, for every fingerprint of ``prints``."""
+    distinct = stored(prints.groupBy("fp").agg(F.count("*").alias("n"), F.min(first).alias("own")), "simhash-distinct")
     roots = stored(components(linked_fingerprints(distinct, max_bits)), "simhash-roots")
-    return (prints.join(roots, prints["fp"] == roots["node"], "left")
-            .select(*prints.columns, F.coalesce("root", "fp").alias("root")))
+    # Components are named by way of their distinct fingerprints, so copies are no burden.
+    linked = stored(distinct.join(roots, F.col("fp") == F.col("node")).select("fp", "n", "own", "root"), "simhash-linked")
+    names = linked.groupBy("root").agg(F.min("own").alias("first"), F.count("*").alias("size"))
+    alone = distinct.join(roots, F.col("fp") == F.col("node"), "left_anti")
+    return join_by_size(linked, stored(names, "simhash-names"), ["root"], "size").select("fp", "n", "first").union(alone.select("fp", "n", "own"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
@@ -145,10 +168,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     fingerprint zero. Null ids take part, but never name a component with other ids.
     """
     prints = stored(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fp")), "simhash-prints")
-    grouped = _grouped(prints, max_bits)
-    names = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(names, "root").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    named = stored(_first_rows(prints, F.col("doc_id"), max_bits), "simhash-components")
+    return join_by_size(prints, named, ["fp"], "n").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
@@ -158,7 +180,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -
     """
     rows = stored(docs.select(packed(docs), "doc_id", F.monotonically_increasing_id().alias("at"),
                               fingerprints(F.col("text"), shingle).alias("fp")), "simhash-documents")
-    grouped = _grouped(rows.select("doc_id", "at", "fp"), max_bits)
-    first = grouped.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "at"))["at"].alias("first"))
-    surplus = stored(grouped.join(first, "root").where("at <> first").select("at"), "simhash-surplus")
-    return rows.join(surplus, "at", "left_anti").select("row.*")
+    first = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "at")
+    kept = stored(_first_rows(rows.select("doc_id", "at", "fp"), first, max_bits).select("first.at").distinct(), "simhash-kept")
+    return rows.join(kept, "at", "left_semi").select("row.*")
