@@ -19,12 +19,23 @@ CSV_OPTIONS = {
 }
 
 
+def _unless_replacing(df: DataFrame, path: str) -> DataFrame:
+    """``df``, computed beforehand if there is earlier output at ``path``, which a failure must not cost.
+
+    A new folder has nothing to lose, so its rows are written once.
+    """
+    spark = df.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return materialize(df) if exists else df
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of UTF-8 CSV part files with a header, replacing earlier output.
 
-    The rows are computed first; if that fails, the earlier output stays.
+    If computing the rows fails, the earlier output stays.
     """
-    materialize(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _unless_replacing(df, path).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def has_line_breaks(spark: SparkSession, path: str) -> bool:
@@ -71,8 +82,8 @@ def export_csv(tables: dict[str, DataFrame], directory: str, parallelism: int =
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet. It is computed first, so a failure leaves earlier output as it is."""
-    materialize(df).write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet, replacing earlier output; a failure to compute it leaves that as it is."""
+    _unless_replacing(df, path).write.mode("overwrite").parquet(path)
 
 
 def write_text_lines(lines: DataFrame, path: str, order_col: str = "line_no",
