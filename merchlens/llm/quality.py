@@ -7,7 +7,8 @@ which an exact binomial test shows that at most ``max_loss`` of the good documen
 rejected by all rules together. Each step rejects what the one before does and more, so the
 steps need no correction for their number. Where good documents stop one rule early, the
 rules behind it would never be tried; further sequences that start with another rule share a
-small part of the error, and the one that gets furthest counts. With probability
+small part of the error, and the one that catches most labelled junk counts. Steps that catch no
+more of it are not taken, as they could only cost good documents. With probability
 ``1 - error`` every stratum keeps the promise. A stratum with too few good labels to prove
 anything (under 154 at the default loss and error, 223 with four strata) gets no cutoff and
 loses nothing.
@@ -102,16 +103,17 @@ def most_rejected(n: Column, share: float, error: Column) -> Column:
 
 def proven_cutoffs(scored: DataFrame, labels: DataFrame, max_loss: float, error: float) -> DataFrame:
     """One row per stratum with the chosen cutoff of every rule (null: none is proven)."""
-    good = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
-            .agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id"))
-    holdout = scored.where("NOT base_failed").select("doc_id", "stratum", *RULES).join(good, "doc_id")
+    known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
+             .agg((F.min("quality") == 1).alias("good")))
+    holdout = scored.where("NOT base_failed").select("doc_id", "stratum", *RULES).join(known, "doc_id")
     rules = list(RULES)
     sequences = [[(rule, cutoff) for rule in rules[k:] + rules[:k] for cutoff in RULES[rule][1]] for k in range(len(rules))]
     # The step of each sequence that first rejects a document; all later ones do too.
     first = [F.coalesce(*[F.when(F.col(rule) > cutoff, F.lit(i)) for i, (rule, cutoff) in enumerate(steps)], F.lit(len(steps)))
              .alias(f"first_{k}") for k, steps in enumerate(sequences)]
-    counts = holdout.select("stratum", *first).groupBy("stratum").agg(F.count("*").alias("n"), *[
-        F.count_if(F.col(f"first_{k}") <= i).alias(f"rejected_{k}_{i}") for k, steps in enumerate(sequences) for i in range(len(steps))])
+    counts = holdout.select("stratum", "good", *first).groupBy("stratum").agg(F.count_if("good").alias("n"), *[
+        F.count_if((F.col("good") == good) & (F.col(f"first_{k}") <= i)).alias(f"{name}_{k}_{i}")
+        for name, good in (("rejected", True), ("caught", False)) for k, steps in enumerate(sequences) for i in range(len(steps))])
     # Strata that could prove nothing even alone are not tested and take no share of the error.
     tested = F.col("n") * math.log1p(-max_loss) <= math.log(FIRST_SHARE * error)
     strata = counts.agg(F.greatest(F.count_if(tested), F.lit(1)).alias("strata"))
@@ -120,11 +122,14 @@ def proven_cutoffs(scored: DataFrame, labels: DataFrame, max_loss: float, error:
         most_rejected(F.col("n"), max_loss, share * error / F.col("strata")).alias(name) for name, share in shares.items()])
 
     def reached(k: int) -> Column:
-        """How far sequence ``k`` gets, and the cutoffs it proves."""
+        """How much junk sequence ``k`` catches with what it proves, and the cutoffs up to there."""
         proven = [F.coalesce(F.col(f"rejected_{k}_{i}") <= F.col("allowed_other" if k else "allowed_first"), F.lit(False))
                   for i in range(len(sequences[k]))]
-        return F.struct(sum(p.cast("int") for p in proven).alias("steps"), F.lit(-k).alias("order"), *[
-            F.least(F.lit(None).cast("double"), *[F.when(p, F.lit(cutoff)) for p, (r, cutoff) in zip(proven, sequences[k]) if r == rule])
+        caught = [F.col(f"caught_{k}_{i}") for i in range(len(sequences[k]))]
+        most = F.greatest(F.lit(0), F.lit(0), *[F.when(p, c) for p, c in zip(proven, caught)])
+        taken = [p & (before < most) for p, before in zip(proven, [F.lit(0), *caught])]
+        return F.struct(most.alias("caught"), F.lit(-k).alias("order"), *[
+            F.least(F.lit(None).cast("double"), *[F.when(t, F.lit(cutoff)) for t, (r, cutoff) in zip(taken, sequences[k]) if r == rule])
             .alias(f"max_{rule}") for rule in rules])
 
     return allowed.select("stratum", F.array_max(F.array(*[reached(k) for k in range(len(rules))])).alias("best")).select(
