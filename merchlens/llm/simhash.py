@@ -181,5 +181,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -
     rows = stored(docs.select(packed(docs), "doc_id", F.monotonically_increasing_id().alias("at"),
                               fingerprints(F.col("text"), shingle).alias("fp")), "simhash-documents")
     first = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "at")
-    kept = stored(_first_rows(rows.select("doc_id", "at", "fp"), first, max_bits).select("first.at").distinct(), "simhash-kept")
-    return rows.join(kept, "at", "left_semi").select("row.*")
+    kept = _first_rows(rows.select("doc_id", "at", "fp"), first, max_bits).select("first.at")
+    # The texts meet the rows to drop, which are few, not those to keep.
+    surplus = stored(rows.select("at").join(kept, "at", "left_anti"), "simhash-surplus")
+    return rows.join(surplus, "at", "left_anti").select("row.*")
