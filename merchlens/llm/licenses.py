@@ -81,6 +81,18 @@ NOTICES = {
         "provided that the above copyright notice and this permission notice appear in all copies"),
     "CC0 text": (
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    "GPL-2.0 terms": "under the terms of the GNU General Public License version 2",
+    "GPL-3.0 terms": "under the terms of the GNU General Public License version 3",
+    "GPL-2.0 short": "Licensed under the GNU GPL v2",
+    "GPL-3.0 short": "Licensed under the GNU GPL v3",
+    "LGPL-3.0 short": "Licensed under the GNU LGPL v3",
+    "AGPL-3.0 short": "Licensed under the GNU AGPL v3",
+    "CC-BY-4.0 name": "Creative Commons Attribution 4.0 International License",
+    "CC-BY-SA-4.0 name": "Creative Commons Attribution-ShareAlike 4.0 International License",
+    "CC-BY-ND-4.0 name": "Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "CC-BY-NC-4.0 name": "Creative Commons Attribution-NonCommercial 4.0 International License",
+    "CC-BY-NC-SA-4.0 name": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "CC-BY-NC-ND-4.0 name": "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
 }
 # The words of a notice that name its license: family and version.
 NAMING = {
@@ -90,7 +102,18 @@ NAMING = {
     "CC-BY-4.0": "cc by 4.0", "CC-BY-SA-4.0": "cc by sa 4.0", "CC-BY-ND-4.0": "cc by nd 4.0", "CC-BY-NC-4.0": "cc by nc 4.0",
     "CC-BY-NC-SA-4.0": "cc by nc sa 4.0", "CC-BY-NC-ND-4.0": "cc by nc nd 4.0", "CC0-1.0": "cc0",
     "GPL text": "gnu general public", "LGPL text": "lesser general public", "AGPL text": "affero general public",
+    "GPL-2.0 terms": "gnu general public 2", "GPL-3.0 terms": "gnu general public 3",
+    "GPL-2.0 short": "gpl v2", "GPL-3.0 short": "gpl v3", "LGPL-3.0 short": "lgpl v3", "AGPL-3.0 short": "agpl v3",
+    "CC-BY-4.0 name": "attribution 4.0", "CC-BY-SA-4.0 name": "attribution sharealike 4.0",
+    "CC-BY-ND-4.0 name": "attribution noderivatives 4.0", "CC-BY-NC-4.0 name": "attribution noncommercial 4.0",
+    "CC-BY-NC-SA-4.0 name": "attribution noncommercial sharealike 4.0",
+    "CC-BY-NC-ND-4.0 name": "attribution noncommercial noderivatives 4.0",
 }
+# Source files name their license by its identifier in a tag.
+for _id in ("Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+            "AGPL-3.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0"):
+    NOTICES[f"{_id} tag"] = f"SPDX-License-Identifier: {_id}"
+    NAMING[f"{_id} tag"] = _id.lower().replace("-", " ")
 _WORD = re.compile(r"\w+(?:\.\w+)*")
 
 

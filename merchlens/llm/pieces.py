@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,7 @@ SPACE = "▁"  # stands for a blank inside pieces
 _LATIN = "A-Za-z\u00c0-\u024f"
 _UNIT = re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{_LATIN}{SPACE}]+|{SPACE}+")
 _WHOLE = re.compile("(?s).+")
-_CACHED_UNITS = 500_000
-_CACHED_CHARS = 64
+_REMEMBERED_CHARS = 5_000_000
 
 
 def default_model() -> str:
@@ -64,6 +63,7 @@ class PieceCodec:
         self.sizes = {end: sorted(sizes, reverse=True) for end, sizes in endings.items()}
         self.follows: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.held = 0  # characters in ``known``
         self.raw = [b"" if i < 3 else bytes([i - first_byte]) if i in special else p.replace(SPACE, " ").encode()
                     for i, p in enumerate(pieces)]
 
@@ -138,32 +138,20 @@ class PieceCodec:
     def _packed(self, path: Iterable[str]) -> bytes:
         return array("i", [i for piece in path for i in self._ids_of(piece)]).tobytes()
 
-    def _learn(self, units: set[str]) -> None:
-        """Encode new short units in sorted order: a unit goes on from what it shares with the one before."""
-        if len(self.known) + len(units) > _CACHED_UNITS:
+    def _streamed(self, unit: str) -> bytes:
+        """The ids of a unit from the streaming pass, remembered, as most units come again."""
+        if self.held > _REMEMBERED_CHARS:
             self.known.clear()
-        last, previous = [""], ""
-        for unit in sorted(units):
-            shared = 0
-            for a, b in zip(unit, previous):
-                if a != b:
-                    break
-                shared += 1
-            del last[shared + 1:]
-            self._extend(last, unit, 0, len(unit))
-            self.known[unit] = self._packed(self._path(last, len(unit)))
-            previous = unit
-
-    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """The ids of each text. Units seen before come from memory; long ones are streamed."""
-        split = [self.unit.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        distinct = set().union(*split)
-        self._learn({u for u in distinct if len(u) <= _CACHED_CHARS and u not in self.known})
-        known = self.known
-        return [np.frombuffer(b"".join([known.get(u) or self._packed(self.stream(u)) for u in units]), "<i4") for units in split]
+            self.held = 0
+        found = self.known[unit] = self._packed(self.stream(unit))
+        self.held += len(unit)
+        return found
 
     def encode(self, text: str) -> np.ndarray:
-        return self.encode_all([text])[0]
+        """The ids of ``text``."""
+        units = self.unit.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        known = self.known
+        return np.frombuffer(b"".join([known.get(u) or self._streamed(u) for u in units]), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         raw = self.raw
@@ -203,7 +191,7 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text") -
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = [t or "" for t in part.column(part.num_columns - 1).to_pylist()]
-                ids = codec.encode_all(texts)
+                ids = [codec.encode(t) for t in texts]
                 ends = np.cumsum([0, *map(len, ids)]).astype("i4")
                 flat = pa.array(np.concatenate(ids), pa.int32())
                 back = [codec.decode(i) == t for i, t in zip(ids, texts)]
