@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchlens.functions.columns import percent, round_half_even
+from merchlens.operators.windows import grouped_quantiles
 from merchlens.session import materialize
 
 LISTING_COLUMNS = ["date", "asin", "name", "bsr", "price", "reviews", "rating"]
@@ -137,6 +138,24 @@ def name_words(name: Column) -> Column:
     return F.array_distinct(F.transform(runs, lambda w: F.lower(w)))
 
 
+def market_niches(listings: DataFrame) -> DataFrame:
+    """Per word in the names of the last date's listings: how much demand they have, and how strong they are.
+
+    Demand is the share of inverse best-seller ranks, in percent of all that day's listings. A
+    listing counts for each of its words, so shares don't add up to 100.
+    """
+    last = listings.agg(F.max("date").alias("date"))
+    current = materialize(distinct_listings(listings).where("bsr > 0").join(F.broadcast(last), "date"))
+    total = current.agg(F.sum(1 / F.col("bsr")).alias("total"))
+    named = materialize(current.select(F.explode(name_words(F.col("name"))).alias("word"), "bsr", "price", "reviews", "rating"))
+    niches = named.groupBy("word").agg(F.count("*").alias("listings"), F.sum(1 / F.col("bsr")).alias("demand"), F.avg("rating").alias("mean_rating"))
+    for column in ("price", "reviews"):
+        medians = grouped_quantiles(named, ["word"], column, [0.5])
+        niches = niches.join(medians.select("word", F.col("quantiles")[0].alias(f"median_{column}")), "word", "left")
+    return niches.crossJoin(F.broadcast(total)).select(
+        "word", "listings", percent(F.col("demand"), F.col("total")).alias("share_pct"), "median_price", "median_reviews", "mean_rating")
+
+
 def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of distinct word sets (``words``) whose common words are at least half of all their words.
 
@@ -243,6 +262,14 @@ WHERE price IS NOT NULL AND prev_price IS NOT NULL AND price < 0.95 * prev_price
 ORDER BY asin, date
 """
 
+MARKET_NICHES_SQL = f"""
+WITH d AS (SELECT * FROM {_D} WHERE date = (SELECT max(date) FROM listings) AND bsr > 0),
+w AS (SELECT unnest(list_distinct(list_transform(regexp_extract_all(name, '\\p{{L}}+'), lambda w: lower(w)))) AS word, d.* FROM d)
+SELECT word, count(*) AS listings, 100 * sum(1.0 / bsr) / (SELECT sum(1.0 / bsr) FROM d) AS share_pct, median(price) AS median_price,
+       CAST(median(reviews) AS DOUBLE) AS median_reviews, avg(rating) AS mean_rating
+FROM w GROUP BY word
+"""
+
 PRICE_BENCHMARK_SQL = f"""
 WITH p AS (SELECT product_id, price, list_distinct(list_transform(regexp_extract_all(name, '\\p{{L}}+'), lambda w: lower(w))) AS w
            FROM product_catalog),

@@ -55,6 +55,25 @@ def rfm_features(parsed: DataFrame) -> DataFrame:
                     "frequency", "monetary"))
 
 
+def revenue_curve(features: DataFrame) -> DataFrame:
+    """Customers, revenue and its share for the best 1 %, 2 % and so on up to 100 % of customers by spend.
+
+    Numbers of customers are rounded up. Each customer falls into the first percent that
+    takes it in; these hundred groups are then added up.
+    """
+    ranked = ordinal_rank(features.select("customer_id", "monetary"), [F.desc_nulls_last("monetary"), "customer_id"], "place")
+    whole = ranked.agg(F.count("*").alias("n"), F.sum(F.col("monetary").cast("decimal(38,8)")).alias("total")).where("n > 0")
+    first = F.expr("CAST((100 * (place - 1)) DIV n + 1 AS INT)").alias("top_pct")
+    groups = (ranked.crossJoin(F.broadcast(whole)).groupBy(first)
+              .agg(F.sum(F.col("monetary").cast("decimal(38,8)")).alias("spend"), F.min("monetary").alias("least")))
+    percents = features.sparkSession.range(1, 101).select(F.col("id").cast("int").alias("top_pct"))
+    so_far = Window.orderBy("top_pct")  # over a hundred rows
+    revenue = F.sum("spend").over(so_far).cast("double")
+    return percents.crossJoin(whole).join(groups, "top_pct", "left").select(
+        "top_pct", F.expr("(top_pct * n + 99) DIV 100").alias("customers"), revenue.alias("revenue"),
+        percent(revenue, F.col("total")).alias("revenue_share"), F.min("least").over(so_far).alias("min_monetary"))
+
+
 def rfm_scores(features: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Quintile scores for customers with a recency, and the recency-frequency cell.
 
@@ -264,6 +283,15 @@ SELECT customer_id, MAX(invoice_ts) AS last_purchase,
 FROM p WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
+REVENUE_CURVE_SQL = f"""
+WITH f AS ({RFM_FEATURES_SQL}),
+r AS (SELECT monetary, row_number() OVER (ORDER BY monetary DESC) AS place, count(*) OVER () AS n, sum(monetary) OVER () AS total FROM f)
+SELECT CAST(p.range AS INTEGER) AS top_pct, (p.range * n + 99) // 100 AS customers, sum(monetary) AS revenue,
+       100 * sum(monetary) / nullif(any_value(total), 0) AS revenue_share, min(monetary) AS min_monetary
+FROM range(1, 101) p JOIN r ON place <= (p.range * n + 99) // 100
+GROUP BY p.range, n
+"""
+
 RFM_SCORES_SQL = f"""
 WITH f AS (SELECT * FROM ({RFM_FEATURES_SQL}) WHERE recency IS NOT NULL),
 e AS (SELECT quantile_cont(recency, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS re,

@@ -77,3 +77,8 @@ def price_benchmark_job(spark: SparkSession, base_dir: str, out_dir: str | None
     write_parquet(ops.matched_listings(catalog, ops.listing_endpoints(_l(spark, base_dir))), f"{out}/matches")
     write_parquet(ops.price_benchmark(catalog, spark.read.parquet(f"{out}/matches")), f"{out}/prices")
     return spark.read.parquet(f"{out}/prices")
+
+
+def market_niches(spark, base_dir):
+    """Demand and strength of the current listings by the words of their names."""
+    return ops.market_niches(_l(spark, base_dir))

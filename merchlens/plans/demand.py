@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlens.operators import demand as ops
+from merchlens.operators.reorder_simulation import reorder_simulation
 from merchlens.session import materialize, output_dir
 from merchlens.sources.sinks import write_csv, write_parquet, write_text_lines
 from merchlens.sources.tables import read_table
@@ -141,3 +142,11 @@ def forecast_backtest_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     write_csv(origins.groupBy("product_id").agg(F.count("*").alias("origins"), F.avg("fit_mae").alias("fit_mae"),
                                                 F.avg("naive_mae").alias("naive_mae")), f"{out}/products")
     return origins
+
+
+def reorder_simulation_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole what-if run: past demand replayed with three safety factors; writes and returns lost sales and stock held."""
+    out = out_dir or output_dir(spark, "reorder_simulation")
+    days, supply = (read_table(spark, base_dir, name) for name in ("product_days", "product_supply"))
+    write_parquet(reorder_simulation(days, supply), f"{out}/products")
+    return spark.read.parquet(f"{out}/products")

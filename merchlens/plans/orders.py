@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlens.operators import orders as ops
+from merchlens.operators import star_schema
 from merchlens.session import materialize, output_dir
 from merchlens.sources.sinks import export_csv, read_csv_folder, run_concurrently, write_csv, write_parquet
 from merchlens.sources.tables import read_table
@@ -140,3 +141,19 @@ def order_cleaning_job(spark: SparkSession, base_dir: str, out_dir: str | None =
         lambda: write_parquet(items.where(bad).select(*lines.columns, "reasons"), f"{out}/bad_items"),
         lambda: write_csv(ops.cleaning_report({"orders": (headers, orders), "items": (lines, items)}), f"{out}/report")])
     return spark.read.parquet(f"{out}/items")
+
+
+def star_schema_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole load of the star schema: writes both dimensions and the item facts; returns the facts as written.
+
+    Run again with the same ``out_dir``, it replaces them, and known members keep their keys.
+    """
+    out = out_dir or output_dir(spark, "star_schema")
+    headers, lines, catalog, shoppers = _t(spark, base_dir, "order_headers", "order_lines", "product_catalog", "shoppers")
+    dimensions = []
+    for name, members in (("customer", shoppers), ("product", catalog)):
+        keys = star_schema.kept_keys(members.select(f"{name}_id"), f"{out}/{name}_keys")
+        write_parquet(star_schema.dimension(members, keys, f"{name}_id", f"{name}_key"), f"{out}/{name}s")
+        dimensions.append(spark.read.parquet(f"{out}/{name}s"))
+    write_parquet(star_schema.item_facts(lines, headers, *dimensions), f"{out}/items")
+    return spark.read.parquet(f"{out}/items")

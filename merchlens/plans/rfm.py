@@ -109,3 +109,8 @@ def segment_migration_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     out = out_dir or output_dir(spark, "segment_migration")
     write_parquet(ops.quarterly_segments(load_parsed_invoices(spark, base_dir)), f"{out}/segments")
     return ops.segment_migration(spark.read.parquet(f"{out}/segments"))
+
+
+def customer_revenue_curve(spark, base_dir):
+    """The share of all spend that comes from the best 1 % to 100 % of customers."""
+    return ops.revenue_curve(load_features(spark, base_dir))

@@ -48,6 +48,8 @@ CASES = {
     "customer_360_job": (customer_plans.customer_360_job, customers.CUSTOMER_VIEW_SQL),
     "segment_migration_job": (rfm_plans.segment_migration_job, rfm.SEGMENT_MIGRATION_SQL),
     "price_benchmark_job": (competitor_plans.price_benchmark_job, competitors.PRICE_BENCHMARK_SQL),
+    "market_niches": (competitor_plans.market_niches, competitors.MARKET_NICHES_SQL),
+    "customer_revenue_curve": (rfm_plans.customer_revenue_curve, rfm.REVENUE_CURVE_SQL),
     "bought_together": (order_plans.bought_together, orders.BOUGHT_TOGETHER_SQL),
     "anomaly_drivers": (anomaly_plans.anomaly_drivers, anomaly.ANOMALY_DRIVERS_SQL),
     "promo_uplift": (demand_plans.promo_uplift, demand.PROMO_UPLIFT_SQL),
