@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from merchlens.operators import churn
 from merchlens.operators import customers as ops
+from merchlens.operators.recommendations import recommend
 from merchlens.plans.rfm import load_parsed_invoices
 from merchlens.session import output_dir
 from merchlens.sources.sinks import write_csv, write_parquet
@@ -34,3 +35,10 @@ def churn_prediction_job(spark: SparkSession, base_dir: str, out_dir: str | None
     scores = spark.read.parquet(f"{out}/scores")
     write_csv(churn.holdout_quality(scores), f"{out}/quality")
     return scores
+
+
+def product_recommendation_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole recommendation run: ten products for every storefront customer, written and returned."""
+    out = out_dir or output_dir(spark, "recommendations")
+    write_parquet(recommend(*read_tables(spark, base_dir, "web_orders", "product_catalog")), f"{out}/products")
+    return spark.read.parquet(f"{out}/products")

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from merchlens.operators import anomaly, clustering, competitors, customers, demand, explore, orders, rfm, sales, stockout
+from merchlens.operators import anomaly, clustering, competitors, customers, demand, explore, orders, recommendations, rfm, sales, stockout
 from merchlens.plans import anomaly as anomaly_plans
 from merchlens.plans import clustering as clustering_plans
 from merchlens.plans import competitors as competitor_plans
@@ -50,6 +50,7 @@ CASES = {
     "price_benchmark_job": (competitor_plans.price_benchmark_job, competitors.PRICE_BENCHMARK_SQL),
     "market_niches": (competitor_plans.market_niches, competitors.MARKET_NICHES_SQL),
     "customer_revenue_curve": (rfm_plans.customer_revenue_curve, rfm.REVENUE_CURVE_SQL),
+    "product_recommendation_job": (customer_plans.product_recommendation_job, recommendations.RECOMMENDATIONS_SQL),
     "bought_together": (order_plans.bought_together, orders.BOUGHT_TOGETHER_SQL),
     "anomaly_drivers": (anomaly_plans.anomaly_drivers, anomaly.ANOMALY_DRIVERS_SQL),
     "promo_uplift": (demand_plans.promo_uplift, demand.PROMO_UPLIFT_SQL),
