@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from merchlens.operators.advertising import campaign_report, credited_purchases
 from merchlens.operators.relationships import relationships
 from merchlens.operators.reorder_simulation import replay
-from merchlens.plans import demand, orders
+from merchlens.plans import demand, explore, orders
 from merchlens.sources.tables import read_table
 
 HOUR = dt.timedelta(hours=1)
@@ -48,6 +48,26 @@ def test_joinable_columns_are_found_by_their_values(spark):
     assert found == {("b", "a.id", "a", "id", 2, 1, 50.0, 1), ("b", "word", "a", "tag", 3, 2, 200 / 3, 1)}
 
 
+def test_joinable_columns_of_the_shop_tables(spark, small_dir, scratch):
+    columns = {}
+    for name in explore.RELATED_TABLES:
+        table = read_table(spark, small_dir, name).distinct()
+        kinds, rows = dict(table.dtypes), table.toPandas()
+        for column in rows:
+            if kinds[column] in ("bigint", "string"):
+                columns[name, column] = kinds[column], rows[column]
+    want = set()
+    for (a, b) in product(columns, columns):
+        (kind, values), (key_kind, keys) = columns[a], columns[b]
+        if a[0] != b[0] and kind == key_kind and keys.notna().all() and keys.is_unique:
+            filled = values.dropna()
+            found = filled.isin(set(keys))
+            if found.any():
+                want.add((*a, *b, filled.nunique(), filled[found].nunique(), int((~found).sum())))
+    got = explore.relationship_detection_job(spark, small_dir, scratch).drop("match_pct")
+    assert {tuple(r) for r in got.collect()} == want and len(want) > 4
+
+
 def test_star_schema_loses_no_item_and_keeps_its_keys(spark, small_dir, data_root, scratch):
     facts = orders.star_schema_job(spark, small_dir, scratch)
     lines = read_table(spark, small_dir, "order_lines").distinct()
