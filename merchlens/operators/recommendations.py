@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from merchlens.functions.shipping import ship_with_udfs
 from merchlens.session import materialize
 
+ship_with_udfs(__name__)
+
+PART_PAIRS = 4_000_000  # pairs of products that a task holds at a time
+BLOCK_ROWS = 500_000
+
 
 def also_bought(bought: DataFrame) -> DataFrame:
     """Per ordered pair of products with a common customer: the share of ``product_id``'s buyers who bought ``other``.
@@ -22,19 +32,62 @@ def also_bought(bought: DataFrame) -> DataFrame:
     return pairs.join(buyers, "product_id").select("product_id", "other", (F.col("common") / F.col("buyers")).alias("share"))
 
 
+def _best_of_part(most: int, columns: list[str]):
+    """Scores the products of one part for one block of customers; gives each customer's ``most`` best."""
+    def best(bought: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if bought.empty or rows.empty:
+            return pd.DataFrame(columns=columns)
+        others, places = np.unique(np.concatenate(rows["others"].to_list()), return_inverse=True)
+        places = np.split(places, np.cumsum(rows["others"].map(len))[:-1])
+        row_of = dict(zip(rows["product_id"], zip(places, rows["shares"])))
+        place_of = {other: place for place, other in enumerate(others)}
+        found = []
+        for customer, products in bought.groupby("customer_id")["product_id"]:
+            scores = np.zeros(len(others))
+            for product in products:
+                if product in row_of:
+                    at, shares = row_of[product]
+                    scores[at] += shares
+            scores[[place_of[p] for p in products if p in place_of]] = 0
+            scores = np.rint(scores * 1e9) / 1e9
+            least = max(np.partition(scores, -most)[-most], 5e-10) if len(scores) > most else 5e-10
+            able = np.nonzero(scores >= least)[0]
+            # Places are in the order of product_id, and this sort keeps the order of ties.
+            top = able[np.argsort(-scores[able], kind="stable")[:most]]
+            found.append((np.full(len(top), customer), others[top], scores[top]))
+        return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
+    return best
+
+
 def recommend(orders: DataFrame, catalog: DataFrame, most: int = 10) -> DataFrame:
     """Per customer, the ``most`` catalog products they haven't ordered with the highest score; ties by product_id.
 
     The score of a product adds up, over the customer's products, the share of their buyers
     who ordered it too, rounded to nine decimals. Repeated orders change nothing.
+
+    A customer meets every product that shares a buyer with theirs, far too many to shuffle
+    as rows. Customers are dealt into blocks and products into parts; a task adds up the
+    shares for one block and one part, and the best of all parts are ranked.
     """
     bought = materialize(orders.where("customer_id IS NOT NULL AND product_id IS NOT NULL").select("customer_id", "product_id").distinct())
     on_offer = catalog.select(F.col("product_id").alias("other")).distinct()
-    shares = also_bought(bought).join(on_offer, "other", "left_semi")
-    # What the customer has ordered is paired with itself, which tells it apart without another join.
-    scores = (bought.join(shares, "product_id").groupBy("customer_id", "other")
-              .agg(F.round(F.sum("share"), 9).alias("score"), F.max(F.col("product_id") == F.col("other")).alias("ordered"))
-              .where("NOT ordered AND score > 0"))
+    shares = materialize(also_bought(bought).join(on_offer, "other", "left_semi"))
+    parts = math.ceil(shares.count() / PART_PAIRS) or 1
+    tasks = 2 * bought.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(bought.count() / BLOCK_ROWS), math.ceil(tasks / parts))
+    dealt = bought.withColumn("block", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast("int"))
+    rows = (shares.groupBy("product_id", F.pmod(F.xxhash64("other"), F.lit(parts)).cast("int").alias("part"))
+            .agg(F.collect_list(F.struct("other", "share")).alias("pairs"))
+            .select("product_id", "part", F.col("pairs.other").alias("others"), F.col("pairs.share").alias("shares")))
+    wanted = dealt.select("product_id", F.col("block").alias("to_block")).distinct()
+    asked = rows.join(wanted, "product_id")
+    asking = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    kinds = dict(bought.dtypes)
+    # A given number of partitions, as few bytes make much work here.
+    count, group = blocks * parts, ["block", "part"]
+    scores = (asking.repartition(count, *group).groupBy(*group).cogroup(asked.repartition(count, "to_block", "part").groupBy("to_block", "part"))
+              .applyInPandas(_best_of_part(most, ["customer_id", "other", "score"]),
+                             f"customer_id {kinds['customer_id']}, other {kinds['product_id']}, score double"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "other")
     return scores.withColumn("position", F.row_number().over(best)).where(F.col("position") <= most).select(
         "customer_id", "position", F.col("other").alias("product_id"), "score")

@@ -11,6 +11,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
+from merchlens.operators import recommendations
 from merchlens.operators.advertising import campaign_report, credited_purchases
 from merchlens.operators.relationships import relationships
 from merchlens.operators.reorder_simulation import replay
@@ -116,3 +117,20 @@ def test_simulation_covers_products_with_lead_time(spark, small_dir, scratch):
     supplied = days.join(read_table(spark, small_dir, "product_supply").where("lead_time_days >= 1"), "product_id")
     assert len(rows) == 3 * supplied.count() > 0 and not rows.duplicated(["product_id", "safety_pct"]).any()
     assert rows.groupby("safety_pct").mean_stock.mean().is_monotonic_increasing
+
+
+def test_recommendations_are_the_same_in_any_blocks_and_parts(spark, monkeypatch):
+    draw = random.Random(5)
+    bought = {(draw.randrange(60), int(30 * draw.random() ** 2)) for _ in range(300)}
+    monkeypatch.setattr(recommendations, "PART_PAIRS", 100)
+    monkeypatch.setattr(recommendations, "BLOCK_ROWS", 50)
+    rows = recommendations.recommend(spark.createDataFrame([*bought, *bought], "customer_id long, product_id long"),
+                                     spark.range(2, 40).withColumnRenamed("id", "product_id"), most=4).collect()
+    buyers = {p: {c for c, q in bought if q == p} for p in range(30)}
+    expected = []
+    for customer in {c for c, _ in bought}:
+        own = [p for p in buyers if customer in buyers[p]]
+        scores = {p: round(sum(len(buyers[q] & buyers[p]) / len(buyers[q]) for q in own), 9) for p in buyers if p not in own and p > 1}
+        best = sorted((-s, p) for p, s in scores.items() if s > 0)[:4]
+        expected += [(customer, i, p, -s) for i, (s, p) in enumerate(best, 1)]
+    assert sorted(map(tuple, rows)) == sorted(expected)
