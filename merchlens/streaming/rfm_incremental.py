@@ -3,8 +3,8 @@
 Stored state, all versioned or partitioned by batch id so a replayed batch changes
 nothing:
 
-* ``invoices/batch_id=B`` - the distinct (customer, invoice number) pairs first seen in
-  batch B; frequency counts each pair once however many batches repeat it.
+* ``invoices/batch_id=B`` - batch B summed up by customer and invoice number, and whether an
+  earlier batch had that pair; frequency counts each pair once however many batches repeat it.
 * ``customers`` (versioned) - per customer: latest parsed timestamp, distinct invoices,
   summed quantity x unit price (every line, repeats included).
 * ``snapshot`` (versioned) - the latest parsed timestamp seen, guests included.
@@ -26,7 +26,8 @@ from merchlens.sources.stored import committed_versions, drop_superseded, read_s
 
 STATE_SCHEMA = "customer_id BIGINT, last_purchase TIMESTAMP_NTZ, frequency BIGINT, monetary DECIMAL(38,8)"
 SNAPSHOT_SCHEMA = "latest TIMESTAMP_NTZ"
-PAIRS_SCHEMA = "customer_id BIGINT, invoice_no STRING, batch_id BIGINT"
+INVOICE_SCHEMA = "customer_id BIGINT, invoice_no STRING, last_purchase TIMESTAMP_NTZ, monetary DECIMAL(38,8), repeated BOOLEAN"
+PAIRS_SCHEMA = f"{INVOICE_SCHEMA}, batch_id BIGINT"
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -45,25 +46,27 @@ def _process(spark: SparkSession, state_dir: str):
         version = batch_id + 1
         if version in committed_versions(spark, customers_path):
             return
-        lines = parse_invoice_dates(batch)
-        known = lines.where(F.col("customer_id").isNotNull())
-        # Invoice pairs new in this batch: not seen in any earlier batch.
-        pairs = known.select("customer_id", "invoice_no").distinct()
+        # The lines are read and parsed once, and stored by invoice; all guests share one row.
+        known = F.col("customer_id").isNotNull()
+        invoices = (parse_invoice_dates(batch).withColumn("invoice_no", F.when(known, F.col("invoice_no")))
+                    .groupBy("customer_id", "invoice_no")
+                    .agg(F.max("invoice_ts").alias("last_purchase"),
+                         F.sum(F.col("quantity").cast("decimal(18,0)") * F.col("unit_price").cast(MONEY_DECIMAL))
+                         .cast("decimal(38,8)").alias("monetary")))
         if _fs_exists(spark, pairs_path):
             earlier = (spark.read.schema(PAIRS_SCHEMA).parquet(pairs_path)
-                       .where(F.col("batch_id") < batch_id).select("customer_id", "invoice_no"))
-            pairs = pairs.join(earlier, ["customer_id", "invoice_no"], "left_anti")
-        pairs.write.mode("overwrite").parquet(f"{pairs_path}/batch_id={batch_id}")
-        new_pairs = spark.read.parquet(f"{pairs_path}/batch_id={batch_id}")
-
-        partial = (known.groupBy("customer_id")
-                   .agg(F.max("invoice_ts").alias("last_purchase"),
-                        F.sum(F.col("quantity").cast("decimal(18,0)") * F.col("unit_price").cast(MONEY_DECIMAL))
-                        .cast("decimal(38,8)").alias("monetary"))
-                   .join(new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency")),
-                         "customer_id", "left")
-                   .select("customer_id", "last_purchase",
-                           F.coalesce("frequency", F.lit(0)).cast("long").alias("frequency"), "monetary"))
+                       .where((F.col("batch_id") < batch_id) & known & ~F.coalesce("repeated", F.lit(False)))
+                       .select("customer_id", "invoice_no", F.lit(True).alias("repeated")))
+            invoices = invoices.join(earlier, ["customer_id", "invoice_no"], "left")
+        else:
+            invoices = invoices.withColumn("repeated", F.lit(False))
+        invoices.write.mode("overwrite").parquet(f"{pairs_path}/batch_id={batch_id}")
+        invoices = spark.read.schema(INVOICE_SCHEMA).parquet(f"{pairs_path}/batch_id={batch_id}")
+
+        partial = (invoices.where(known).groupBy("customer_id")
+                   .agg(F.max("last_purchase").alias("last_purchase"),
+                        F.count_if(~F.coalesce("repeated", F.lit(False))).alias("frequency"),
+                        F.sum("monetary").cast("decimal(38,8)").alias("monetary")))
         old = read_stored(spark, customers_path, STATE_SCHEMA, before=version)
         merged = (old.unionByName(partial).groupBy("customer_id")
                   .agg(F.max("last_purchase").alias("last_purchase"),
@@ -71,7 +74,7 @@ def _process(spark: SparkSession, state_dir: str):
                        F.sum("monetary").cast("decimal(38,8)").alias("monetary")))
 
         old_snap = read_stored(spark, snapshot_path, SNAPSHOT_SCHEMA, before=version)
-        snap = old_snap.unionByName(lines.select(F.col("invoice_ts").alias("latest"))).agg(
+        snap = old_snap.unionByName(invoices.select(F.col("last_purchase").alias("latest"))).agg(
             F.max("latest").alias("latest"))
         snap.write.mode("overwrite").parquet(version_path(snapshot_path, version))
         merged.write.mode("overwrite").parquet(version_path(customers_path, version))

@@ -8,7 +8,7 @@ from merchlens.operators import anomaly, rfm
 from merchlens.sources.schemas import INVOICES, KPI_DAILY
 from merchlens.sources.stored import committed_versions
 from merchlens.streaming.kpi_alerts import alerts_from_stream, read_current
-from merchlens.streaming.rfm_incremental import features_from_stream
+from merchlens.streaming.rfm_incremental import _process, features_from_stream, read_features
 
 
 def _rows(df):
@@ -65,3 +65,18 @@ def test_a_stream_keeps_two_versions_of_its_state(spark, scratch):
     alerts_from_stream(spark, source, state).collect()
     assert committed_versions(spark, f"{state}/current") == committed_versions(spark, f"{state}/alerts") == [3, 4]
     assert read_current(spark, state).count() == 4
+
+
+def test_rfm_batches_are_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    lines = [(str(i % 5), i % 3 or None, "2024-01-01 10:00:00", 1, 2.0, "DE") for i in range(30)]
+    _process(spark, scratch)(spark.createDataFrame(lines, INVOICES).mapInPandas(counted, INVOICES), 0)
+    assert read.value == 30
+    assert [(r["customer_id"], r["frequency"], r["monetary"]) for r in read_features(spark, scratch).orderBy("customer_id").collect()] == [
+        (1, 5, 20.0), (2, 5, 20.0)]
