@@ -29,6 +29,7 @@ _LATIN = "A-Za-z\u00c0-\u024f"
 _UNIT = re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{_LATIN}{SPACE}]+|{SPACE}+")
 _WHOLE = re.compile("(?s).+")
 _REMEMBERED_CHARS = 5_000_000
+_STEM = 7  # characters; words that begin alike share the start of their pass
 
 
 def default_model() -> str:
@@ -56,13 +57,16 @@ class PieceCodec:
         self.longest = max(map(len, self.ids))
         # Where no piece crosses the border between two units, each is encoded alone.
         self.unit = _UNIT if all(len(_UNIT.findall(p)) == 1 for p in self.ids) else _WHOLE
+        # Sizes of the pieces that end in given three characters, and those that are just two.
+        self.pairs = {p: (2,) for p in self.ids if len(p) == 2}
         endings: dict[str, set[int]] = {}
         for piece in self.ids:
-            if len(piece) > 1:
-                endings.setdefault(piece[-2:], set()).add(len(piece))
+            if len(piece) > 2:
+                endings.setdefault(piece[-3:], {*self.pairs.get(piece[-2:], ())}).add(len(piece))
         self.sizes = {end: sorted(sizes, reverse=True) for end, sizes in endings.items()}
         self.follows: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.stems: dict[str, list[str]] = {}
         self.held = 0  # characters in ``known``
         self.raw = [b"" if i < 3 else bytes([i - first_byte]) if i in special else p.replace(SPACE, " ").encode()
                     for i, p in enumerate(pieces)]
@@ -90,10 +94,10 @@ class PieceCodec:
 
     def _extend(self, last: list[str], text: str, done: int, stop: int) -> None:
         """Add the last pieces of the best paths to the positions up to ``stop``; last[0] is position ``done``."""
-        ids, follows, sizes = self.ids, self.follows, self.sizes
+        ids, follows, sizes, pairs = self.ids, self.follows, self.sizes, self.pairs
         for end in range(done + len(last), stop + 1):
             found = text[end - 1]
-            for size in sizes.get(text[end - 2:end], ()) if end - done > 1 else ():
+            for size in (end > 2 and sizes.get(text[end - 3:end])) or pairs.get(text[end - 2:end], ()) if end - done > 1 else ():
                 if size <= end - done:
                     piece = text[end - size:end]
                     if piece in ids:
@@ -104,12 +108,23 @@ class PieceCodec:
                             break
             last.append(found)
 
+    def _begun(self, stem: str) -> list[str]:
+        """The last pieces of the best paths to all positions of ``stem``, which no later text changes."""
+        last = self.stems.get(stem)
+        if last is None:
+            last = [""]
+            self._extend(last, stem, 0, len(stem))
+            self.stems[stem] = last
+        return last.copy()
+
     def stream(self, text: str) -> Iterator[str]:
         """The pieces of ``text`` (blanks replaced), each given out once it is final."""
-        last = [""]  # last[i - done] is the last piece of the best path to position i
+        last = self._begun(text[:_STEM])  # last[i - done] is the last piece of the best path to position i
         done, window = 0, 4 * self.longest
-        while done + len(last) <= len(text):
+        while True:
             self._extend(last, text, done, min(len(text), done + window))
+            if done + len(last) > len(text):
+                break  # nothing can follow, so the rest is final
             boundary = self._converged(last)
             if boundary:
                 yield from self._path(last, boundary)
@@ -142,6 +157,7 @@ class PieceCodec:
         """The ids of a unit from the streaming pass, remembered, as most units come again."""
         if self.held > _REMEMBERED_CHARS:
             self.known.clear()
+            self.stems.clear()
             self.held = 0
         found = self.known[unit] = self._packed(self.stream(unit))
         self.held += len(unit)
