@@ -174,7 +174,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
     queries = stored(points.where(is_query).withColumn("block", F.pmod(F.xxhash64("vec_id", spread), F.lit(blocks)).cast("int"))
                      .groupBy("dims", "block").applyInPandas(_blocks, BLOCK), "query-blocks")
     home = queries.withColumn("shard", F.pmod("block", F.lit(shards))).withColumn("floors", F.lit(None).cast("binary"))
-    first = _searched(home.join(trees, ["dims", "shard"]).repartition(blocks), k)
+    # Merge joins, as the stored files are small for what they hold and each row is repeated: a broadcast would not fit the driver.
+    first = _searched(home.hint("merge").join(trees, ["dims", "shard"]).repartition(blocks), k)
     started = stored(_floors(first, queries, k), "started-blocks")
     lots = math.ceil(blocks / LOT_BLOCKS)
     asking = started.select("*", F.pmod("block", F.lit(lots)).alias("lot"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
@@ -182,6 +183,6 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
     pair = ["dims", "shard", "lot"]
     # A given number of partitions, as few bytes make much work here.
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = _searched(asking.repartition(tasks, *pair).join(asked_trees, pair), k)
+    found = _searched(asking.repartition(tasks, *pair).hint("merge").join(asked_trees, pair), k)
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("block", "place", "query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

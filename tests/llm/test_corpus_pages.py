@@ -140,3 +140,10 @@ def test_url_lists_apply_as_of_the_fetch_time(spark):
     got = {r.id: r for r in apply_url_lists(captures, entries).collect()}
     assert [got[i].pattern for i in range(len(cases))] == [p for *_, p in cases]
     assert all(got[i].blocked == (p is not None) and got[i].row == "kept" for i, (*_, p) in enumerate(cases))
+
+
+def test_repeated_blocks_and_trees_are_not_broadcast(spark):
+    # Each block is repeated for every tree, which the size of its file does not tell.
+    vectors = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    plan = nearest_vectors(vectors, F.col("vec_id") % 20 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
