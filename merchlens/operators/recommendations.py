@@ -14,22 +14,39 @@ from merchlens.session import materialize
 
 ship_with_udfs(__name__)
 
+COUNTED_PAIRS = 500_000  # pairs of products that a task counts
 PART_PAIRS = 4_000_000  # pairs of products that a task holds at a time
 BLOCK_ROWS = 500_000
 
 
-def also_bought(bought: DataFrame) -> DataFrame:
+def also_bought(bought: DataFrame, on_offer: DataFrame) -> DataFrame:
     """Per ordered pair of products with a common customer: the share of ``product_id``'s buyers who bought ``other``.
 
-    ``bought`` has one row per customer and product. A product is paired with itself too,
-    with share 1. Pairs are counted before the shuffle; there are never more than the
-    square of the products.
+    ``bought`` has one row per customer and product. Only products in ``on_offer`` (one row
+    per ``other``) are an ``other``. A product is paired with itself too, with share 1.
+
+    A basket makes as many pairs as the square of its products. So whole baskets are shuffled,
+    to each group of products that they hold, and a task makes and counts the pairs of its
+    groups only. There are as many groups as it takes for their pairs to fit in memory.
     """
-    baskets = bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("products"))
-    pairs = (baskets.select(F.explode("products").alias("product_id"), "products")
-             .select("product_id", F.explode("products").alias("other")).groupBy("product_id", "other").agg(F.count("*").alias("common")))
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    return pairs.join(buyers, "product_id").select("product_id", "other", (F.col("common") / F.col("buyers")).alias("share"))
+    products = (bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+                .join(on_offer.select(F.col("other").alias("product_id"), F.lit(True).alias("offered")), "product_id", "left"))
+    baskets = materialize(bought.join(products, "product_id").groupBy("customer_id").agg(
+        F.collect_list(F.struct("product_id", "buyers")).alias("products"),
+        F.collect_list(F.when(F.col("offered"), F.col("product_id"))).alias("others")))
+    pairs = baskets.agg(F.sum(F.size("products").cast("long") * F.size("others"))).first()[0] or 0
+    groups = math.ceil(pairs / COUNTED_PAIRS) or 1
+
+    def group(product):
+        return F.pmod(F.xxhash64(product["product_id"]), F.lit(groups))
+
+    dealt = (baskets.withColumn("group", F.explode(F.array_distinct(F.transform("products", group))))
+             .select("group", F.filter("products", lambda p: group(p) == F.col("group")).alias("products"), "others")
+             .repartition(groups, "group"))
+    # Grouped by "group" too, so that the pairs are counted where they are made.
+    return (dealt.select("group", F.inline("products"), "others").select("group", "product_id", "buyers", F.explode("others").alias("other"))
+            .groupBy("group", "product_id", "buyers", "other").agg(F.count("*").alias("common"))
+            .select("product_id", "other", (F.col("common") / F.col("buyers")).alias("share")))
 
 
 def _best_of_part(most: int, columns: list[str]):
@@ -71,7 +88,7 @@ def recommend(orders: DataFrame, catalog: DataFrame, most: int = 10) -> DataFram
     """
     bought = materialize(orders.where("customer_id IS NOT NULL AND product_id IS NOT NULL").select("customer_id", "product_id").distinct())
     on_offer = catalog.select(F.col("product_id").alias("other")).distinct()
-    shares = materialize(also_bought(bought).join(on_offer, "other", "left_semi"))
+    shares = materialize(also_bought(bought, on_offer))
     parts = math.ceil(shares.count() / PART_PAIRS) or 1
     tasks = 2 * bought.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(bought.count() / BLOCK_ROWS), math.ceil(tasks / parts))

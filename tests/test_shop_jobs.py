@@ -134,3 +134,25 @@ def test_recommendations_are_the_same_in_any_blocks_and_parts(spark, monkeypatch
         best = sorted((-s, p) for p, s in scores.items() if s > 0)[:4]
         expected += [(customer, i, p, -s) for i, (s, p) in enumerate(best, 1)]
     assert sorted(map(tuple, rows)) == sorted(expected)
+
+
+def test_product_pairs_are_counted_where_they_are_made(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "COUNTED_PAIRS", 40)
+    baskets = {1: [*range(12)], 2: [3, 4], 3: [4], 4: [11, 30]}
+    bought = spark.createDataFrame([(c, p) for c, own in baskets.items() for p in own], "customer_id long, product_id long")
+    shares = recommendations.also_bought(bought, spark.range(2, 40).withColumnRenamed("id", "other"))
+    # Whole baskets are shuffled; their pairs, as many as the square of a basket, are not.
+    assert shares._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    buyers = {p: {c for c, own in baskets.items() if p in own} for own in baskets.values() for p in own}
+    expected = {(p, q): len(buyers[p] & buyers[q]) / len(buyers[p]) for p in buyers for q in buyers if q > 1 and buyers[p] & buyers[q]}
+    assert sorted(map(tuple, shares.collect())) == sorted((*pair, share) for pair, share in expected.items())
+
+
+def test_recommendations_from_odd_orders(spark):
+    schema = "customer_id long, product_id long"
+    orders = [(1, 5), (1, 5), (1, None), (None, 5), (None, 6), (2, 5), (2, 7), (2, 8), (2, 9), (3, None), (4, 9)]
+    catalog = spark.createDataFrame([(7,), (7,), (9,), (None,), (5,)], "product_id long")
+    found = recommendations.recommend(spark.createDataFrame(orders, schema), catalog)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 7, 0.5), (1, 2, 9, 0.5), (4, 1, 5, 0.5), (4, 2, 7, 0.5)]
+    assert recommendations.recommend(spark.createDataFrame([], schema), catalog).isEmpty()
+    assert recommendations.recommend(spark.createDataFrame(orders, schema), catalog.limit(0)).isEmpty()
