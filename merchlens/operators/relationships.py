relationship_detection_job: number the columns and join their distinct values

Symptom: the search for joinable columns spills to disk when its tables are large for the memory of a task.
Evidence: each counted value carried the names of its type, table and column, and the columns that hold a value were gathered in lists. Over 6.1 million rows (0.10 GB) the largest task held 159 MB; nothing spilled at this size.
Fix: values carry a column number. Instead of gathering lists, the values are joined with those of key columns, and only for columns that have a key column to be compared with.
Effect: at 1 GB of input CPU 1249 -> 837 s, shuffle 4.95 -> 4.85 GB, spill 0.93 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 1040 -> 1007 MB; at 6 GB of input CPU 6306 -> 3883 s, shuffle 31.76 -> 31.26 GB, spill 7.13 -> 0.00 GB, read 5.75 -> 5.75 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 1242 -> 1040 MB; with hot keys, at 1 GB of input CPU 1272 -> 852 s, shuffle 4.92 -> 4.79 GB, spill 0.87 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 1040 -> 1007 MB.

@@ -1,8 +1,8 @@
 """Which columns of a set of tables can be joined, judged by their values alone.
 
-All values of all columns are counted in one shuffle. What then meets in one place is the
-list of columns that hold a value, never the rows that do, so a value in a third of all
-rows costs no more than a rare one.
+All values of all columns are counted in one shuffle, each column under its number. What is
+then joined are the distinct values, never the rows that hold them, so a value in a third of
+all rows costs no more than a rare one.
 """
 
 from __future__ import annotations
@@ -14,22 +14,26 @@ from merchlens.functions.columns import percent
 from merchlens.session import materialize
 
 KINDS = ("bigint", "string")
-COLUMN = ["kind", "table", "column"]
+
+
+def comparable_columns(tables: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
+    """kind, table and column of every column that can be compared; its place in the list is its number."""
+    return [(kind, name, column) for name, table in tables.items() for column, kind in table.dtypes if kind in KINDS]
 
 
 def value_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """kind, table, column, value (as text) and n for every value, null too, of the distinct rows of ``tables``."""
+    """number (of the column), value (as text) and n for every value, null too, of the distinct rows of ``tables``."""
+    columns = comparable_columns(tables)
+    if not columns:
+        raise ValueError(f"no table has a column of type {' or '.join(KINDS)}")
     counted = None
     for name, table in tables.items():
-        cells = [F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("table"), F.lit(column).alias("column"),
-                          F.col(f"`{column}`").cast("string").alias("value"))
-                 for column, kind in table.dtypes if kind in KINDS]
+        cells = [F.struct(F.lit(number).alias("number"), F.col(f"`{column}`").cast("string").alias("value"))
+                 for number, (_, owner, column) in enumerate(columns) if owner == name]
         if cells:
             found = table.distinct().select(F.inline(F.array(*cells)))
             counted = found if counted is None else counted.unionByName(found)
-    if counted is None:
-        raise ValueError(f"no table has a column of type {' or '.join(KINDS)}")
-    return counted.groupBy(*COLUMN, "value").agg(F.count("*").alias("n"))
+    return counted.groupBy("number", "value").agg(F.count("*").alias("n"))
 
 
 def relationships(tables: dict[str, DataFrame]) -> DataFrame:
@@ -39,20 +43,20 @@ def relationships(tables: dict[str, DataFrame]) -> DataFrame:
     """
     counts = materialize(value_counts(tables))
     present = F.col("value").isNotNull()
-    columns = counts.groupBy(*COLUMN).agg(
+    named = F.array(*[F.struct(F.lit(KINDS.index(kind)).alias("kind"), F.lit(table).alias("table"), F.lit(column).alias("column"))
+                      for kind, table, column in comparable_columns(tables)])
+    columns = counts.groupBy("number").agg(
         F.count("value").alias("distinct_values"), F.sum(F.when(present, F.col("n"))).alias("filled_rows"),
         ((F.max("n") == 1) & (F.count_if(~present) == 0)).alias("is_key"))
-    columns = materialize(columns)  # one row a column
-    holder = F.struct("table", "column", "n", "is_key")
-    shared = (counts.where(present).join(F.broadcast(columns.select(*COLUMN, "is_key")), COLUMN)
-              .groupBy("kind", "value").agg(F.collect_list(holder).alias("holders"))
-              .where((F.size("holders") > 1) & F.exists("holders", lambda h: h["is_key"])))
-    pairs = (shared.select("kind", F.explode("holders").alias("a"), F.filter("holders", lambda h: h["is_key"]).alias("keys"))
-             .select("kind", "a", F.explode("keys").alias("b")).where("a.table <> b.table")
-             .groupBy("kind", F.col("a.table").alias("table"), F.col("a.column").alias("column"),
-                      F.col("b.table").alias("to_table"), F.col("b.column").alias("to_column"))
-             .agg(F.count("*").alias("matched_values"), F.sum("a.n").alias("matched_rows")))
-    return pairs.join(F.broadcast(columns), COLUMN).select(
+    columns = materialize(columns.withColumn("name", named[F.col("number")]).select("*", "name.*"))  # one row a column
+    keys = columns.where("is_key").select("kind", F.col("number").alias("to_number"), F.col("table").alias("to_table"), F.col("column").alias("to_column"))
+    # Only the values of columns that have a key column to be compared with are joined.
+    pairs = columns.join(F.broadcast(keys), "kind").where("table <> to_table")
+    held = counts.where(present).join(F.broadcast(pairs.select("number", "kind").distinct()), "number")
+    keyed = counts.join(F.broadcast(pairs.select(F.col("to_number").alias("number"), "kind").distinct()), "number")
+    shared = (held.join(keyed.select("kind", "value", F.col("number").alias("to_number")), ["kind", "value"])
+              .groupBy("number", "to_number").agg(F.count("*").alias("matched_values"), F.sum("n").alias("matched_rows")))
+    return shared.join(F.broadcast(pairs), ["number", "to_number"]).select(
         F.col("table").alias("from_table"), F.col("column").alias("from_column"), "to_table", "to_column", "distinct_values",
         "matched_values", percent(F.col("matched_values"), F.col("distinct_values")).alias("match_pct"),
         (F.col("filled_rows") - F.col("matched_rows")).alias("unmatched_rows"))

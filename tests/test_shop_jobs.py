@@ -49,6 +49,17 @@ def test_joinable_columns_are_found_by_their_values(spark):
     assert found == {("b", "a.id", "a", "id", 2, 1, 50.0, 1), ("b", "word", "a", "tag", 3, 2, 200 / 3, 1)}
 
 
+def test_joinable_columns_of_odd_tables(spark):
+    ids = spark.createDataFrame([(1, "1", None), (2, "2", None), (2, "2", None), (3, "", None)], "id long, code string, void string")
+    uses = spark.createDataFrame([(1, "5"), (1, None), (None, None), (7, "1"), (7, "1"), (7, "")], "ref long, word string")
+    found = relationships({"ids": ids, "uses": uses})
+    # A task joins values one by one; it doesn't gather the columns that hold each.
+    assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {("uses", "ref", "ids", "id", 2, 1, 50.0, 2), ("uses", "word", "ids", "code", 3, 2, 200 / 3, 1)}
+    assert relationships({"uses": uses, "same": uses}).isEmpty()  # no column is a key
+    assert relationships({"ids": ids.limit(0), "uses": uses.limit(0)}).isEmpty()
+
+
 def test_joinable_columns_of_the_shop_tables(spark, small_dir, scratch):
     columns = {}
     for name in explore.RELATED_TABLES:
