@@ -15,7 +15,7 @@ customer's recency moves when a later line arrives anywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,7 +60,10 @@ def _process(spark: SparkSession, state_dir: str):
             invoices = invoices.join(earlier, ["customer_id", "invoice_no"], "left")
         else:
             invoices = invoices.withColumn("repeated", F.lit(False))
-        invoices.write.mode("overwrite").parquet(f"{pairs_path}/batch_id={batch_id}")
+        # As text, since a timestamp without a zone doesn't reach Python as one.
+        seen = Observation()
+        (invoices.observe(seen, F.max("last_purchase").cast("string").alias("latest"))
+         .write.mode("overwrite").parquet(f"{pairs_path}/batch_id={batch_id}"))
         invoices = spark.read.schema(INVOICE_SCHEMA).parquet(f"{pairs_path}/batch_id={batch_id}")
 
         partial = (invoices.where(known).groupBy("customer_id")
@@ -74,8 +77,8 @@ def _process(spark: SparkSession, state_dir: str):
                        F.sum("monetary").cast("decimal(38,8)").alias("monetary")))
 
         old_snap = read_stored(spark, snapshot_path, SNAPSHOT_SCHEMA, before=version)
-        snap = old_snap.unionByName(invoices.select(F.col("last_purchase").alias("latest"))).agg(
-            F.max("latest").alias("latest"))
+        latest = F.lit(seen.get["latest"]).cast("timestamp_ntz").alias("latest")
+        snap = old_snap.unionByName(spark.range(1).select(latest)).agg(F.max("latest").alias("latest"))
         snap.write.mode("overwrite").parquet(version_path(snapshot_path, version))
         merged.write.mode("overwrite").parquet(version_path(customers_path, version))
         for path, versions in written.items():

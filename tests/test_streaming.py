@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
+
 from merchlens.operators import anomaly, rfm
 from merchlens.sources.schemas import INVOICES, KPI_DAILY
 from merchlens.sources.stored import committed_versions
@@ -80,3 +82,22 @@ def test_rfm_batches_are_read_once(spark, scratch):
     assert read.value == 30
     assert [(r["customer_id"], r["frequency"], r["monetary"]) for r in read_features(spark, scratch).orderBy("customer_id").collect()] == [
         (1, 5, 20.0), (2, 5, 20.0)]
+
+
+def test_latest_timestamp_is_taken_while_a_batch_is_stored(spark, scratch, monkeypatch):
+    reads, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        reads.append((path.removeprefix(scratch).split("/")[1], sum(f"{scratch}/invoices/" in f for f in writer._df.inputFiles()) > 0))
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    # Made-up invoice lines; the second batch has no date that can be read.
+    batches = [[("1", 10, "2024-01-01 10:00:00", 1, 2.0, "DE"), ("2", None, "2024-01-05 11:00:01", 1, 2.0, "DE")],
+               [("3", 10, "soon", 1, 2.0, "DE"), ("4", 11, None, 1, 2.0, None)], []]
+    process = _process(spark, scratch)
+    for batch_id, lines in enumerate(batches):
+        process(spark.createDataFrame(lines, INVOICES), batch_id)
+    # Only the customers' sums read the stored lines.
+    assert reads[:3] == [("invoices", False), ("snapshot", False), ("customers", True)]
+    assert _rows(read_features(spark, scratch).select("customer_id", "recency", "frequency", "monetary")) == [(10, 5, 2, 4.0), (11, None, 1, 2.0)]
